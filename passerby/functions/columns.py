@@ -30,6 +30,17 @@ def title_case(c: str | Column) -> Column:
     )
 
 
+def title_case_known(c: str | Column, known: list[str]) -> Column:
+    """``title_case`` with a lookup for the expected spellings.
+
+    Title case depends only on the lower-cased text, so known values are
+    looked up by their lower case in a literal map; only other values take the
+    general per-character path.  ``coalesce`` evaluates that path lazily.
+    """
+    table = F.create_map(*[F.lit(x) for k in known for x in (k.lower(), k)])
+    return F.coalesce(F.try_element_at(table, F.lower(col_of(c))), title_case(c))
+
+
 def normalise_site_key(c: str | Column) -> Column:
     """Site id as digits: trim spaces and tabs, read as a number, keep integral values.
 
@@ -57,11 +68,15 @@ def normalise_flag(c: str | Column) -> Column:
 
 
 def real_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
-    """The calendar date of year, month and day; null when any is null or no such date exists."""
+    """The calendar date of year, month and day; null when any is null or no such date exists.
+
+    ``make_date`` raises on an impossible date under ANSI mode, so it is only
+    reached once the day is known to fit in its month.
+    """
     y, m, d = col_of(year), col_of(month), col_of(day)
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
     ok = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+    fits = d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(ok, F.when(fits, F.make_date(y, m, d)))
 
 
 def year_month_of(year: str | Column, month: str | Column) -> Column:

@@ -38,7 +38,7 @@ def _all_null(cols: list[str]) -> Column:
     return cond
 
 
-def clean_footfall(raw: DataFrame) -> DataFrame:
+def clean_footfall(raw: DataFrame, drop_empty: bool = True) -> DataFrame:
     """The typed footfall cube.
 
     Drops rows whose every loaded field besides the code is null, builds a real
@@ -46,12 +46,16 @@ def clean_footfall(raw: DataFrame) -> DataFrame:
     flags the grand total (both modalities ``All``, at any hour).  Hour 25,
     ``All`` rows, repeated lines and re-delivered files are all kept: they are
     what the measures choose from.
+
+    ``drop_empty=False`` skips the empty-row test for callers that already
+    require a non-null field (such as the hour): such rows are never empty,
+    and the test would otherwise make every scan read all 21 columns.
     """
     require_columns(raw, S.FOOTFALL_NEEDED + ["source_file", "line_no"], "footfall delivery")
-    kept = raw.filter(~footfall_empty_row())
+    kept = raw.filter(~footfall_empty_row()) if drop_empty else raw
     date = C.real_date("year", "month", "day")
-    mov = C.title_case("movement_modality")
-    vis = C.title_case("visitation_modality")
+    mov = C.title_case_known("movement_modality", S.MOVEMENT_VALUES)
+    vis = C.title_case_known("visitation_modality", S.VISITATION_VALUES)
     out = kept.select(
         F.col("code").cast("string").alias("code"),
         date.alias("date"),
@@ -86,8 +90,8 @@ def clean_affinity(raw: DataFrame) -> DataFrame:
     Outliers are not capped; the index is an average-only measure downstream.
     """
     require_columns(raw, S.AFFINITY_DELIVERED + ["source_file", "line_no"], "affinity delivery")
-    mov = C.title_case("movement_modality")
-    vis = C.title_case("visitation_modality")
+    mov = C.title_case_known("movement_modality", S.MOVEMENT_VALUES)
+    vis = C.title_case_known("visitation_modality", S.VISITATION_VALUES)
     return raw.filter(~affinity_placeholder()).select(
         C.code_from_int("code").alias("code"),
         C.year_month_of("year", "month").alias("year_month"),
@@ -158,7 +162,7 @@ def demographics_kept(raw: DataFrame) -> DataFrame:
         C.year_month_of("year", "month").alias("year_month"),
         F.col("hour").cast("int").alias("hour"),
         F.col("radius").cast("int").alias("radius"),
-        C.title_case("movement_modality").alias("movement_modality"),
+        C.title_case_known("movement_modality", S.MOVEMENT_VALUES).alias("movement_modality"),
         *[F.col(c).cast("double").alias(c) for c in pct],
         F.col("source_file"),
         F.col("line_no"),

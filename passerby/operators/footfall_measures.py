@@ -31,7 +31,7 @@ def kpi_sums(cond: Column | None = None, prefix: str = "") -> list[Column]:
 
 
 def only_valid(df: DataFrame, valid: DataFrame, key: str = "code") -> DataFrame:
-    """Rows whose code is a listed site (semi-join against the distinct site ids)."""
+    """Rows whose code is a listed site (a semi-join: repeated ids on the right do no harm)."""
     return df.join(valid.select(F.col("code").alias(key)), key, "left_semi")
 
 

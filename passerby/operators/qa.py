@@ -88,13 +88,13 @@ def qa_measures(ff: DataFrame) -> DataFrame:
     return wide.select(*cols)
 
 
-def site_metric_matrix(ff_valid: DataFrame) -> DataFrame:
+def site_metric_matrix(ff_valid: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Per code and metric, with an additivity band per cell.
 
-    Every code of the cleaned footfall gets all 12 metrics, even when it has
-    no whole-day or hourly rows.
+    Every code in ``codes`` (default: those of ``ff_valid``) gets all 12
+    metrics, even when it has no whole-day or hourly rows.
     """
-    codes = ff_valid.select("code").distinct()
+    codes = (ff_valid if codes is None else codes).select("code").distinct()
     wide = metric_aggregates(ff_valid, ["code"])
     wide = codes.join(wide, "code", "left")
     long = metric_long(wide, ["code"])
@@ -102,17 +102,18 @@ def site_metric_matrix(ff_valid: DataFrame) -> DataFrame:
                        C.inflation_band("qa_inflation").alias("inflation_band"))
 
 
-def inflation_trend(ff_valid: DataFrame) -> DataFrame:
+def inflation_trend(ff_valid: DataFrame, months_from: DataFrame | None = None) -> DataFrame:
     metrics = [m for m in METRICS if m.sort in TREND_METRICS]
-    months = ff_valid.filter(F.col("year_month").isNotNull()).select("year_month").distinct()
+    months = (ff_valid if months_from is None else months_from).filter(F.col("year_month").isNotNull()).select("year_month").distinct()
     wide = months.join(metric_aggregates(ff_valid.filter(F.col("year_month").isNotNull()), ["year_month"],
                                          metrics), "year_month", "left")
     return metric_long(wide, ["year_month"], metrics).select("year_month", "metric_sort", "qa_inflation")
 
 
-def inflation_stability(ff_valid: DataFrame, tolerance: float = 0.10) -> DataFrame:
+def inflation_stability(ff_valid: DataFrame, tolerance: float = 0.10,
+                        months_from: DataFrame | None = None) -> DataFrame:
     """Months where a metric's inflation strays from its own mean level by more than ``tolerance``."""
-    months = ff_valid.filter(F.col("year_month").isNotNull()).select("year_month").distinct()
+    months = (ff_valid if months_from is None else months_from).filter(F.col("year_month").isNotNull()).select("year_month").distinct()
     wide = months.join(metric_aggregates(ff_valid.filter(F.col("year_month").isNotNull()), ["year_month"]),
                        "year_month", "left")
     long = metric_long(wide, ["year_month"]).select("metric_sort", "year_month",

@@ -35,11 +35,16 @@ def stack_site_lists(active: DataFrame, inactive: DataFrame) -> DataFrame:
     )
 
 
-def valid_site_codes(active: DataFrame, inactive: DataFrame) -> DataFrame:
-    """Distinct non-null normalised site ids of either list, as column ``code``."""
+def site_codes(active: DataFrame, inactive: DataFrame) -> DataFrame:
+    """Non-null normalised site ids of either list, as column ``code`` (repeats kept)."""
     ids = (active.select(C.normalise_site_key("site_id").alias("code"))
            .unionByName(inactive.select(C.normalise_site_key("site_id").alias("code"))))
-    return ids.filter(F.col("code").isNotNull()).distinct()
+    return ids.filter(F.col("code").isNotNull())
+
+
+def valid_site_codes(active: DataFrame, inactive: DataFrame) -> DataFrame:
+    """Distinct non-null normalised site ids of either list, as column ``code``."""
+    return site_codes(active, inactive).distinct()
 
 
 def first_site_rows(stacked: DataFrame) -> DataFrame:

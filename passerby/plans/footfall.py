@@ -25,7 +25,7 @@ CLEAN_FOOTFALL_SQL = with_footfall("SELECT * FROM clean_footfall")
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total population, PaS and OTS per listed site and month from whole-day totals."""
     t = AudienceTables(spark, data_dir)
-    return M.daily_kpis(t.footfall, t.valid_codes)
+    return M.daily_kpis(t.footfall_hours, t.listed_codes)
 
 
 DAILY_KPIS_SQL = with_footfall(f"""
@@ -38,7 +38,7 @@ GROUP BY code, year_month""")
 def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three KPIs summed over hourly grand-total rows: exposures, per site and month."""
     t = AudienceTables(spark, data_dir)
-    return M.hourly_kpis(t.footfall, t.valid_codes)
+    return M.hourly_kpis(t.footfall_hours, t.listed_codes)
 
 
 HOURLY_KPIS_SQL = with_footfall(f"""
@@ -51,7 +51,7 @@ GROUP BY code, year_month""")
 def kpi_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed site, hourly sums over the whole-day figure for each KPI."""
     t = AudienceTables(spark, data_dir)
-    return M.kpi_inflation(t.footfall, t.valid_codes)
+    return M.kpi_inflation(t.footfall_hours, t.listed_codes)
 
 
 def _ratio_sql(num: str, den: str) -> str:
@@ -70,7 +70,7 @@ GROUP BY code""")
 def kpis_by_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-day KPIs per travel mode and month (segments overlap, all codes)."""
     t = AudienceTables(spark, data_dir)
-    return M.kpis_by_segment(t.footfall, "movement_modality")
+    return M.kpis_by_segment(t.footfall_hours, "movement_modality")
 
 
 KPIS_BY_MOVEMENT_SQL = with_footfall("""
@@ -84,7 +84,7 @@ GROUP BY movement_modality, year_month""")
 def kpis_by_visitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-day KPIs per visitor type and month (segments overlap, all codes)."""
     t = AudienceTables(spark, data_dir)
-    return M.kpis_by_segment(t.footfall, "visitation_modality")
+    return M.kpis_by_segment(t.footfall_hours, "visitation_modality")
 
 
 KPIS_BY_VISITATION_SQL = with_footfall("""
@@ -98,7 +98,7 @@ GROUP BY visitation_modality, year_month""")
 def average_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean per date of whole-day KPIs and of hourly sums, per listed site."""
     t = AudienceTables(spark, data_dir)
-    return M.average_per_day(t.footfall, t.valid_codes)
+    return M.average_per_day(t.footfall_hours, t.listed_codes)
 
 
 AVERAGE_PER_DAY_SQL = with_footfall(f"""
@@ -120,7 +120,7 @@ GROUP BY code""")
 
 def top_screens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the ten screens with the most OTS, with population and PaS."""
-    return M.top_screens(AudienceTables(spark, data_dir).footfall, 10)
+    return M.top_screens(AudienceTables(spark, data_dir).footfall_hours, 10)
 
 
 TOP_SCREENS_SQL = with_footfall(f"""
@@ -137,7 +137,7 @@ FROM (
 def exposure_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed site: OTS per person at screen from whole-day figures."""
     t = AudienceTables(spark, data_dir)
-    return M.exposure_ratio(t.footfall, t.valid_codes)
+    return M.exposure_ratio(t.footfall_hours, t.listed_codes)
 
 
 _EXPOSURE_BODY = f"""SELECT code, pas, ots, {_ratio_sql('ots', 'pas')} AS exposure_ratio,
@@ -184,7 +184,7 @@ def approx_screen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurement radius of each listed site: the largest among its whole-day totals."""
     t = AudienceTables(spark, data_dir)
-    return M.site_radius(t.footfall, t.valid_codes)
+    return M.site_radius(t.footfall_hours, t.listed_codes)
 
 
 SITE_RADIUS_SQL = with_footfall(f"""
@@ -247,12 +247,12 @@ FROM (SELECT code, date,
 
 def movement_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hourly cell: the all-movement user count against the sum of travel-mode segments."""
-    return M.modality_overlap(AudienceTables(spark, data_dir).footfall, "movement_modality")
+    return M.modality_overlap(AudienceTables(spark, data_dir).footfall_hours, "movement_modality")
 
 
 def visitation_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hourly cell: the all-visitation user count against residents, workers and transient."""
-    return M.modality_overlap(AudienceTables(spark, data_dir).footfall, "visitation_modality")
+    return M.modality_overlap(AudienceTables(spark, data_dir).footfall_hours, "visitation_modality")
 
 
 def _overlap_sql(axis: str, other: str) -> str:
@@ -272,8 +272,8 @@ VISITATION_OVERLAP_SQL = with_footfall(_overlap_sql("visitation_modality", "move
 def overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of hourly cells whose segments exceed the all-segment total, per axis."""
     t = AudienceTables(spark, data_dir)
-    return M.overlap_summary(M.modality_overlap(t.footfall, "movement_modality"),
-                             M.modality_overlap(t.footfall, "visitation_modality"))
+    return M.overlap_summary(M.modality_overlap(t.footfall_hours, "movement_modality"),
+                             M.modality_overlap(t.footfall_hours, "visitation_modality"))
 
 
 OVERLAP_SUMMARY_SQL = with_footfall(f"""
@@ -307,7 +307,7 @@ FROM (SELECT year_month, 'A' AS scenario, A AS total_population, D FROM s
 
 def daypart_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Morning daypart exposures (hours 7 to 9) per month."""
-    return M.daypart_exposures(AudienceTables(spark, data_dir).footfall)
+    return M.daypart_exposures(AudienceTables(spark, data_dir).footfall_hours)
 
 
 DAYPART_EXPOSURES_SQL = with_footfall("""
@@ -332,7 +332,7 @@ FROM footfall_valid WHERE NOT has_valid_site GROUP BY code ORDER BY code""")
 def inflation_by_site_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population inflation from the quietest to the busiest quarter of listed sites."""
     t = AudienceTables(spark, data_dir)
-    return M.inflation_by_site_quartile(t.footfall, t.valid_codes)
+    return M.inflation_by_site_quartile(t.footfall_hours, t.listed_codes)
 
 
 INFLATION_BY_SITE_QUARTILE_SQL = with_footfall(f"""

@@ -11,27 +11,30 @@ from passerby.plans.tables import AudienceTables
 
 def metric_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and hourly aggregate and their ratio for each of the 12 validation metrics."""
-    return qa.metric_validation(AudienceTables(spark, data_dir).footfall_valid)
+    return qa.metric_validation(AudienceTables(spark, data_dir).footfall_hours_valid)
 
 
 def qa_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 per-metric QA measures of nine footfall metrics in one wide row."""
-    return qa.qa_measures(AudienceTables(spark, data_dir).footfall)
+    return qa.qa_measures(AudienceTables(spark, data_dir).footfall_hours)
 
 
 def site_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code and metric: daily, hourly, inflation and an additivity band."""
-    return qa.site_metric_matrix(AudienceTables(spark, data_dir).footfall_valid)
+    t = AudienceTables(spark, data_dir)
+    return qa.site_metric_matrix(t.footfall_hours_valid, t.footfall)
 
 
 def inflation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly hourly-to-daily inflation per metric, signal metrics left out."""
-    return qa.inflation_trend(AudienceTables(spark, data_dir).footfall_valid)
+    t = AudienceTables(spark, data_dir)
+    return qa.inflation_trend(t.footfall_hours_valid, t.footfall)
 
 
 def inflation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months where a metric's inflation strays over 10% from its own mean level."""
-    return qa.inflation_stability(AudienceTables(spark, data_dir).footfall_valid)
+    t = AudienceTables(spark, data_dir)
+    return qa.inflation_stability(t.footfall_hours_valid, months_from=t.footfall)
 
 
 def _metric_sql(m: qa.Metric, cond: str) -> str:

@@ -38,7 +38,7 @@ def viewshed_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly population per listed-site coordinate pair."""
     t = AudienceTables(spark, data_dir)
-    return R.site_map_points(t.footfall, t.valid_codes, t.sites)
+    return R.site_map_points(t.footfall_hours, t.listed_codes, t.sites)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +56,14 @@ def labelled_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def selected_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footfall under one report selection: Vista Transit sites, summer 2025, 7-9h, pedestrians."""
     t = AudienceTables(spark, data_dir)
-    return R.selected_footfall(t.footfall, t.sites, "Vista Transit", "2025-06-01", "2025-09-01",
+    return R.selected_footfall(t.footfall_hours, t.sites, "Vista Transit", "2025-06-01", "2025-09-01",
                                (7, 8, 9), "Pedestrians", "All")
 
 
 def network_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly scorecard per network: whole-day KPIs, screens and exposure ratio."""
     t = AudienceTables(spark, data_dir)
-    return R.network_monthly_report(t.footfall, t.sites)
+    return R.network_monthly_report(t.footfall_hours, t.sites)
 
 
 def selection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,30 +81,30 @@ def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pre_post_campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's daily audience before, during and after an Oct-Dec 2025 flight."""
     t = AudienceTables(spark, data_dir)
-    return R.pre_post_campaign_comparison(t.footfall_valid, t.sites)
+    return R.pre_post_campaign_comparison(t.footfall_hours_valid, t.sites)
 
 
 def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-day KPIs and hourly sums per date over listed sites."""
-    return R.audience_trend(AudienceTables(spark, data_dir).footfall_valid)
+    return R.audience_trend(AudienceTables(spark, data_dir).footfall_hours_valid)
 
 
 def site_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs per site label with a re-evaluated grand total row."""
     t = AudienceTables(spark, data_dir)
-    return R.site_kpi_table(t.footfall, t.valid_codes, t.sites)
+    return R.site_kpi_table(t.footfall_hours, t.listed_codes, t.sites)
 
 
 def exposure_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed site: PaS, OTS, ratio and rank beside the network quartiles."""
     t = AudienceTables(spark, data_dir)
-    ratios = M.exposure_ratio(t.footfall, t.valid_codes)
+    ratios = M.exposure_ratio(t.footfall_hours, t.listed_codes)
     return R.exposure_by_site(ratios, M.exposure_quartiles(ratios))
 
 
 def exposure_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """PaS against OTS per site and ratio band, for the exposure chart."""
-    return R.exposure_scatter(AudienceTables(spark, data_dir).footfall)
+    return R.exposure_scatter(AudienceTables(spark, data_dir).footfall_hours)
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str, first: str = "2025-01-01",
@@ -122,11 +122,11 @@ def calendar_dimension(spark: SparkSession, data_dir: str, first: str = "2025-01
 def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitation mix, travel mix, social grade profile and affinity ranking in one table."""
     t = AudienceTables(spark, data_dir)
-    seg = M.segment_audience(t.footfall)
+    seg = M.segment_audience(t.footfall_hours)
     mixes = seg.select(F.when(F.col("axis") == "visitation", F.lit("visitation_mix"))
                        .otherwise(F.lit("travel_mix")).alias("chart"),
                        F.col("segment").alias("member"), F.col("population").alias("value"), "share")
-    weights = W.only_valid(W.hourly_weights(t.footfall), t.valid_codes)
+    weights = W.only_valid(W.hourly_weights(t.footfall_hours), t.listed_codes)
     cls = W.class_profile(W.weight_profiles(t.class_long.withColumn("year_month", F.col("year_month_key")),
                                             weights))
     grade = cls.filter(F.col("breakdown") == "Social Grade").select(

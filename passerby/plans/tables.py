@@ -41,6 +41,22 @@ class AudienceTables:
     def footfall(self) -> DataFrame:
         return cleaning.clean_footfall(self.footfall_raw)
 
+    @cached_property
+    def footfall_hours(self) -> DataFrame:
+        """Cleaned footfall rows that have an hour.
+
+        Identical to ``footfall`` for every query that filters on an hour
+        (whole-day, hourly or a daypart), but the hour predicate reaches the
+        scan and only the columns a query uses are read.
+        """
+        from pyspark.sql import functions as F
+        return cleaning.clean_footfall(self.footfall_raw.filter(F.col("hour").isNotNull()), drop_empty=False)
+
+    @cached_property
+    def listed_codes(self) -> DataFrame:
+        """Normalised site ids with repeats, for semi-joins (no distinct step needed)."""
+        return sites.site_codes(*self.site_lists)
+
     @cached_property
     def affinity(self) -> DataFrame:
         return cleaning.clean_affinity(self.affinity_raw)
@@ -82,3 +98,8 @@ class AudienceTables:
     def footfall_valid(self) -> DataFrame:
         """Cleaned footfall with ``has_valid_site``, computed from the current lists."""
         return with_validity(self.footfall, self.valid_codes)
+
+    @cached_property
+    def footfall_hours_valid(self) -> DataFrame:
+        """``footfall_hours`` with ``has_valid_site``."""
+        return with_validity(self.footfall_hours, self.valid_codes)

@@ -15,6 +15,10 @@ SITES_INACTIVE = "sites_inactive"
 SCREEN_INVENTORY = "screen_inventory"
 CAMPAIGN_COUNTS = "campaign_counts"
 
+# Modality values in their cleaned (title case) spelling.
+MOVEMENT_VALUES = ["All", "Pedestrians", "Cyclists", "Car_City", "Car_Highway", "Non_Pedestrians"]
+VISITATION_VALUES = ["All", "Residents", "Workers", "Transient"]
+
 # The 13 footfall metrics, in delivered order.
 FOOTFALL_METRICS = [
     "number_of_users",

@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     # Wide demographic rows (over 100 fields) still get whole-stage codegen.
     "spark.sql.codegen.maxFields": "400",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
