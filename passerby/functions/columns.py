@@ -37,7 +37,8 @@ def title_case_known(c: str | Column, known: list[str]) -> Column:
     looked up by their lower case in a literal map; only other values take the
     general per-character path.  ``coalesce`` evaluates that path lazily.
     """
-    table = F.create_map(*[F.lit(x) for k in known for x in (k.lower(), k)])
+    spellings = {k.lower(): k for k in known}
+    table = F.create_map(*[F.lit(x) for kv in spellings.items() for x in kv])
     return F.coalesce(F.try_element_at(table, F.lower(col_of(c))), title_case(c))
 
 

@@ -144,6 +144,7 @@ def with_demographics(body: str) -> str:
     return f"WITH {DEMOGRAPHIC_CTES}\n{body}"
 
 
+CLEAN_DEMOGRAPHICS_SQL = with_demographics("SELECT * FROM clean_demographics")
 DEMOGRAPHICS_AGE_LONG_SQL = with_demographics("SELECT * FROM age_long")
 DEMOGRAPHICS_CLASS_LONG_SQL = with_demographics("SELECT * FROM class_long")
 WEIGHTED_PROFILES_SQL = with_demographics(

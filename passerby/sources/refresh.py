@@ -66,21 +66,30 @@ def read_clean_table(spark: SparkSession, out_dir: str, feed: str, schema: T.Str
     return spark.read.schema(schema).parquet(table_path(out_dir, feed)).select(*schema.fieldNames())
 
 
-def refresh_feed(spark: SparkSession, feed: str, offered: DataFrame, out_dir: str) -> DataFrame:
-    """Clean and load the offered files of one feed that the ledger does not list yet.
+def new_files(spark: SparkSession, feed: str, offered: DataFrame, out_dir: str) -> DataFrame:
+    """Offered rows of files the ledger does not list yet."""
+    done = read_ledger(spark, out_dir).filter(F.col("feed") == feed).select("source_file")
+    return offered.join(done, "source_file", "left_anti")
 
-    Returns the ledger rows written for this run.
+
+def write_files(feed: str, new: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean the new files that carry every needed column and replace their partitions.
+
+    Returns the cleaned rows and the failed file names.
     """
     clean_fn, needed = FEED_CLEANERS[feed]
-    done = read_ledger(spark, out_dir).filter(F.col("feed") == feed).select("source_file")
-    new = offered.join(done, "source_file", "left_anti")
     failed = files_missing_columns(new, needed)
-    good = new.join(failed, "source_file", "left_anti")
-    clean = clean_fn(good)
+    clean = clean_fn(new.join(failed, "source_file", "left_anti"))
     (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year_month", "source_file").parquet(table_path(out_dir, feed)))
+    return clean, failed
+
+
+def record_files(spark: SparkSession, feed: str, new: DataFrame, clean_schema: T.StructType, failed: DataFrame,
+                 out_dir: str) -> DataFrame:
+    """Append one ledger row per new file, counting its rows in the written table."""
     names = new.select("source_file").distinct()
-    loaded = read_clean_table(spark, out_dir, feed, clean.schema).join(names, "source_file", "left_semi") \
+    loaded = read_clean_table(spark, out_dir, feed, clean_schema).join(names, "source_file", "left_semi") \
         .groupBy("source_file").agg(F.count(F.lit(1)).alias("clean_rows"))
     ledger = (names.join(failed.withColumn("failed", F.lit(True)), "source_file", "left")
               .join(loaded, "source_file", "left")
@@ -96,6 +105,18 @@ def refresh_feed(spark: SparkSession, feed: str, offered: DataFrame, out_dir: st
     return spark.createDataFrame(rows, LEDGER_SCHEMA)
 
 
+def refresh_feed(spark: SparkSession, feed: str, offered: DataFrame, out_dir: str) -> DataFrame:
+    """Clean and load the offered files of one feed that the ledger does not list yet.
+
+    Data is written first and recorded second; a stop in between leaves the
+    files unrecorded, and the next run rewrites the same partitions.
+    Returns the ledger rows written for this run.
+    """
+    new = new_files(spark, feed, offered, out_dir)
+    clean, failed = write_files(feed, new, out_dir)
+    return record_files(spark, feed, new, clean.schema, failed, out_dir)
+
+
 def refresh_deliveries(spark: SparkSession, offered: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """One refresh run over all feeds; returns the whole ledger afterwards."""
     for feed, raw in offered.items():

@@ -10,6 +10,7 @@ from passerby.plans import demographics as Q
 from tests.oracle import compare
 
 CASES = [
+    ("clean_demographics", Q.clean_demographics, Q.CLEAN_DEMOGRAPHICS_SQL),
     ("demographics_age_long", Q.demographics_age_long, Q.DEMOGRAPHICS_AGE_LONG_SQL),
     ("demographics_class_long", Q.demographics_class_long, Q.DEMOGRAPHICS_CLASS_LONG_SQL),
     ("weighted_profiles", Q.weighted_profiles, Q.WEIGHTED_PROFILES_SQL),
