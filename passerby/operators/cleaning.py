@@ -189,14 +189,15 @@ def clean_demographics(raw: DataFrame) -> DataFrame:
     )
 
 
-def age_long(wide: DataFrame) -> DataFrame:
+def age_long(wide: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Fourteen rows per profile: seven age brackets by two genders.
 
     Each bracket is a row-wise sum of its band columns (nulls as 0), computed on
-    the wide row before unpivoting, so no join or shuffle is needed.
+    the wide row before unpivoting, so no join or shuffle is needed.  Columns
+    named in ``carry`` are copied onto every long row.
     """
     check_age_bands(wide)
-    keys = ["code", "year_month", "hour", "radius", "movement_modality", "source_file"]
+    keys = ["code", "year_month", "hour", "radius", "movement_modality", "source_file", *carry]
     full = wide.filter(F.col("code").isNotNull() & F.col("year_month").isNotNull() & F.col("hour").isNotNull()
                        & F.col("radius").isNotNull() & F.col("movement_modality").isNotNull())
     entries = []
@@ -212,16 +213,16 @@ def age_long(wide: DataFrame) -> DataFrame:
     exploded = full.select(*keys, F.inline(F.array(*entries)))
     return exploded.select(
         "code", "year_month", "hour", "radius", "movement_modality", "age_bracket",
-        F.col("age_sort").cast("int"), "gender", F.col("reach_pct").cast("double"), "source_file",
+        F.col("age_sort").cast("int"), "gender", F.col("reach_pct").cast("double"), "source_file", *carry,
     )
 
 
-def class_long(wide: DataFrame) -> DataFrame:
+def class_long(wide: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per profile and non-null social grade, occupation or industry cell."""
     class_cols = [c for c in wide.columns if any(c.startswith(p) for p, _ in S.CLASS_FAMILIES)]
     entries = [F.struct(F.lit(c).alias("source_column"), F.col(c).cast("double").alias("reach_pct"))
                for c in class_cols]
-    cells = wide.select("code", "year_month", "hour", "movement_modality", "radius", "source_file",
+    cells = wide.select("code", "year_month", "hour", "movement_modality", "radius", "source_file", *carry,
                         F.inline(F.array(*entries))).filter(F.col("reach_pct").isNotNull())
     breakdown = F.lit(None).cast("string")
     for prefix, name in reversed(S.CLASS_FAMILIES):
@@ -234,5 +235,5 @@ def class_long(wide: DataFrame) -> DataFrame:
         breakdown.alias("breakdown"),
         "source_column",
         C.lookup_or_keep("source_column", S.CLASS_SEGMENT_LABELS).alias("segment"),
-        "reach_pct", "source_file",
+        "reach_pct", "source_file", *carry,
     )

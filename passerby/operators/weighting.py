@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from passerby import schemas as S
 from passerby.functions import columns as C
+from passerby.operators import cleaning
 from passerby.operators.footfall_measures import only_valid, share_of_total
 
 WEIGHT_KEY = ["code", "year_month", "hour"]
@@ -29,19 +30,32 @@ def hourly_weights(ff: DataFrame, metric: str = S.TOTAL_POPULATION) -> DataFrame
     return rows.groupBy(*WEIGHT_KEY).agg(F.sum(metric).alias("weight")).filter(F.col("weight").isNotNull())
 
 
-def weight_profiles(profiles: DataFrame, weights: DataFrame) -> DataFrame:
-    """All-movement profile rows with ``weight`` and ``audience = reach_pct / 100 * weight``."""
-    rows = profiles.filter(F.col("movement_modality") == "All")
-    joined = rows.join(weights, WEIGHT_KEY, "inner")
-    return joined.withColumn("audience", F.col("reach_pct") / 100.0 * F.col("weight"))
+def weighted_wide(wide: DataFrame, ff: DataFrame, valid: DataFrame | None,
+                  metric: str = S.TOTAL_POPULATION) -> DataFrame:
+    """All-movement wide profiles joined to their hourly weight: one join row per profile.
 
-
-def weighted_age(age_long: DataFrame, ff: DataFrame, valid: DataFrame | None,
-                 metric: str = S.TOTAL_POPULATION) -> DataFrame:
+    Joining before the unpivot moves one row per profile through the shuffle
+    instead of 14 (age) or 29 (class) rows.
+    """
     weights = hourly_weights(ff, metric)
     if valid is not None:
         weights = only_valid(weights, valid)
-    return weight_profiles(age_long, weights)
+    rows = wide.filter(F.col("movement_modality") == "All")
+    return rows.join(weights, WEIGHT_KEY, "inner")
+
+
+def weighted_age(wide: DataFrame, ff: DataFrame, valid: DataFrame | None,
+                 metric: str = S.TOTAL_POPULATION) -> DataFrame:
+    """Age-bracket by gender rows of weighted profiles, with weight and audience."""
+    long = cleaning.age_long(weighted_wide(wide, ff, valid, metric), carry=("weight",))
+    return long.withColumn("audience", F.col("reach_pct") / 100.0 * F.col("weight"))
+
+
+def weighted_class(wide: DataFrame, ff: DataFrame, valid: DataFrame | None,
+                   metric: str = S.TOTAL_POPULATION) -> DataFrame:
+    """Class segment rows of weighted profiles, with weight and audience."""
+    long = cleaning.class_long(weighted_wide(wide, ff, valid, metric), carry=("weight",))
+    return long.withColumn("audience", F.col("reach_pct") / 100.0 * F.col("weight"))
 
 
 def audience_by_age_gender(weighted: DataFrame, name: str = "audience") -> DataFrame:

@@ -126,9 +126,7 @@ def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     mixes = seg.select(F.when(F.col("axis") == "visitation", F.lit("visitation_mix"))
                        .otherwise(F.lit("travel_mix")).alias("chart"),
                        F.col("segment").alias("member"), F.col("population").alias("value"), "share")
-    weights = W.only_valid(W.hourly_weights(t.footfall_hours), t.listed_codes)
-    cls = W.class_profile(W.weight_profiles(t.class_long.withColumn("year_month", F.col("year_month_key")),
-                                            weights))
+    cls = W.class_profile(W.weighted_class(t.demographics, t.footfall_hours, t.listed_codes))
     grade = cls.filter(F.col("breakdown") == "Social Grade").select(
         F.lit("social_grade").alias("chart"), F.col("source_column").alias("member"),
         F.col("audience").alias("value"), F.col("class_pct").alias("share"))
