@@ -33,3 +33,18 @@ def current_footfall_exclusions(spark: SparkSession, data_dir: str) -> DataFrame
     """Footfall files left out of the current view, with the reason."""
     t = AudienceTables(spark, data_dir)
     return D.excluded_files(D.delivery_manifest({"footfall": t.footfall_raw}))
+
+
+DISCOVER_DELIVERIES_SQL = """
+WITH files AS (
+  SELECT source_file, sum(n) AS rows FROM (
+    SELECT source_file, count(*) AS n FROM footfall_raw GROUP BY 1
+    UNION ALL SELECT source_file, count(*) FROM demographics_raw GROUP BY 1
+    UNION ALL SELECT source_file, count(*) FROM affinity_raw GROUP BY 1) u
+  GROUP BY 1 HAVING lower(source_file) LIKE '%.csv')
+SELECT source_file, 'footfall' AS feed, CAST(rows AS BIGINT) AS rows FROM files
+WHERE contains(lower(source_file), 'footfall')
+UNION ALL SELECT source_file, 'demographics', CAST(rows AS BIGINT) FROM files
+WHERE contains(lower(source_file), 'demograph')
+UNION ALL SELECT source_file, 'affinity', CAST(rows AS BIGINT) FROM files
+WHERE contains(replace(replace(lower(source_file), '_', ''), ' ', ''), 'brandaffinity')"""

@@ -10,6 +10,7 @@ from passerby.operators import reports as R
 from passerby.operators import sites as site_ops
 from passerby.operators import weighting as W
 from passerby.plans import affinity as affinity_plans
+from passerby.plans.sql_parts import DAILY, HOURLY, with_sites
 from passerby.plans.tables import AudienceTables
 
 
@@ -134,3 +135,89 @@ def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("affinity").alias("chart"), F.col("brand_affinity_category_name").alias("member"),
         F.col("avg_index").alias("value"), F.lit(None).cast("double").alias("share"))
     return mixes.unionByName(grade).unionByName(aff)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+BUILD_SITE_MASTER_SQL = with_sites("SELECT * FROM site_master")
+
+SITE_LABEL_MISMATCHES_SQL = with_sites("""
+SELECT 'site_without_label' AS kind, code AS id FROM valid_codes
+WHERE code NOT IN (SELECT site_id FROM campaigns)
+UNION ALL
+SELECT 'label_without_site', site_id FROM campaigns WHERE site_id NOT IN (SELECT code FROM valid_codes)""")
+
+NETWORK_MONTHLY_REPORT_SQL = with_sites(f"""
+SELECT s.network, f.year_month, sum(extrapolated_users_2) AS total_population,
+  sum(extrapolated_number_of_users) AS pas, sum(extrapolated_number_of_eye_contacts) AS ots,
+  count(DISTINCT f.code) AS screens,
+  CASE WHEN sum(extrapolated_number_of_users) <> 0
+       THEN sum(extrapolated_number_of_eye_contacts) / sum(extrapolated_number_of_users) END AS exposure_ratio
+FROM clean_footfall f JOIN site_master s ON f.code = s.site_id
+WHERE {DAILY} AND f.year_month IS NOT NULL AND s.network IS NOT NULL
+GROUP BY s.network, f.year_month""")
+
+AUDIENCE_TREND_SQL = with_sites(f"""
+SELECT date,
+  sum(CASE WHEN {DAILY} THEN extrapolated_users_2 END) AS daily_total_population,
+  sum(CASE WHEN {DAILY} THEN extrapolated_number_of_users END) AS daily_pas,
+  sum(CASE WHEN {DAILY} THEN extrapolated_number_of_eye_contacts END) AS daily_ots,
+  sum(CASE WHEN {HOURLY} THEN extrapolated_users_2 END) AS hourly_total_population,
+  sum(CASE WHEN {HOURLY} THEN extrapolated_number_of_users END) AS hourly_pas,
+  sum(CASE WHEN {HOURLY} THEN extrapolated_number_of_eye_contacts END) AS hourly_ots
+FROM footfall_valid WHERE has_valid_site AND date IS NOT NULL AND (({DAILY}) OR ({HOURLY}))
+GROUP BY date""")
+
+SITE_KPI_TABLE_SQL = with_sites(f"""
+, per_code AS (SELECT code, sum(extrapolated_users_2) AS total_population,
+    sum(extrapolated_number_of_users) AS pas, sum(extrapolated_number_of_eye_contacts) AS ots
+  FROM footfall_valid WHERE {DAILY} AND has_valid_site GROUP BY code)
+SELECT code, site_label, total_population, pas, ots,
+  CASE WHEN pas <> 0 THEN ots / pas END AS exposure_ratio
+FROM (SELECT p.code, p.code || ' - ' || coalesce(s.display_name, '') AS site_label, total_population, pas, ots
+      FROM per_code p LEFT JOIN site_master s ON p.code = s.site_id
+      UNION ALL
+      SELECT NULL, NULL, sum(total_population), sum(pas), sum(ots) FROM per_code) u""")
+
+PRE_POST_CAMPAIGN_COMPARISON_SQL = with_sites(f"""
+, rows AS (SELECT s.network, f.date, extrapolated_users_2, extrapolated_number_of_users,
+    extrapolated_number_of_eye_contacts,
+    CASE WHEN f.date BETWEEN DATE '2025-07-01' AND DATE '2025-09-30' THEN 'pre'
+         WHEN f.date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' THEN 'during'
+         WHEN f.date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31' THEN 'post' END AS period
+  FROM footfall_valid f JOIN site_master s ON f.code = s.site_id
+  WHERE {DAILY} AND f.has_valid_site AND s.network IS NOT NULL)
+SELECT network, period, sum(extrapolated_users_2) AS total_population, sum(extrapolated_number_of_users) AS pas,
+  sum(extrapolated_number_of_eye_contacts) AS ots, count(DISTINCT date) AS days,
+  sum(extrapolated_users_2) / count(DISTINCT date) AS avg_daily_population
+FROM rows WHERE period IS NOT NULL GROUP BY network, period""")
+
+EXPOSURE_SCATTER_SQL = with_sites(f"""
+SELECT code, band, pas, ots FROM (
+  SELECT code,
+    CASE WHEN extrapolated_number_of_users IS NULL OR extrapolated_number_of_users = 0 THEN '0 - No data'
+         WHEN extrapolated_number_of_eye_contacts IS NULL OR extrapolated_number_of_eye_contacts = 0
+           THEN '5 - OTS=0 (anomaly)'
+         WHEN extrapolated_number_of_eye_contacts / extrapolated_number_of_users < 0.23 THEN '4 - Bottom 25%'
+         WHEN extrapolated_number_of_eye_contacts / extrapolated_number_of_users < 0.40 THEN '3 - Below median'
+         WHEN extrapolated_number_of_eye_contacts / extrapolated_number_of_users < 0.56 THEN '2 - Above median'
+         ELSE '1 - Top 25%' END AS band,
+    sum(extrapolated_number_of_users) AS pas, sum(extrapolated_number_of_eye_contacts) AS ots
+  FROM clean_footfall WHERE {DAILY} GROUP BY ALL) a
+WHERE pas > 0 AND ots > 0""")
+
+LABELLED_FOOTFALL_SQL = with_sites("""
+SELECT f.source_file, f.line_no,
+  CASE WHEN f.movement_modality IN ('All', 'Pedestrians') THEN f.movement_modality ELSE 'Non_Pedestrians' END
+    AS movement_group,
+  CASE f.movement_modality WHEN 'Car_City' THEN 'Car (city)' WHEN 'Car_Highway' THEN 'Car (highway)'
+    ELSE f.movement_modality END AS travel_mode_short,
+  CASE WHEN s.site_id IS NOT NULL THEN f.code || ' - ' || coalesce(s.display_name, '') END AS site_label
+FROM clean_footfall f LEFT JOIN site_master s ON f.code = s.site_id""")
+
+FILTER_OPTIONS_SQL = with_sites("""
+SELECT DISTINCT * FROM (
+  SELECT 'site' AS dimension, site_id AS value FROM site_master WHERE site_id IS NOT NULL
+  UNION ALL SELECT 'network', network FROM site_master WHERE length(trim(network)) > 0
+  UNION ALL SELECT 'month', year_month FROM clean_footfall WHERE year_month IS NOT NULL
+  UNION ALL SELECT 'hour', printf('%02d:00', hour) FROM clean_footfall WHERE hour BETWEEN 0 AND 23) o""")

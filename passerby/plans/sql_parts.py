@@ -68,3 +68,47 @@ HOURLY = "is_grand_total = 1 AND hour BETWEEN 0 AND 23"
 def with_footfall(body: str) -> str:
     """A statement whose body can read clean_footfall, valid_codes and footfall_valid."""
     return f"WITH {FOOTFALL_CTES}\n{body}"
+
+
+def flag_sql(col: str) -> str:
+    v = f"lower(trim(CAST({col} AS VARCHAR), ' ' || chr(9) || chr(13) || chr(10)))"
+    return (f"(CASE WHEN {v} IN ('true', '1', '1.0', 'yes', 'y', 'active') THEN 1 "
+            f"WHEN {v} IN ('false', '0', '0.0', 'no', 'n', 'inactive') THEN 0 END)")
+
+
+_LIST_COLS = "new_site_id, display_name, address, county, postcode, network, display_facing, restaurant"
+_FLAGS = ", ".join(f"{flag_sql(f)} AS {f}" for f in ["prooh", "on_trade", "alcohol_app", "partner_approved"])
+_VENDOR = [("player_id", "BIGINT"), ("city", "VARCHAR"), ("postal_code", "VARCHAR"), ("display_type", "VARCHAR"),
+           ("orientation", "VARCHAR"), ("screen_size", "VARCHAR"), ("resolution", "VARCHAR"),
+           ("asset_name", "VARCHAR"), ("asset_setting", "VARCHAR"), ("venue_name", "VARCHAR"), ("owner", "VARCHAR"),
+           ("latitude", "DOUBLE"), ("longitude", "DOUBLE"), ("azimuth", "DOUBLE"), ("slot_w", "BIGINT"),
+           ("slot_h", "BIGINT"), ("viewing_angle_from", "BIGINT"), ("viewing_angle_to", "BIGINT"),
+           ("viewing_radius", "BIGINT")]
+_VENDOR_SEL = ", ".join(f"CAST({c} AS {t}) AS {c}_vendor" for c, t in _VENDOR)
+_VENDOR_OUT = ", ".join(f"i.{c}_vendor" for c, _ in _VENDOR)
+
+# The site dimension in SQL: first row per normalised id, one inventory row per id, campaign count per id.
+SITE_CTES = f"""stacked AS (
+  SELECT {site_key_sql('site_id')} AS site_id, {_LIST_COLS}, {_FLAGS}, 1 AS is_active, row_no FROM sites_active
+  UNION ALL
+  SELECT {site_key_sql('site_id')} AS site_id, {_LIST_COLS}, {_FLAGS}, 0 AS is_active, row_no FROM sites_inactive),
+first_sites AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY is_active DESC, row_no) AS rn FROM stacked) s
+  WHERE rn = 1),
+inventory AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT {site_key_sql('custom_id')} AS site_id, {_VENDOR_SEL},
+    row_number() OVER (PARTITION BY {site_key_sql('custom_id')} ORDER BY player_id NULLS LAST) AS rn
+  FROM screen_inventory WHERE {site_key_sql('custom_id')} IS NOT NULL) v WHERE rn = 1),
+campaigns AS (SELECT {site_key_sql('display_id')} AS site_id, max(sum_campaigns_2025) AS sum_campaigns_2025_pbi
+  FROM campaign_counts WHERE {site_key_sql('display_id')} IS NOT NULL GROUP BY 1),
+site_master AS (
+  SELECT f.site_id, f.new_site_id, f.display_name, f.address, f.county, f.postcode, f.network, f.display_facing,
+    f.restaurant, CAST(f.prooh AS INTEGER) AS prooh, CAST(f.on_trade AS INTEGER) AS on_trade,
+    CAST(f.alcohol_app AS INTEGER) AS alcohol_app, CAST(f.partner_approved AS INTEGER) AS partner_approved,
+    CAST(f.is_active AS INTEGER) AS is_active, {_VENDOR_OUT}, c.sum_campaigns_2025_pbi
+  FROM first_sites f LEFT JOIN inventory i ON f.site_id = i.site_id LEFT JOIN campaigns c ON f.site_id = c.site_id)"""
+
+
+def with_sites(body: str) -> str:
+    """A statement reading footfall CTEs and the site dimension (site_master)."""
+    return f"WITH {FOOTFALL_CTES},\n{SITE_CTES}\n{body}"
