@@ -153,14 +153,14 @@ def site_kpi_table(ff: DataFrame, valid: DataFrame, sites: DataFrame) -> DataFra
 
 
 def site_map_points(ff: DataFrame, valid: DataFrame, sites: DataFrame) -> DataFrame:
-    """Hourly population per site coordinate pair."""
-    hourly = only_valid(ff.filter(C.is_hourly()).groupBy("code").agg(
-        F.sum(S.TOTAL_POPULATION).alias("hourly_population")), valid)
+    """Hourly population per coordinate pair of the listed sites that appear in footfall."""
+    per_code = only_valid(ff.groupBy("code").agg(
+        C.sum_if(S.TOTAL_POPULATION, C.is_hourly()).alias("hourly_population")), valid)
     coords = sites.filter(F.col("site_id").isNotNull() & F.col("latitude_vendor").isNotNull()
                           & F.col("longitude_vendor").isNotNull()) \
         .select(F.col("site_id").alias("code"), F.col("longitude_vendor").alias("longitude"),
                 F.col("latitude_vendor").alias("latitude"))
-    codes = only_valid(coords, valid).join(hourly, "code", "left")
+    codes = per_code.join(coords, "code", "inner")
     return codes.groupBy("longitude", "latitude").agg(
         F.sum("hourly_population").alias("hourly_population"), F.count_distinct("code").alias("sites"))
 

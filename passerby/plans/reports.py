@@ -221,3 +221,68 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'network', network FROM site_master WHERE length(trim(network)) > 0
   UNION ALL SELECT 'month', year_month FROM clean_footfall WHERE year_month IS NOT NULL
   UNION ALL SELECT 'hour', printf('%02d:00', hour) FROM clean_footfall WHERE hour BETWEEN 0 AND 23) o""")
+
+SITE_MAP_POINTS_SQL = with_sites(f"""
+SELECT s.longitude_vendor AS longitude, s.latitude_vendor AS latitude,
+  sum(CASE WHEN {HOURLY} THEN f.extrapolated_users_2 END) AS hourly_population, count(DISTINCT f.code) AS sites
+FROM footfall_valid f JOIN site_master s ON f.code = s.site_id
+WHERE f.has_valid_site AND s.latitude_vendor IS NOT NULL AND s.longitude_vendor IS NOT NULL
+GROUP BY 1, 2""")
+
+_SELECTIONS = """selections AS (
+  SELECT network, site_id FROM site_master WHERE network IS NOT NULL
+  UNION ALL SELECT NULL, site_id FROM site_master),
+spans AS (SELECT code, min(date) AS first_date, max(date) AS last_date FROM footfall_valid
+          WHERE has_valid_site AND date IS NOT NULL GROUP BY code),
+headers AS (
+  SELECT s.network, count(DISTINCT s.site_id) + max(CASE WHEN s.site_id IS NULL THEN 1 ELSE 0 END) AS sites,
+    min(p.first_date) AS first_date, max(p.last_date) AS last_date
+  FROM selections s LEFT JOIN spans p ON s.site_id = p.code GROUP BY s.network),
+titled AS (
+  SELECT network, CAST(sites AS BIGINT) AS sites, first_date, last_date,
+    CAST(sites AS VARCHAR) || CASE WHEN sites = 1 THEN ' site' ELSE ' sites' END || ' · ' ||
+    CASE WHEN first_date IS NULL THEN 'No period'
+         WHEN first_date = last_date THEN strftime(first_date, '%-d %b %Y')
+         WHEN year(first_date) = year(last_date)
+           THEN strftime(first_date, '%-d %b') || ' – ' || strftime(last_date, '%-d %b %Y')
+         ELSE strftime(first_date, '%-d %b %Y') || ' – ' || strftime(last_date, '%-d %b %Y') END AS header_title
+  FROM headers)"""
+
+SELECTION_SUMMARY_SQL = with_sites(f", {_SELECTIONS}\nSELECT * FROM titled")
+
+CAMPAIGN_SUMMARY_SQL = with_sites(f""", {_SELECTIONS},
+per_day AS (
+  SELECT s.network, f.date, sum(extrapolated_users_2) AS tp, sum(extrapolated_number_of_users) AS p,
+    sum(extrapolated_number_of_eye_contacts) AS o
+  FROM footfall_valid f JOIN selections s ON f.code = s.site_id
+  WHERE {DAILY} AND f.has_valid_site GROUP BY s.network, f.date),
+totals AS (
+  SELECT network, sum(tp) AS total_population, sum(p) AS pas, sum(o) AS ots,
+    avg(CASE WHEN date IS NOT NULL THEN tp END) AS avg_daily_total_population,
+    avg(CASE WHEN date IS NOT NULL THEN p END) AS avg_daily_pas,
+    avg(CASE WHEN date IS NOT NULL THEN o END) AS avg_daily_ots
+  FROM per_day GROUP BY network)
+SELECT t.network, total_population, pas, ots, avg_daily_total_population, avg_daily_pas, avg_daily_ots,
+  header_title
+FROM titled t LEFT JOIN totals x ON t.network IS NOT DISTINCT FROM x.network""")
+
+EXPOSURE_BY_SITE_SQL = with_sites(f"""
+, e AS (SELECT code, sum(extrapolated_number_of_users) AS pas, sum(extrapolated_number_of_eye_contacts) AS ots
+        FROM footfall_valid WHERE {DAILY} AND has_valid_site GROUP BY code),
+r AS (SELECT *, CASE WHEN pas <> 0 THEN ots / pas END AS exposure_ratio FROM e),
+q AS (SELECT quantile_cont(exposure_ratio, 0.25) AS p25, quantile_cont(exposure_ratio, 0.5) AS p50,
+        quantile_cont(exposure_ratio, 0.75) AS p75 FROM r WHERE exposure_ratio IS NOT NULL)
+SELECT code, pas, ots, exposure_ratio,
+  CAST(CASE WHEN exposure_ratio IS NOT NULL
+       THEN 1 + (SELECT count(*) FROM r r2 WHERE r2.exposure_ratio > r.exposure_ratio) END AS INTEGER) AS ratio_rank,
+  q.p25 AS p25_exposure, q.p50 AS median_exposure, q.p75 AS p75_exposure
+FROM r, q""")
+
+SELECTED_FOOTFALL_SQL = with_sites("""
+SELECT f.source_file, f.line_no, f.code, f.date, f.hour,
+  CASE WHEN f.movement_modality IN ('All', 'Pedestrians') THEN f.movement_modality ELSE 'Non_Pedestrians' END
+    AS movement_group, f.visitation_modality
+FROM clean_footfall f
+WHERE f.code IN (SELECT site_id FROM site_master WHERE network = 'Vista Transit')
+  AND f.date >= DATE '2025-06-01' AND f.date < DATE '2025-09-01' AND f.hour IN (7, 8, 9)
+  AND f.movement_modality = 'Pedestrians' AND f.visitation_modality = 'All'""")
