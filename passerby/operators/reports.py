@@ -90,8 +90,12 @@ def selection_summary(ff_valid: DataFrame, sites: DataFrame) -> DataFrame:
     return out.withColumn("header_title", title)
 
 
-def campaign_summary(ff_valid: DataFrame, sites: DataFrame) -> DataFrame:
-    """Headline daily KPIs, average per day and the header for each network selection."""
+def campaign_summary(ff_valid: DataFrame, sites: DataFrame, ff_header: DataFrame | None = None) -> DataFrame:
+    """Headline daily KPIs, average per day and the header for each network selection.
+
+    ``ff_header`` (default ``ff_valid``) supplies the dates of the header
+    period; the KPIs read only whole-day rows of ``ff_valid``.
+    """
     per_code_day = ff_valid.filter(C.is_daily() & F.col("has_valid_site")) \
         .groupBy("code", "date").agg(*kpi_sums())
     sel = _selections(sites).filter(F.col("site_id").isNotNull()).withColumnRenamed("site_id", "code")
@@ -103,7 +107,8 @@ def campaign_summary(ff_valid: DataFrame, sites: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("date").isNotNull(), F.col("tp"))).alias("avg_daily_total_population"),
         F.avg(F.when(F.col("date").isNotNull(), F.col("p"))).alias("avg_daily_pas"),
         F.avg(F.when(F.col("date").isNotNull(), F.col("o"))).alias("avg_daily_ots"))
-    header = selection_summary(ff_valid, sites).select("network", "header_title")
+    header = selection_summary(ff_valid if ff_header is None else ff_header, sites).select(
+        "network", "header_title")
     out = header.join(totals, header["network"].eqNullSafe(totals["network"]), "left").select(
         header["network"], "total_population", "pas", "ots", "avg_daily_total_population", "avg_daily_pas",
         "avg_daily_ots", "header_title")

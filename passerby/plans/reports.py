@@ -76,7 +76,7 @@ def selection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign overview cards per network: KPIs, average per day and header."""
     t = AudienceTables(spark, data_dir)
-    return R.campaign_summary(t.footfall_valid, t.sites)
+    return R.campaign_summary(t.footfall_hours_valid, t.sites, t.footfall_valid)
 
 
 def pre_post_campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
