@@ -191,13 +191,13 @@ def exposure_by_site(ratios: DataFrame, quartiles: DataFrame) -> DataFrame:
     w = Window.orderBy(F.col("exposure_ratio").desc())
     ranked = ratios.withColumn("ratio_rank", F.when(F.col("exposure_ratio").isNotNull(),
                                                     F.rank().over(w)).cast("int"))
-    # The quartiles are one row: attach them as scalar subqueries, which Spark
-    # evaluates once and merges into a single aggregate, with no join.
+    # The quartiles are one row: attach them as one scalar subquery returning a
+    # struct, evaluated once, with no join.
+    q = quartiles.select(F.struct("p25_exposure", "median_exposure", "p75_exposure")).scalar()
     return ranked.select(
         "code", "pas", "ots", "exposure_ratio", "ratio_rank",
-        quartiles.select("p25_exposure").scalar().alias("p25_exposure"),
-        quartiles.select("median_exposure").scalar().alias("median_exposure"),
-        quartiles.select("p75_exposure").scalar().alias("p75_exposure"),
+        q["p25_exposure"].alias("p25_exposure"), q["median_exposure"].alias("median_exposure"),
+        q["p75_exposure"].alias("p75_exposure"),
     )
 
 
