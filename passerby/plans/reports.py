@@ -286,3 +286,16 @@ FROM clean_footfall f
 WHERE f.code IN (SELECT site_id FROM site_master WHERE network = 'Vista Transit')
   AND f.date >= DATE '2025-06-01' AND f.date < DATE '2025-09-01' AND f.hour IN (7, 8, 9)
   AND f.movement_modality = 'Pedestrians' AND f.visitation_modality = 'All'""")
+
+CALENDAR_DIMENSION_SQL = with_sites("""
+, bounds AS (SELECT least(coalesce(min(date), DATE '2025-01-01'), DATE '2025-01-01') AS lo,
+                    greatest(coalesce(max(date), DATE '2026-12-31'), DATE '2026-12-31') AS hi FROM clean_footfall),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month_no,
+  strftime(date, '%B') AS month_name, strftime(date, '%Y-%m') AS year_month, strftime(date, '%m - %Y') AS month_year,
+  CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) AS INTEGER) AS weekday_no,
+  strftime(date, '%A') AS weekday_name, CASE WHEN isodow(date) >= 6 THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+  CAST(floor((dayofyear(date) - 1 + isodow(date_trunc('year', date)) - 1) / 7) + 1 AS INTEGER) AS week_of_year,
+  CAST(date - (isodow(date) - 1) * INTERVAL 1 DAY AS DATE) AS week_start,
+  CAST(quarter(date) AS INTEGER) AS quarter_no, 'Qtr ' || quarter(date) AS quarter
+FROM days""")
