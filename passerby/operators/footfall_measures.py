@@ -12,6 +12,8 @@ reduced to one partial row per task before any shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,12 +114,28 @@ def exposure_quartiles(ratios: DataFrame) -> DataFrame:
                       F.col("q")[2].alias("p75_exposure"))
 
 
-def approx_exposure_quartiles(ratios: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quartiles from a bounded-memory quantile sketch (rank error about 1 / accuracy)."""
-    q = F.percentile_approx(F.col("exposure_ratio"), [0.25, 0.5, 0.75], accuracy)
-    agg = ratios.filter(F.col("exposure_ratio").isNotNull()).agg(q.alias("q"))
-    return agg.select(F.col("q")[0].alias("p25_exposure"), F.col("q")[1].alias("median_exposure"),
-                      F.col("q")[2].alias("p75_exposure"))
+def approx_exposure_quartiles(ratios: DataFrame, accuracy: int = 10_000, exact_up_to: int = 100) -> DataFrame:
+    """Quartiles of the per-site ratio with a bounded rank error.
+
+    Up to ``exact_up_to`` values the exact nearest-rank value (position
+    p * (n - 1) rounded half up) is returned, from a ranking of those few
+    rows; beyond it a bounded-memory quantile sketch is used (rank error about
+    1 / accuracy).
+    """
+    values = ratios.filter(F.col("exposure_ratio").isNotNull()).select("exposure_ratio")
+    n = values.count()
+    if n <= exact_up_to:
+        ranked = values.withColumn("pos", F.row_number().over(Window.orderBy("exposure_ratio")) - 1)
+        picks = [F.max(F.when(F.col("pos") == int(math.floor(p * (n - 1) + 0.5)), F.col("exposure_ratio")))
+                 .alias(name) for p, name in QUARTILE_NAMES] if n else \
+            [F.lit(None).cast("double").alias(name) for _, name in QUARTILE_NAMES]
+        return ranked.agg(*picks)
+    q = F.percentile_approx(F.col("exposure_ratio"), [p for p, _ in QUARTILE_NAMES], accuracy)
+    agg = values.agg(q.alias("q"))
+    return agg.select(*[F.col("q")[i].alias(name) for i, (_, name) in enumerate(QUARTILE_NAMES)])
+
+
+QUARTILE_NAMES = [(0.25, "p25_exposure"), (0.5, "median_exposure"), (0.75, "p75_exposure")]
 
 
 def _counts_by_month(ff: DataFrame, distinct_fn) -> DataFrame:
@@ -137,9 +155,29 @@ def screen_counts(ff: DataFrame) -> DataFrame:
     return _counts_by_month(ff, F.count_distinct)
 
 
-def approx_screen_counts(ff: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts; 1% standard error keeps results within 5%."""
-    return _counts_by_month(ff, lambda c: F.approx_count_distinct(c, rsd))
+def approx_screen_counts(ff: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Distinct screens per month from HyperLogLog++ sketches (1% standard error).
+
+    Months (and the all-rows total) whose estimate is under ``exact_below``
+    are recounted exactly: their distinct (month, code) pairs are few, so the
+    recount shuffles at most a few hundred rows per month.
+    """
+    est = _counts_by_month(ff, lambda c: F.approx_count_distinct(c, rsd))
+    small = est.filter((F.col("sites_selected") < exact_below) | (F.col("total_screens") < exact_below))
+    small_months = small.filter(F.col("year_month").isNotNull()).select("year_month")
+    exact_months = _counts_by_month(ff.join(small_months, "year_month", "left_semi"), F.count_distinct) \
+        .filter(F.col("year_month").isNotNull())
+    # The all-rows estimate is one row; whether to recount it is decided on the driver.
+    total = est.filter(F.col("year_month").isNull()).first()
+    exact_total = ff.agg(F.count_distinct("code").alias("sites_selected"),
+                         F.count_distinct(F.when(C.is_daily(), F.col("code"))).alias("total_screens")) \
+        .select(F.lit(None).cast("string").alias("year_month"), F.col("sites_selected").cast("bigint"),
+                F.col("total_screens").cast("bigint"))
+    if total is None or min(total["sites_selected"], total["total_screens"]) >= exact_below:
+        exact_total = exact_total.limit(0)
+    exact = exact_months.unionByName(exact_total)
+    keep = est.join(exact.select("year_month"), est["year_month"].eqNullSafe(exact["year_month"]), "left_anti")
+    return keep.unionByName(exact)
 
 
 def site_radius(ff: DataFrame, valid: DataFrame) -> DataFrame:
