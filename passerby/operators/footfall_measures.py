@@ -173,9 +173,8 @@ def approx_screen_counts(ff: DataFrame, rsd: float = 0.01, exact_below: int = 20
                          F.count_distinct(F.when(C.is_daily(), F.col("code"))).alias("total_screens")) \
         .select(F.lit(None).cast("string").alias("year_month"), F.col("sites_selected").cast("bigint"),
                 F.col("total_screens").cast("bigint"))
-    if total is None or min(total["sites_selected"], total["total_screens"]) >= exact_below:
-        exact_total = exact_total.limit(0)
-    exact = exact_months.unionByName(exact_total)
+    recount_total = total is not None and min(total["sites_selected"], total["total_screens"]) < exact_below
+    exact = exact_months.unionByName(exact_total) if recount_total else exact_months
     keep = est.join(exact.select("year_month"), est["year_month"].eqNullSafe(exact["year_month"]), "left_anti")
     return keep.unionByName(exact)
 
