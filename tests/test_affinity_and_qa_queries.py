@@ -6,7 +6,7 @@ import pytest
 
 from passerby.plans import affinity as A
 from passerby.plans import qa as Q
-from tests.oracle import compare
+from tests.sql_check import compare
 
 CASES = [
     ("clean_affinity", A.clean_affinity, A.CLEAN_AFFINITY_SQL),

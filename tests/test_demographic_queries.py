@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from passerby import schemas as S
 from passerby.plans import demographics as Q
-from tests.oracle import compare
+from tests.sql_check import compare
 
 CASES = [
     ("clean_demographics", Q.clean_demographics, Q.CLEAN_DEMOGRAPHICS_SQL),

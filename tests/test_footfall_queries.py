@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from passerby.plans import footfall as Q
-from tests.oracle import compare
+from tests.sql_check import compare
 
 CASES = [
     ("clean_footfall", Q.clean_footfall, Q.CLEAN_FOOTFALL_SQL),
