@@ -203,3 +203,24 @@ LEFT JOIN (SELECT DISTINCT ON (code) code, display_name FROM (
                  (SELECT *, {site_key_sql("site_id")} AS site_id_norm FROM sites_inactive)) u WHERE code IS NOT NULL)
            ORDER BY code, is_active DESC, row_no) s USING (code)
 WHERE rank <= 20""")
+
+_SHARES = ",\n  ".join(
+    f"CASE WHEN brackets <> 0 THEN coalesce({b}, 0) / brackets END AS share_{b.replace('age_', '')}"
+    for b in W.BRACKET_COLUMNS)
+SITE_PROFILE_SQL = with_demographics(f"""
+, m AS (SELECT code, sum(CASE WHEN gender = 'M' THEN audience END) AS male,
+          sum(CASE WHEN gender = 'F' THEN audience END) AS female, {_BRACKET_SUMS}
+        FROM weighted_age WHERE has_valid_site GROUP BY code),
+names AS (SELECT DISTINCT ON (code) code, display_name FROM (
+            SELECT {site_key_sql("site_id")} AS code, display_name, 1 AS a, row_no FROM sites_active
+            UNION ALL SELECT {site_key_sql("site_id")}, display_name, 0, row_no FROM sites_inactive) u
+          WHERE code IS NOT NULL ORDER BY code, a DESC, row_no),
+pop AS (SELECT code, sum(extrapolated_users_2) AS hourly_population FROM clean_footfall
+        WHERE is_grand_total = 1 AND hour BETWEEN 0 AND 23 GROUP BY code),
+z AS (SELECT m.*, coalesce(male, 0) + coalesce(female, 0) AS genders,
+        {" + ".join(f"coalesce({b}, 0)" for b in W.BRACKET_COLUMNS)} AS brackets FROM m)
+SELECT z.code, names.display_name, pop.hourly_population,
+  CASE WHEN genders <> 0 THEN coalesce(male, 0) / genders END AS male_share,
+  CASE WHEN genders <> 0 THEN coalesce(female, 0) / genders END AS female_share,
+  {_SHARES}
+FROM z LEFT JOIN names USING (code) LEFT JOIN pop USING (code)""")

@@ -10,7 +10,10 @@ from passerby.operators import reports as R
 from passerby.operators import sites as site_ops
 from passerby.operators import weighting as W
 from passerby.plans import affinity as affinity_plans
-from passerby.plans.sql_parts import DAILY, HOURLY, with_sites
+from passerby.plans.demographics import CLASS_PROFILE_SQL
+from passerby.plans.footfall import SEGMENT_AUDIENCE_SQL
+from passerby.plans.affinity import AFFINITY_INDEX_SQL
+from passerby.plans.sql_parts import DAILY, HOURLY, site_key_sql, with_sites
 from passerby.plans.tables import AudienceTables
 
 
@@ -299,3 +302,30 @@ SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) A
   CAST(date - (isodow(date) - 1) * INTERVAL 1 DAY AS DATE) AS week_start,
   CAST(quarter(date) AS INTEGER) AS quarter_no, 'Qtr ' || quarter(date) AS quarter
 FROM days""")
+
+AUDIENCE_SEGMENTS_SQL = f"""
+SELECT CASE WHEN axis = 'visitation' THEN 'visitation_mix' ELSE 'travel_mix' END AS chart, segment AS member,
+  population AS value, share FROM ({SEGMENT_AUDIENCE_SQL}) s
+UNION ALL
+SELECT 'social_grade', source_column, audience, class_pct FROM ({CLASS_PROFILE_SQL}) c WHERE breakdown = 'Social Grade'
+UNION ALL
+SELECT 'affinity', brand_affinity_category_name, avg_index, CAST(NULL AS DOUBLE) FROM ({AFFINITY_INDEX_SQL}) a"""
+
+_FLAG_CHECKS = ",\n  ".join(
+    f"count(*) FILTER (WHERE {f} = {v}) AS {f}_{v}" if v != "null" else f"count(*) FILTER (WHERE {f} IS NULL) AS {f}_null"
+    for f in ["prooh", "on_trade", "alcohol_app", "partner_approved", "is_active"] for v in ["1", "0", "null"])
+SITE_BUILD_AUDIT_SQL = with_sites(f"""
+, inv_counts AS (SELECT {site_key_sql("custom_id")} AS site_id, count(*) AS n FROM screen_inventory
+                 WHERE {site_key_sql("custom_id")} IS NOT NULL GROUP BY 1),
+stats AS (
+  SELECT (SELECT count(*) FROM stacked) AS stacked_rows,
+    (SELECT count(*) FROM stacked WHERE is_active = 1) AS active_rows,
+    (SELECT count(*) FROM stacked WHERE is_active = 0) AS inactive_rows,
+    (SELECT count(*) FROM stacked WHERE site_id IS NULL) AS null_ids,
+    (SELECT count(*) FROM (SELECT site_id FROM stacked WHERE site_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1) d)
+      AS duplicate_ids,
+    count(*) AS sites, count(i.n) AS vendor_matched, coalesce(sum(i.n - 1), 0) AS vendor_fanout,
+    count(*) FILTER (WHERE s.site_id IN (SELECT site_id FROM campaigns)) AS label_matched,
+    {_FLAG_CHECKS}
+  FROM site_master s LEFT JOIN inv_counts i ON s.site_id = i.site_id)
+SELECT "check", CAST(value AS BIGINT) AS value FROM (UNPIVOT stats ON COLUMNS(*) INTO NAME "check" VALUE value) u""")
