@@ -90,6 +90,11 @@ def top_sites_for_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 _PCT = S.AGE_GENDER_COLUMNS + S.CLASS_COLUMNS
 _MALE = " + ".join(f"coalesce({c}, 0)" for c in S.MALE_AGE_COLUMNS + ["t1_1agetm_reach"])
 
+KEPT_DEMOGRAPHICS_SQL = f"""SELECT trim(substr(display_name, 1, 5)) AS code,
+  CASE WHEN year IS NOT NULL AND month IS NOT NULL THEN printf('%d-%02d', year, month) END AS year_month,
+  hour, radius, {title_sql('movement_modality')} AS movement_modality, source_file, line_no
+FROM demographics_raw WHERE {_MALE} >= 0.01"""
+
 CLEAN_DEMOGRAPHICS_SQL_BODY = f"""
 SELECT code, year_month, hour, radius, movement_modality, {", ".join(_PCT)}, source_file FROM (
   SELECT *, row_number() OVER (PARTITION BY source_file, code, year_month, hour, movement_modality
