@@ -39,3 +39,17 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, fn, sql):
     data_dir = f"{data_root}/{folder}"
     compare(fn(spark, data_dir), sql, data_dir, ordered=(name == "orphan_codes"))
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    base = sorted(tuple(r) for r in Q.daily_kpis(spark, sf001).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        other = sorted(tuple(r) for r in Q.daily_kpis(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r[:2] for r in base] == [r[:2] for r in other]
+    for a, b in zip(base, other):
+        assert all(abs(x - y) <= 1e-6 * max(1.0, abs(x)) for x, y in zip(a[2:], b[2:]) if x is not None)
