@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions import columns as C
@@ -42,24 +42,39 @@ METRICS = [
 TREND_METRICS = [1, 4, 5, 6, 7, 9, 10, 11, 12]
 
 
-def _agg(m: Metric, cond: Column) -> Column:
-    v = F.when(cond, F.col(m.column).cast("double"))
-    return F.avg(v) if m.how == "avg" else F.sum(v)
-
-
 def metric_aggregates(ff: DataFrame, by: list[str], metrics: list[Metric] = METRICS,
-                      validity: str | None = "has_valid_site") -> DataFrame:
-    """One aggregate holding daily and hourly values of every metric, per ``by``.
-
-    ``validity`` names a boolean column; metrics marked ``valid_only`` read
-    only rows where it is true.
+                      valid: DataFrame | None = None) -> DataFrame:
+    """Daily and hourly values of every metric per ``by``, in two aggregation levels.
+
+    Rows are first reduced per ``by`` and screen code (sums, plus counts for
+    averaged metrics); only those small partial rows meet the site list, and
+    a second aggregate combines them.  Metrics marked ``valid_only`` count
+    listed codes only when ``valid`` (distinct codes) is given.  No fact row
+    is ever joined.
     """
     rows = ff.filter(C.is_daily() | C.is_hourly())
+    keys = list(dict.fromkeys([*by, "code"]))
+    parts = []
+    for m in metrics:
+        for p, cond in (("d", C.is_daily()), ("h", C.is_hourly())):
+            v = F.when(cond, F.col(m.column).cast("double"))
+            parts.append(F.sum(v).alias(f"s{p}{m.sort}"))
+            if m.how == "avg":
+                parts.append(F.count(v).alias(f"n{p}{m.sort}"))
+    per_code = rows.groupBy(*keys).agg(*parts)
+    checked = valid is not None and any(m.valid_only for m in metrics)
+    if checked:
+        per_code = per_code.join(valid.select("code", F.lit(True).alias("listed")), "code", "left")
     cols = []
     for m in metrics:
-        ok = F.col(validity) if (m.valid_only and validity) else F.lit(True)
-        cols += [_agg(m, C.is_daily() & ok).alias(f"d{m.sort}"), _agg(m, C.is_hourly() & ok).alias(f"h{m.sort}")]
-    return rows.groupBy(*by).agg(*cols)
+        ok = F.coalesce(F.col("listed"), F.lit(False)) if (m.valid_only and checked) else F.lit(True)
+        for p in ("d", "h"):
+            total = F.sum(F.when(ok, F.col(f"s{p}{m.sort}")))
+            if m.how == "avg":
+                n = F.sum(F.when(ok, F.col(f"n{p}{m.sort}")))
+                total = F.when(n > 0, total / n)
+            cols.append(total.alias(f"{p}{m.sort}"))
+    return per_code.groupBy(*by).agg(*cols)
 
 
 def metric_long(wide: DataFrame, by: list[str], metrics: list[Metric] = METRICS) -> DataFrame:
@@ -72,15 +87,15 @@ def metric_long(wide: DataFrame, by: list[str], metrics: list[Metric] = METRICS)
         .withColumn("metric_sort", F.col("metric_sort").cast("int"))
 
 
-def metric_validation(ff_valid: DataFrame) -> DataFrame:
-    long = metric_long(metric_aggregates(ff_valid, []), [])
+def metric_validation(ff: DataFrame, valid: DataFrame) -> DataFrame:
+    long = metric_long(metric_aggregates(ff, [], valid=valid), [])
     return long.select("metric_sort", "metric", "qa_daily", "qa_hourly", "qa_inflation")
 
 
 def qa_measures(ff: DataFrame) -> DataFrame:
     """The 27 per-metric measures of the nine non-KPI metrics in one wide row, all codes."""
     metrics = [m for m in METRICS if not m.valid_only]
-    wide = metric_aggregates(ff, [], metrics, validity=None)
+    wide = metric_aggregates(ff, [], metrics)
     cols = []
     for m in metrics:
         cols += [F.col(f"d{m.sort}").alias(f"{m.column}_daily"), F.col(f"h{m.sort}").alias(f"{m.column}_hourly"),
@@ -88,34 +103,38 @@ def qa_measures(ff: DataFrame) -> DataFrame:
     return wide.select(*cols)
 
 
-def site_metric_matrix(ff_valid: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def site_metric_matrix(ff: DataFrame, valid: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Per code and metric, with an additivity band per cell.
 
-    Every code in ``codes`` (default: those of ``ff_valid``) gets all 12
-    metrics, even when it has no whole-day or hourly rows.
+    Every code in ``codes`` (default: those of ``ff``) gets all 12 metrics,
+    even when it has no whole-day or hourly rows.
     """
-    codes = (ff_valid if codes is None else codes).select("code").distinct()
-    wide = metric_aggregates(ff_valid, ["code"])
+    codes = (ff if codes is None else codes).select("code").distinct()
+    wide = metric_aggregates(ff, ["code"], valid=valid)
     wide = codes.join(wide, "code", "left")
     long = metric_long(wide, ["code"])
     return long.select("code", "metric_sort", "qa_daily", "qa_hourly", "qa_inflation",
                        C.inflation_band("qa_inflation").alias("inflation_band"))
 
 
-def inflation_trend(ff_valid: DataFrame, months_from: DataFrame | None = None) -> DataFrame:
+def _months(ff: DataFrame) -> DataFrame:
+    return ff.filter(F.col("year_month").isNotNull()).select("year_month").distinct()
+
+
+def inflation_trend(ff: DataFrame, valid: DataFrame, months_from: DataFrame | None = None) -> DataFrame:
     metrics = [m for m in METRICS if m.sort in TREND_METRICS]
-    months = (ff_valid if months_from is None else months_from).filter(F.col("year_month").isNotNull()).select("year_month").distinct()
-    wide = months.join(metric_aggregates(ff_valid.filter(F.col("year_month").isNotNull()), ["year_month"],
-                                         metrics), "year_month", "left")
+    months = _months(ff if months_from is None else months_from)
+    wide = months.join(metric_aggregates(ff.filter(F.col("year_month").isNotNull()), ["year_month"],
+                                         metrics, valid=valid), "year_month", "left")
     return metric_long(wide, ["year_month"], metrics).select("year_month", "metric_sort", "qa_inflation")
 
 
-def inflation_stability(ff_valid: DataFrame, tolerance: float = 0.10,
+def inflation_stability(ff: DataFrame, valid: DataFrame, tolerance: float = 0.10,
                         months_from: DataFrame | None = None) -> DataFrame:
     """Months where a metric's inflation strays from its own mean level by more than ``tolerance``."""
-    months = (ff_valid if months_from is None else months_from).filter(F.col("year_month").isNotNull()).select("year_month").distinct()
-    wide = months.join(metric_aggregates(ff_valid.filter(F.col("year_month").isNotNull()), ["year_month"]),
-                       "year_month", "left")
+    months = _months(ff if months_from is None else months_from)
+    wide = months.join(metric_aggregates(ff.filter(F.col("year_month").isNotNull()), ["year_month"],
+                                         valid=valid), "year_month", "left")
     long = metric_long(wide, ["year_month"]).select("metric_sort", "year_month",
                                                     F.col("qa_inflation").alias("inflation"))
     # One row per metric and month: the window holds at most 12 partitions of months.

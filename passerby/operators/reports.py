@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from passerby import schemas as S
 from passerby.functions import columns as C
+from passerby.operators.footfall_measures import KPIS as KPI_NAMES
 from passerby.operators.footfall_measures import kpi_sums, only_valid
 
 
@@ -73,13 +74,17 @@ def _selections(sites: DataFrame) -> DataFrame:
     return by_network.unionByName(everything)
 
 
-def selection_summary(ff_valid: DataFrame, sites: DataFrame) -> DataFrame:
-    """Report header per network selection: site count and the period of its valid footfall."""
+def selection_summary(ff: DataFrame, valid: DataFrame, sites: DataFrame) -> DataFrame:
+    """Report header per network selection: site count and the period of its listed sites' footfall.
+
+    Dates are reduced to a first and last date per code before the site list
+    is joined.
+    """
     sel = _selections(sites)
     counts = sel.groupBy("network").agg(
         (F.count_distinct("site_id") + F.max(F.col("site_id").isNull().cast("int"))).cast("bigint").alias("sites"))
-    spans = ff_valid.filter(F.col("has_valid_site") & F.col("date").isNotNull()) \
-        .groupBy("code").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    spans = only_valid(ff.filter(F.col("date").isNotNull()).groupBy("code").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date")), valid)
     per_sel = sel.filter(F.col("site_id").isNotNull()).join(
         spans.withColumnRenamed("code", "site_id"), "site_id", "inner") \
         .groupBy("network").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
@@ -90,14 +95,15 @@ def selection_summary(ff_valid: DataFrame, sites: DataFrame) -> DataFrame:
     return out.withColumn("header_title", title)
 
 
-def campaign_summary(ff_valid: DataFrame, sites: DataFrame, ff_header: DataFrame | None = None) -> DataFrame:
+def campaign_summary(ff: DataFrame, valid: DataFrame, sites: DataFrame,
+                     ff_header: DataFrame | None = None) -> DataFrame:
     """Headline daily KPIs, average per day and the header for each network selection.
 
-    ``ff_header`` (default ``ff_valid``) supplies the dates of the header
-    period; the KPIs read only whole-day rows of ``ff_valid``.
+    ``ff_header`` (default ``ff``) supplies the dates of the header period;
+    the KPIs read only whole-day rows of ``ff``, reduced per code and date
+    before the site list and selections are joined.
     """
-    per_code_day = ff_valid.filter(C.is_daily() & F.col("has_valid_site")) \
-        .groupBy("code", "date").agg(*kpi_sums())
+    per_code_day = only_valid(ff.filter(C.is_daily()).groupBy("code", "date").agg(*kpi_sums()), valid)
     sel = _selections(sites).filter(F.col("site_id").isNotNull()).withColumnRenamed("site_id", "code")
     joined = per_code_day.join(sel, "code", "inner")
     per_day = joined.groupBy("network", "date").agg(
@@ -107,7 +113,7 @@ def campaign_summary(ff_valid: DataFrame, sites: DataFrame, ff_header: DataFrame
         F.avg(F.when(F.col("date").isNotNull(), F.col("tp"))).alias("avg_daily_total_population"),
         F.avg(F.when(F.col("date").isNotNull(), F.col("p"))).alias("avg_daily_pas"),
         F.avg(F.when(F.col("date").isNotNull(), F.col("o"))).alias("avg_daily_ots"))
-    header = selection_summary(ff_valid if ff_header is None else ff_header, sites).select(
+    header = selection_summary(ff if ff_header is None else ff_header, valid, sites).select(
         "network", "header_title")
     out = header.join(totals, header["network"].eqNullSafe(totals["network"]), "left").select(
         header["network"], "total_population", "pas", "ots", "avg_daily_total_population", "avg_daily_pas",
@@ -119,7 +125,7 @@ CAMPAIGN_PERIODS = [("pre", "2025-07-01", "2025-09-30"), ("during", "2025-10-01"
                     ("post", "2026-01-01", "2026-03-31")]
 
 
-def pre_post_campaign_comparison(ff_valid: DataFrame, sites: DataFrame,
+def pre_post_campaign_comparison(ff: DataFrame, valid: DataFrame, sites: DataFrame,
                                  periods: list[tuple[str, str, str]] = CAMPAIGN_PERIODS) -> DataFrame:
     """Each network's daily audience before, during and after a campaign flight."""
     period = F.lit(None).cast("string")
@@ -127,10 +133,9 @@ def pre_post_campaign_comparison(ff_valid: DataFrame, sites: DataFrame,
         period = F.when(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")),
                         F.lit(name)).otherwise(period)
     first, last = min(p[1] for p in periods), max(p[2] for p in periods)
-    rows = ff_valid.filter(C.is_daily() & F.col("has_valid_site")
-                           & F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    per_code = rows.withColumn("period", period).filter(F.col("period").isNotNull()) \
-        .groupBy("code", "period", "date").agg(*kpi_sums())
+    rows = ff.filter(C.is_daily() & F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    per_code = only_valid(rows.withColumn("period", period).filter(F.col("period").isNotNull())
+                          .groupBy("code", "period", "date").agg(*kpi_sums()), valid)
     joined = per_code.join(site_networks(sites), "code", "inner")
     agg = joined.groupBy("network", "period").agg(
         F.sum("total_population").alias("total_population"), F.sum("pas").alias("pas"),
@@ -138,10 +143,13 @@ def pre_post_campaign_comparison(ff_valid: DataFrame, sites: DataFrame,
     return agg.withColumn("avg_daily_population", C.ratio("total_population", "days"))
 
 
-def audience_trend(ff_valid: DataFrame) -> DataFrame:
-    rows = ff_valid.filter((C.is_daily() | C.is_hourly()) & F.col("has_valid_site") & F.col("date").isNotNull())
-    agg = rows.groupBy("date").agg(*kpi_sums(C.is_daily(), "daily_"), *kpi_sums(C.is_hourly(), "hourly_"))
-    return agg
+def audience_trend(ff: DataFrame, valid: DataFrame) -> DataFrame:
+    """Whole-day and hourly KPI sums per date over listed sites, reduced per code and date first."""
+    rows = ff.filter((C.is_daily() | C.is_hourly()) & F.col("date").isNotNull())
+    per_code = only_valid(rows.groupBy("code", "date").agg(
+        *kpi_sums(C.is_daily(), "daily_"), *kpi_sums(C.is_hourly(), "hourly_")), valid)
+    names = [f"{p}{n}" for p in ("daily_", "hourly_") for n, _ in KPI_NAMES]
+    return per_code.groupBy("date").agg(*[F.sum(c).alias(c) for c in names])
 
 
 def site_kpi_table(ff: DataFrame, valid: DataFrame, sites: DataFrame) -> DataFrame:

@@ -91,10 +91,12 @@ def age_gender_matrix(weighted: DataFrame, ff_valid: DataFrame) -> DataFrame:
                       C.ratio("female", "hourly_population").alias("female_pct"))
 
 
-def hourly_age_gender(weighted: DataFrame, ff_valid: DataFrame) -> DataFrame:
+def hourly_age_gender(weighted: DataFrame, ff: DataFrame, valid: DataFrame) -> DataFrame:
+    """Audience by gender and bracket per hour, with gender shares of the hour's listed-site population."""
     m = age_gender_columns(weighted, ["hour"])
-    pop = ff_valid.filter(F.col("is_grand_total") == 1).groupBy("hour").agg(
-        F.sum(S.TOTAL_POPULATION).alias("hourly_population"))
+    per_code = only_valid(ff.filter(F.col("is_grand_total") == 1).groupBy("code", "hour").agg(
+        F.sum(S.TOTAL_POPULATION).alias("p")), valid)
+    pop = per_code.groupBy("hour").agg(F.sum("p").alias("hourly_population"))
     out = m.join(pop, "hour", "left").filter(F.col("hour").between(0, 23))
     return out.select(F.col("hour").cast("int"), "male", "female", *BRACKET_COLUMNS,
                       C.ratio("male", "hourly_population").alias("male_pct"),

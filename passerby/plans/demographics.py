@@ -8,7 +8,6 @@ hour, summed over radii, days and files beforehand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from passerby import schemas as S
 from passerby.operators import weighting as W
@@ -62,8 +61,7 @@ def hourly_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience by gender and bracket for each hour of the day, listed sites."""
     t = AudienceTables(spark, data_dir)
     w = W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes)
-    ff_valid = t.footfall_hours_valid.filter(F.col("has_valid_site"))
-    return W.hourly_age_gender(w, ff_valid)
+    return W.hourly_age_gender(w, t.footfall_hours, t.listed_codes)
 
 
 def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from passerby.plans.tables import AudienceTables
 
 def metric_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and hourly aggregate and their ratio for each of the 12 validation metrics."""
-    return qa.metric_validation(AudienceTables(spark, data_dir).footfall_hours_valid)
+    t = AudienceTables(spark, data_dir)
+    return qa.metric_validation(t.footfall_hours, t.valid_codes)
 
 
 def qa_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,19 +23,19 @@ def qa_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code and metric: daily, hourly, inflation and an additivity band."""
     t = AudienceTables(spark, data_dir)
-    return qa.site_metric_matrix(t.footfall_hours_valid, t.footfall)
+    return qa.site_metric_matrix(t.footfall_hours, t.valid_codes, t.footfall)
 
 
 def inflation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly hourly-to-daily inflation per metric, signal metrics left out."""
     t = AudienceTables(spark, data_dir)
-    return qa.inflation_trend(t.footfall_hours_valid, t.footfall)
+    return qa.inflation_trend(t.footfall_hours, t.valid_codes, t.footfall)
 
 
 def inflation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months where a metric's inflation strays over 10% from its own mean level."""
     t = AudienceTables(spark, data_dir)
-    return qa.inflation_stability(t.footfall_hours_valid, months_from=t.footfall)
+    return qa.inflation_stability(t.footfall_hours, t.valid_codes, months_from=t.footfall)
 
 
 def _metric_sql(m: qa.Metric, cond: str) -> str:

@@ -73,24 +73,25 @@ def network_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report header per network: site count and the period of its valid footfall."""
     t = AudienceTables(spark, data_dir)
-    return R.selection_summary(t.footfall_valid, t.sites)
+    return R.selection_summary(t.footfall, t.listed_codes, t.sites)
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign overview cards per network: KPIs, average per day and header."""
     t = AudienceTables(spark, data_dir)
-    return R.campaign_summary(t.footfall_hours_valid, t.sites, t.footfall_valid)
+    return R.campaign_summary(t.footfall_hours, t.listed_codes, t.sites, t.footfall)
 
 
 def pre_post_campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's daily audience before, during and after an Oct-Dec 2025 flight."""
     t = AudienceTables(spark, data_dir)
-    return R.pre_post_campaign_comparison(t.footfall_hours_valid, t.sites)
+    return R.pre_post_campaign_comparison(t.footfall_hours, t.listed_codes, t.sites)
 
 
 def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-day KPIs and hourly sums per date over listed sites."""
-    return R.audience_trend(AudienceTables(spark, data_dir).footfall_hours_valid)
+    t = AudienceTables(spark, data_dir)
+    return R.audience_trend(t.footfall_hours, t.listed_codes)
 
 
 def site_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,8 +98,3 @@ class AudienceTables:
     def footfall_valid(self) -> DataFrame:
         """Cleaned footfall with ``has_valid_site``, computed from the current lists."""
         return with_validity(self.footfall, self.valid_codes)
-
-    @cached_property
-    def footfall_hours_valid(self) -> DataFrame:
-        """``footfall_hours`` with ``has_valid_site``."""
-        return with_validity(self.footfall_hours, self.valid_codes)
