@@ -38,7 +38,7 @@ def _all_null(cols: list[str]) -> Column:
     return cond
 
 
-def clean_footfall(raw: DataFrame, drop_empty: bool = True) -> DataFrame:
+def clean_footfall(raw: DataFrame, drop_empty: bool = True, flag_kept: bool = False) -> DataFrame:
     """The typed footfall cube.
 
     Drops rows whose every loaded field besides the code is null, builds a real
@@ -50,9 +50,14 @@ def clean_footfall(raw: DataFrame, drop_empty: bool = True) -> DataFrame:
     ``drop_empty=False`` skips the empty-row test for callers that already
     require a non-null field (such as the hour): such rows are never empty,
     and the test would otherwise make every scan read all 21 columns.
+    ``flag_kept=True`` keeps every row and adds a boolean ``kept`` instead,
+    for audits that count raw and cleaned rows in one pass.
     """
     require_columns(raw, S.FOOTFALL_NEEDED + ["source_file", "line_no"], "footfall delivery")
-    kept = raw.filter(~footfall_empty_row()) if drop_empty else raw
+    if flag_kept:
+        kept = raw.withColumn("kept", ~footfall_empty_row())
+    else:
+        kept = raw.filter(~footfall_empty_row()) if drop_empty else raw
     date = C.real_date("year", "month", "day")
     mov = C.title_case_known("movement_modality", S.MOVEMENT_VALUES)
     vis = C.title_case_known("visitation_modality", S.VISITATION_VALUES)
@@ -67,6 +72,7 @@ def clean_footfall(raw: DataFrame, drop_empty: bool = True) -> DataFrame:
         *[F.col(m) for m in S.FOOTFALL_METRICS],
         F.col("source_file"),
         F.col("line_no"),
+        *([F.col("kept")] if flag_kept else []),
     )
     return out.withColumn("year_month", C.year_month_of_date("date"))
 
@@ -84,15 +90,17 @@ def affinity_placeholder(index: str = "brand_affinity_index") -> Column:
     return F.col(index).isNotNull() & (F.col(index) < S.ZERO_AFFINITY_THRESHOLD)
 
 
-def clean_affinity(raw: DataFrame) -> DataFrame:
+def clean_affinity(raw: DataFrame, flag_kept: bool = False) -> DataFrame:
     """Brand affinity rows with hour from the interval and placeholders removed.
 
     Outliers are not capped; the index is an average-only measure downstream.
+    ``flag_kept=True`` keeps every row and adds a boolean ``kept`` instead.
     """
     require_columns(raw, S.AFFINITY_DELIVERED + ["source_file", "line_no"], "affinity delivery")
     mov = C.title_case_known("movement_modality", S.MOVEMENT_VALUES)
     vis = C.title_case_known("visitation_modality", S.VISITATION_VALUES)
-    return raw.filter(~affinity_placeholder()).select(
+    rows = raw.withColumn("kept", ~affinity_placeholder()) if flag_kept else raw.filter(~affinity_placeholder())
+    return rows.select(
         C.code_from_int("code").alias("code"),
         C.year_month_of("year", "month").alias("year_month"),
         (F.col("time_interval") - 1).cast("int").alias("hour"),
@@ -106,6 +114,7 @@ def clean_affinity(raw: DataFrame) -> DataFrame:
         F.col("proportion_of_target_users").cast("double"),
         F.col("source_file"),
         F.col("line_no"),
+        *([F.col("kept")] if flag_kept else []),
     )
 
 
