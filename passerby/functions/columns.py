@@ -31,15 +31,19 @@ def title_case(c: str | Column) -> Column:
 
 
 def title_case_known(c: str | Column, known: list[str]) -> Column:
-    """``title_case`` with a lookup for the expected spellings.
+    """``title_case`` with a fast path for the expected spellings.
 
-    Title case depends only on the lower-cased text, so known values are
-    looked up by their lower case in a literal map; only other values take the
-    general per-character path.  ``coalesce`` evaluates that path lazily.
+    Title case depends only on the lower-cased text, so a known value is
+    matched on its lower case by a plain ``CASE`` chain; only other values
+    take the general per-character path.
     """
+    low = F.lower(col_of(c))
     spellings = {k.lower(): k for k in known}
-    table = F.create_map(*[F.lit(x) for kv in spellings.items() for x in kv])
-    return F.coalesce(F.try_element_at(table, F.lower(col_of(c))), title_case(c))
+    out = None
+    for lower_value, title in spellings.items():
+        out = (F.when(low == lower_value, F.lit(title)) if out is None
+               else out.when(low == lower_value, F.lit(title)))
+    return out.otherwise(title_case(c)) if out is not None else title_case(c)
 
 
 def normalise_site_key(c: str | Column) -> Column:
@@ -81,13 +85,15 @@ def real_date(year: str | Column, month: str | Column, day: str | Column) -> Col
 
 
 def year_month_of(year: str | Column, month: str | Column) -> Column:
-    """``YYYY-MM`` from a year and month; null when either is null."""
+    """``YYYY-MM`` from a year and month; null when either is null (no range check, as delivered)."""
     y, m = col_of(year), col_of(month)
     return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%d-%02d", y, m))
 
 
 def year_month_of_date(c: str | Column) -> Column:
-    return F.date_format(col_of(c), "yyyy-MM")
+    """``YYYY-MM`` of a date, built from its year and month numbers (no per-row formatter)."""
+    d = col_of(c)
+    return F.concat(F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(d).cast("string"), 2, "0"))
 
 
 def sum_if(value: str | Column, cond: Column) -> Column:
