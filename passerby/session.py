@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Wide demographic rows (over 100 fields) still get whole-stage codegen.
     "spark.sql.codegen.maxFields": "400",
+    # Shuffle partitions are coalesced at run time towards this size, so a
+    # generous partition count costs little on small inputs.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -36,6 +40,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     return b.getOrCreate()
 
 
+def cluster_shuffle_partitions(input_bytes: int, target_bytes: int = 128 << 20, floor: int = 200) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    The measures shuffle only partially aggregated rows, far smaller than the
+    scan, so one partition per ``target_bytes`` of input is a generous upper
+    bound; adaptive execution coalesces the excess.
+    """
+    return max(floor, -(-input_bytes // target_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

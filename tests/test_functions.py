@@ -74,3 +74,9 @@ def test_inflation_band(spark):
     df = one_col(spark, [0.994, 0.995, 1.0049, 1.005, None], "double")
     got = [r[0] for r in df.select(C.inflation_band("v")).collect()]
     assert got == ["below", "additive", "additive", "above", None]
+
+
+def test_cluster_partition_sizing():
+    from passerby.session import cluster_shuffle_partitions
+    assert cluster_shuffle_partitions(0) == 200
+    assert cluster_shuffle_partitions(100 * (1 << 40)) == 819200
