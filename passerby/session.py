@@ -40,14 +40,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
     return b.getOrCreate()
 
 
-def cluster_shuffle_partitions(input_bytes: int, target_bytes: int = 128 << 20, floor: int = 200) -> int:
+def cluster_shuffle_partitions(input_bytes: int, target_bytes: int = 128 << 20, floor: int = 200,
+                               ceiling: int = 8192) -> int:
     """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
 
     The measures shuffle only partially aggregated rows, far smaller than the
     scan, so one partition per ``target_bytes`` of input is a generous upper
-    bound; adaptive execution coalesces the excess.
+    bound; adaptive execution coalesces the excess.  The ceiling keeps the
+    map-output bookkeeping (mappers times reducers) manageable on very large
+    inputs, where the few full-width shuffles (row-level joins) still get
+    partitions of a few gigabytes at most.
     """
-    return max(floor, -(-input_bytes // target_bytes))
+    return min(ceiling, max(floor, -(-input_bytes // target_bytes)))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

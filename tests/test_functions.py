@@ -79,4 +79,5 @@ def test_inflation_band(spark):
 def test_cluster_partition_sizing():
     from passerby.session import cluster_shuffle_partitions
     assert cluster_shuffle_partitions(0) == 200
-    assert cluster_shuffle_partitions(100 * (1 << 40)) == 819200
+    assert cluster_shuffle_partitions(100 * (1 << 30)) == 800
+    assert cluster_shuffle_partitions(100 * (1 << 40)) == 8192
