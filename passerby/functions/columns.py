@@ -128,6 +128,11 @@ def lookup_or_keep(c: str | Column, mapping: dict[str, str]) -> Column:
     return F.coalesce(F.try_element_at(m, col_of(c)), col_of(c))
 
 
+def gender_label(c: str | Column = "gender") -> Column:
+    """Female for F, Male for M; other values pass through."""
+    return lookup_or_keep(c, {"F": "Female", "M": "Male"})
+
+
 def site_label(code: str | Column, name: str | Column) -> Column:
     """``<code> - <name>`` with a null name as empty text."""
     return F.concat(col_of(code), F.lit(" - "), F.coalesce(col_of(name), F.lit("")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from passerby import schemas as S
 from passerby.functions import columns as C
 from passerby.operators.footfall_measures import KPIS as KPI_NAMES
+from passerby.operators.selection import Selection, select_footfall
 from passerby.operators.footfall_measures import kpi_sums, only_valid
 
 
@@ -39,23 +40,29 @@ def labelled_footfall(ff: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def selected_footfall(ff: DataFrame, sites: DataFrame, network: str, start: str, end: str,
-                      hours: tuple[int, ...], group: str, visitation: str) -> DataFrame:
-    """Footfall rows passing a report selection.
-
-    Site attributes become a semi-join against the selected sites; the date
-    range, hours and modalities are plain filters, which the scan can prune.
-    """
-    chosen = sites.filter((F.col("network") == network) & F.col("site_id").isNotNull()) \
-        .select(F.col("site_id").alias("code"))
-    rows = ff.filter((F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date"))
-                     & F.col("hour").isin(*hours) & (C.movement_group() == group)
-                     & (F.col("visitation_modality") == visitation))
-    rows = rows.join(chosen, "code", "left_semi")
+def selected_footfall(ff: DataFrame, sites: DataFrame, sel: Selection) -> DataFrame:
+    """Footfall rows passing a report selection, with their movement group."""
+    rows = select_footfall(ff, sites, sel)
     return rows.select("source_file", "line_no", "code", "date", "hour",
                        C.movement_group().alias("movement_group"), "visitation_modality")
 
 
+def labelled_affinity(affinity: DataFrame) -> DataFrame:
+    """Cleaned affinity rows with the short category label used on charts."""
+    return affinity.withColumn("category_short",
+                               C.lookup_or_keep("brand_affinity_category_name", S.BRAND_CATEGORY_SHORT))
+
+
+def exposure_trend_line(scatter: DataFrame) -> DataFrame:
+    """Least-squares line of OTS on PaS through the scatter points (raw values), with its fit."""
+    return scatter.agg(
+        F.count(F.lit(1)).alias("points"),
+        F.regr_slope("ots", "pas").alias("slope"),
+        F.regr_intercept("ots", "pas").alias("intercept"),
+        F.regr_r2("ots", "pas").alias("r2"),
+    )
+
+
 def network_monthly_report(ff: DataFrame, sites: DataFrame) -> DataFrame:
     """Per network and month: whole-day KPIs, reporting screens and exposure ratio."""
     per_code = ff.filter(C.is_daily() & F.col("year_month").isNotNull()) \

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from passerby import schemas as S
-from passerby.operators import audits, cleaning
+from passerby.operators import audits, cleaning, sites
 from passerby.plans.tables import AudienceTables
 
 
@@ -53,3 +53,15 @@ def run_demographics_cleaning(spark: SparkSession, data_dir: str, out_dir: str)
     _write(t.age_long, paths["age_long"])
     _write(t.class_long, paths["class_long"], "year_month_key")
     return paths
+
+
+def run_site_build(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Build the site table; write it with its two mismatch lists and the build checks."""
+    t = AudienceTables(spark, data_dir)
+    active, inactive = t.site_lists
+    paths = {"table": f"{out_dir}/sites", "mismatches": f"{out_dir}/site_label_mismatches",
+             "audit": f"{out_dir}/site_build_audit"}
+    _write(t.sites, paths["table"], None)
+    _write(sites.site_label_mismatches(active, inactive, t.campaigns), paths["mismatches"], "kind")
+    _write(sites.site_build_audit(active, inactive, t.inventory, t.campaigns), paths["audit"], None)
+    return paths

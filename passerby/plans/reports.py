@@ -9,6 +9,7 @@ from passerby.operators import footfall_measures as M
 from passerby.operators import reports as R
 from passerby.operators import sites as site_ops
 from passerby.operators import weighting as W
+from passerby.operators.selection import Selection
 from passerby.plans import affinity as affinity_plans
 from passerby.plans.demographics import CLASS_PROFILE_SQL
 from passerby.plans.footfall import SEGMENT_AUDIENCE_SQL
@@ -57,11 +58,25 @@ def labelled_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.labelled_footfall(t.footfall, t.sites)
 
 
+# One network's sites, June to August 2025, the 7-9h daypart, pedestrians, all visitors.
+SUMMER_MORNING_PEDESTRIANS = Selection(networks=("Vista Transit",), date_from="2025-06-01", date_to="2025-09-01",
+                                       hours=(7, 8, 9), movement_groups=("Pedestrians",), visitations=("All",))
+
+
 def selected_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footfall under one report selection: Vista Transit sites, summer 2025, 7-9h, pedestrians."""
     t = AudienceTables(spark, data_dir)
-    return R.selected_footfall(t.footfall_hours, t.sites, "Vista Transit", "2025-06-01", "2025-09-01",
-                               (7, 8, 9), "Pedestrians", "All")
+    return R.selected_footfall(t.footfall_hours, t.sites, SUMMER_MORNING_PEDESTRIANS)
+
+
+def labelled_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned affinity rows with short category labels for charts."""
+    return R.labelled_affinity(AudienceTables(spark, data_dir).affinity)
+
+
+def exposure_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend line of OTS against PaS through the exposure scatter points."""
+    return R.exposure_trend_line(R.exposure_scatter(AudienceTables(spark, data_dir).footfall_hours))
 
 
 def network_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,14 @@ def test_aggregates_reduce_before_shuffling(spark, sf001):
         plan = _plan(fn(spark, sf001))
         assert "partial_sum" in plan
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_site_build_job_writes_table_lists_and_checks(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="job-")
+    paths = jobs.run_site_build(spark, sf0001, out)
+    sites = reports.build_site_master(spark, sf0001)
+    assert _rows(spark.read.parquet(paths["table"]).select(*sites.columns)) == _rows(sites)
+    kinds = {r[0] for r in spark.read.parquet(paths["mismatches"]).select("kind").distinct().collect()}
+    assert kinds <= {"site_without_label", "label_without_site"}
+    checks = {r["check"]: r["value"] for r in spark.read.parquet(paths["audit"]).collect()}
+    assert checks["sites"] == sites.count()
