@@ -16,11 +16,22 @@ from passerby.sources import tables as T
 
 
 class AudienceTables:
-    """Raw and cleaned feeds plus the site dimension for one data folder."""
+    """Raw and cleaned feeds plus the site dimension for one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    By default the cleaned feeds are derived from the raw tables on the fly.
+    Given ``cleaned_dir`` (the output folder of the cleaning jobs, partitioned
+    by ``year_month``), they are read from there instead: cleaning runs once,
+    and a month filter prunes whole partitions at the scan.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, cleaned_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.cleaned_dir = cleaned_dir.rstrip("/") if cleaned_dir else None
+
+    def _cleaned(self, name: str, like: DataFrame) -> DataFrame:
+        """A cleaned table written by the jobs, read with the schema and column order of ``like``."""
+        return self.spark.read.schema(like.schema).parquet(f"{self.cleaned_dir}/{name}").select(*like.columns)
 
     def raw(self, name: str) -> DataFrame:
         return T.read_table(self.spark, self.data_dir, name)
@@ -39,7 +50,8 @@ class AudienceTables:
 
     @cached_property
     def footfall(self) -> DataFrame:
-        return cleaning.clean_footfall(self.footfall_raw)
+        derived = cleaning.clean_footfall(self.footfall_raw)
+        return self._cleaned("footfall", derived) if self.cleaned_dir else derived
 
     @cached_property
     def footfall_hours(self) -> DataFrame:
@@ -50,6 +62,8 @@ class AudienceTables:
         scan and only the columns a query uses are read.
         """
         from pyspark.sql import functions as F
+        if self.cleaned_dir:
+            return self.footfall.filter(F.col("hour").isNotNull())
         return cleaning.clean_footfall(self.footfall_raw.filter(F.col("hour").isNotNull()), drop_empty=False)
 
     @cached_property
@@ -59,11 +73,13 @@ class AudienceTables:
 
     @cached_property
     def affinity(self) -> DataFrame:
-        return cleaning.clean_affinity(self.affinity_raw)
+        derived = cleaning.clean_affinity(self.affinity_raw)
+        return self._cleaned("affinity", derived) if self.cleaned_dir else derived
 
     @cached_property
     def demographics(self) -> DataFrame:
-        return cleaning.clean_demographics(self.demographics_raw)
+        derived = cleaning.clean_demographics(self.demographics_raw)
+        return self._cleaned("demographics", derived) if self.cleaned_dir else derived
 
     @cached_property
     def age_long(self) -> DataFrame:

@@ -71,3 +71,21 @@ def test_site_build_job_writes_table_lists_and_checks(spark, sf0001):
     assert kinds <= {"site_without_label", "label_without_site"}
     checks = {r["check"]: r["value"] for r in spark.read.parquet(paths["audit"]).collect()}
     assert checks["sites"] == sites.count()
+
+
+def test_queries_over_cleaned_tables_match_and_prune_months(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from passerby.operators import footfall_measures as M
+    out = tempfile.mkdtemp(prefix="cleaned-")
+    jobs.run_footfall_cleaning(spark, sf0001, out)
+    jobs.run_affinity_cleaning(spark, sf0001, out)
+    jobs.run_demographics_cleaning(spark, sf0001, out)
+    raw = AudienceTables(spark, sf0001)
+    cleaned = AudienceTables(spark, sf0001, cleaned_dir=out)
+    assert _rows(M.daily_kpis(cleaned.footfall_hours, cleaned.listed_codes)) == \
+        _rows(M.daily_kpis(raw.footfall_hours, raw.listed_codes))
+    assert _rows(cleaned.age_long) == _rows(raw.age_long)
+    assert _rows(cleaned.affinity) == _rows(raw.affinity)
+    march = cleaned.footfall.filter(F.col("year_month") == "2025-03")
+    assert "PartitionFilters: [isnotnull(year_month" in _plan(march)
