@@ -60,7 +60,9 @@ def test_clusters_cover_every_profiled_screen(spark, sf001):
 def test_ordered_preview_is_the_head_of_the_sorted_table(spark, sf001):
     got = extras.ordered_preview(spark, sf001).collect()
     rows = demographics.demographics_age_long(spark, sf001).collect()
-    key = lambda r: tuple((r[c] is not None, r[c]) for c in extras.PREVIEW_ORDER)
+    def key(r):
+        return tuple((r[c] is not None, r[c]) for c in extras.PREVIEW_ORDER)
+
     want = sorted(rows, key=key)[:10]
     assert [r["position"] for r in got] == list(range(1, 11))
     assert [(r["code"], r["hour"], r["age_bracket"], r["gender"]) for r in got] == \
