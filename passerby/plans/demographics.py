@@ -74,13 +74,13 @@ def site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site card: name, hourly population, and gender and age shares of each listed site."""
     t = AudienceTables(spark, data_dir)
     matrix = W.age_gender_matrix(W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes), t.footfall_hours)
-    return W.site_profile(matrix, t.sites, t.footfall_hours)
+    return W.site_profile(matrix, t.site_rows, t.footfall_hours)
 
 
 def top_sites_for_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 listed sites for women aged 45 to 54 at 08:00, ties kept."""
     t = AudienceTables(spark, data_dir)
-    return W.top_sites_for_audience(W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes), t.sites)
+    return W.top_sites_for_audience(W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes), t.site_rows)
 
 
 # ----------------------------------------------------------------------------- reference SQL

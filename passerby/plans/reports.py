@@ -49,13 +49,13 @@ def site_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values offered by the report slicers: sites, networks, months and hours."""
     t = AudienceTables(spark, data_dir)
-    return R.filter_options(t.footfall, t.sites)
+    return R.filter_options(t.footfall, t.site_rows)
 
 
 def labelled_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movement group, short travel mode and site label per footfall row."""
     t = AudienceTables(spark, data_dir)
-    return R.labelled_footfall(t.footfall, t.sites)
+    return R.labelled_footfall(t.footfall, t.site_rows)
 
 
 # One network's sites, June to August 2025, the 7-9h daypart, pedestrians, all visitors.
@@ -66,7 +66,7 @@ SUMMER_MORNING_PEDESTRIANS = Selection(networks=("Vista Transit",), date_from="2
 def selected_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footfall under one report selection: Vista Transit sites, summer 2025, 7-9h, pedestrians."""
     t = AudienceTables(spark, data_dir)
-    return R.selected_footfall(t.footfall_hours, t.sites, SUMMER_MORNING_PEDESTRIANS)
+    return R.selected_footfall(t.footfall_hours, t.site_rows, SUMMER_MORNING_PEDESTRIANS)
 
 
 def labelled_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,25 +82,25 @@ def exposure_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly scorecard per network: whole-day KPIs, screens and exposure ratio."""
     t = AudienceTables(spark, data_dir)
-    return R.network_monthly_report(t.footfall_hours, t.sites)
+    return R.network_monthly_report(t.footfall_hours, t.site_rows)
 
 
 def selection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report header per network: site count and the period of its valid footfall."""
     t = AudienceTables(spark, data_dir)
-    return R.selection_summary(t.footfall, t.listed_codes, t.sites)
+    return R.selection_summary(t.footfall, t.listed_codes, t.site_rows)
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign overview cards per network: KPIs, average per day and header."""
     t = AudienceTables(spark, data_dir)
-    return R.campaign_summary(t.footfall_hours, t.listed_codes, t.sites, t.footfall)
+    return R.campaign_summary(t.footfall_hours, t.listed_codes, t.site_rows, t.footfall)
 
 
 def pre_post_campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's daily audience before, during and after an Oct-Dec 2025 flight."""
     t = AudienceTables(spark, data_dir)
-    return R.pre_post_campaign_comparison(t.footfall_hours, t.listed_codes, t.sites)
+    return R.pre_post_campaign_comparison(t.footfall_hours, t.listed_codes, t.site_rows)
 
 
 def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs per site label with a re-evaluated grand total row."""
     t = AudienceTables(spark, data_dir)
-    return R.site_kpi_table(t.footfall_hours, t.listed_codes, t.sites)
+    return R.site_kpi_table(t.footfall_hours, t.listed_codes, t.site_rows)
 
 
 def exposure_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

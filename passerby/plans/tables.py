@@ -106,6 +106,15 @@ class AudienceTables:
         """Distinct normalised site ids of either list."""
         return sites.valid_site_codes(*self.site_lists)
 
+    @cached_property
+    def site_rows(self) -> DataFrame:
+        """The site table's own columns (id, name, network, flags), without inventory or campaign joins.
+
+        Queries that only label or group by site read this, so they skip the
+        inventory and campaign aggregates.
+        """
+        return sites.first_site_rows(sites.stack_site_lists(*self.site_lists))
+
     @cached_property
     def sites(self) -> DataFrame:
         return sites.build_site_master(*self.site_lists, self.inventory, self.campaigns)
