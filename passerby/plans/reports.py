@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passerby import schemas as S
+
 from passerby.operators import footfall_measures as M
 from passerby.operators import reports as R
 from passerby.operators import sites as site_ops
@@ -13,7 +15,7 @@ from passerby.operators.selection import Selection
 from passerby.plans import affinity as affinity_plans
 from passerby.plans.demographics import CLASS_PROFILE_SQL
 from passerby.plans.footfall import SEGMENT_AUDIENCE_SQL
-from passerby.plans.affinity import AFFINITY_INDEX_SQL
+from passerby.plans.affinity import AFFINITY_INDEX_SQL, CLEAN_AFFINITY_BODY
 from passerby.plans.sql_parts import DAILY, HOURLY, site_key_sql, with_sites
 from passerby.plans.tables import AudienceTables
 
@@ -345,3 +347,17 @@ stats AS (
     {_FLAG_CHECKS}
   FROM site_master s LEFT JOIN inv_counts i ON s.site_id = i.site_id)
 SELECT "check", CAST(value AS BIGINT) AS value FROM (UNPIVOT stats ON COLUMNS(*) INTO NAME "check" VALUE value) u""")
+
+
+def _short_category_sql(col: str) -> str:
+    cases = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in S.BRAND_CATEGORY_SHORT.items())
+    return f"CASE {cases} ELSE {col} END"
+
+
+LABELLED_AFFINITY_SQL = f"""
+SELECT *, {_short_category_sql('brand_affinity_category_name')} AS category_short FROM ({CLEAN_AFFINITY_BODY}) a"""
+
+EXPOSURE_TREND_LINE_SQL = f"""
+SELECT count(*) AS points, regr_slope(ots, pas) AS slope, regr_intercept(ots, pas) AS intercept,
+  regr_r2(ots, pas) AS r2
+FROM ({EXPOSURE_SCATTER_SQL}) p"""
