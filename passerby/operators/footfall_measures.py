@@ -152,7 +152,21 @@ def _counts_by_month(ff: DataFrame, distinct_fn) -> DataFrame:
 
 
 def screen_counts(ff: DataFrame) -> DataFrame:
-    return _counts_by_month(ff, F.count_distinct)
+    """Exact distinct screens per month and overall.
+
+    Rows are first reduced to one per month and screen (with whether it has a
+    whole-day total), so the distinct counts run over that small table rather
+    than expanding every footfall row.
+    """
+    per_screen = ff.groupBy("year_month", "code").agg(F.max(C.is_daily().cast("int")).alias("has_daily"))
+    agg = per_screen.rollup("year_month").agg(
+        F.count_distinct("code").alias("sites_selected"),
+        F.count_distinct(F.when(F.col("has_daily") == 1, F.col("code"))).alias("total_screens"),
+        F.grouping_id().alias("g"),
+    )
+    detail_null = (F.col("g") == 0) & F.col("year_month").isNull()
+    return agg.filter(~detail_null).select(
+        "year_month", F.col("sites_selected").cast("bigint"), F.col("total_screens").cast("bigint"))
 
 
 def approx_screen_counts(ff: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -165,16 +179,13 @@ def approx_screen_counts(ff: DataFrame, rsd: float = 0.01, exact_below: int = 20
     est = _counts_by_month(ff, lambda c: F.approx_count_distinct(c, rsd))
     small = est.filter((F.col("sites_selected") < exact_below) | (F.col("total_screens") < exact_below))
     small_months = small.filter(F.col("year_month").isNotNull()).select("year_month")
-    exact_months = _counts_by_month(ff.join(small_months, "year_month", "left_semi"), F.count_distinct) \
+    exact_months = screen_counts(ff.join(small_months, "year_month", "left_semi")) \
         .filter(F.col("year_month").isNotNull())
     # The all-rows estimate is one row; whether to recount it is decided on the driver.
     total = est.filter(F.col("year_month").isNull()).first()
-    exact_total = ff.agg(F.count_distinct("code").alias("sites_selected"),
-                         F.count_distinct(F.when(C.is_daily(), F.col("code"))).alias("total_screens")) \
-        .select(F.lit(None).cast("string").alias("year_month"), F.col("sites_selected").cast("bigint"),
-                F.col("total_screens").cast("bigint"))
     recount_total = total is not None and min(total["sites_selected"], total["total_screens"]) < exact_below
-    exact = exact_months.unionByName(exact_total) if recount_total else exact_months
+    exact = exact_months.unionByName(screen_counts(ff).filter(F.col("year_month").isNull())) if recount_total \
+        else exact_months
     keep = est.join(exact.select("year_month"), est["year_month"].eqNullSafe(exact["year_month"]), "left_anti")
     return keep.unionByName(exact)
 

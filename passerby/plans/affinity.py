@@ -36,11 +36,15 @@ def affinity_default_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean index per month and category over the all-modality default segment only."""
     a = AudienceTables(spark, data_dir).affinity
     rows = a.filter((F.col("is_default") == 1) & F.col("year_month").isNotNull())
-    return rows.groupBy("year_month", "brand_affinity_category_name").agg(
-        F.avg("brand_affinity_index").alias("avg_index"),
-        F.count("brand_affinity_index").alias("rows"),
-        F.count_distinct(F.when(F.col("brand_affinity_index").isNotNull(), F.col("code"))).alias("screens"),
-    )
+    # Reduce to one row per screen first; the screen count is then a plain count.
+    key = ["year_month", "brand_affinity_category_name"]
+    per_screen = rows.groupBy(*key, "code").agg(F.sum("brand_affinity_index").alias("s"),
+                                                F.count("brand_affinity_index").alias("n"))
+    out = per_screen.groupBy(*key).agg(
+        F.sum("s").alias("s"), F.sum("n").alias("rows"),
+        F.count_if((F.col("n") > 0) & F.col("code").isNotNull()).alias("screens"))
+    return out.select(*key, F.when(F.col("rows") > 0, F.col("s") / F.col("rows")).alias("avg_index"),
+                      F.col("rows").cast("bigint"), F.col("screens").cast("bigint"))
 
 
 CLEAN_AFFINITY_BODY = f"""
