@@ -89,3 +89,29 @@ def test_queries_over_cleaned_tables_match_and_prune_months(spark, sf0001):
     assert _rows(cleaned.affinity) == _rows(raw.affinity)
     march = cleaned.footfall.filter(F.col("year_month") == "2025-03")
     assert "PartitionFilters: [isnotnull(year_month" in _plan(march)
+
+
+def test_sort_merge_fallback_gives_the_same_results(spark, sf001):
+    """With broadcasting off (a site list too big to broadcast), joins fall back to sort-merge."""
+    def run():
+        return {
+            "validity": _rows(footfall.footfall_site_validity(spark, sf001)),
+            "kpis": _rows(footfall.daily_kpis(spark, sf001)),
+            "labels": _rows(reports.labelled_footfall(spark, sf001)),
+            "age": _rows(demographics.age_audience(spark, sf001)),
+        }
+
+    broadcast = run()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(footfall.footfall_site_validity(spark, sf001))
+        merged = run()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    for k in broadcast:
+        assert len(merged[k]) == len(broadcast[k])
+        for a, b in zip(merged[k], broadcast[k]):
+            assert all((x == y) or (isinstance(x, float) and abs(x - y) <= 1e-6 * max(1.0, abs(x)))
+                       for x, y in zip(a, b))
