@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, sites, measures, audits, reports and planning."""

@@ -1,0 +1 @@
+"""Structured Streaming loads over a landing folder of delivered files."""
