@@ -115,3 +115,8 @@ def test_sort_merge_fallback_gives_the_same_results(spark, sf001):
         for a, b in zip(merged[k], broadcast[k]):
             assert all((x == y) or (isinstance(x, float) and abs(x - y) <= 1e-6 * max(1.0, abs(x)))
                        for x, y in zip(a, b))
+
+
+def test_top_screens_limits_each_month_before_the_final_ranking(spark, sf001):
+    # Partial and final per-month top-n limits: months are cut to ten screens early.
+    assert _plan(footfall.top_screens(spark, sf001)).count("WindowGroupLimit") == 2
