@@ -51,7 +51,9 @@ def normalise_site_key(c: str | Column) -> Column:
 
     ``' 50123.0\\t'`` becomes ``'50123'``; ``TBC``, blank and ``50123.5`` become null.
     """
-    num = F.trim(col_of(c).cast("string"), F.lit(" \t\r\n")).try_cast("double")
+    text = F.trim(col_of(c).cast("string"), F.lit(" \t\r\n"))
+    # A cast alone would also read hexadecimal numbers and type suffixes such as 50123D.
+    num = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
     as_long = num.try_cast("bigint")
     return F.when(as_long.isNotNull() & (as_long.cast("double") == num), as_long.cast("string"))
 

@@ -12,8 +12,6 @@ reduced to one partial row per task before any shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,25 +115,21 @@ def exposure_quartiles(ratios: DataFrame) -> DataFrame:
 QUARTILE_NAMES = [(0.25, "p25_exposure"), (0.5, "median_exposure"), (0.75, "p75_exposure")]
 
 
-def approx_exposure_quartiles(ratios: DataFrame, accuracy: int = 10_000, exact_up_to: int = 100) -> DataFrame:
-    """Quartiles of the per-site ratio with a bounded rank error.
+def approx_exposure_quartiles(ratios: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles of the per-site ratio from one bounded-memory quantile sketch.
 
-    Up to ``exact_up_to`` values the exact nearest-rank value (position
-    p * (n - 1) rounded half up) is returned, from a ranking of those few
-    rows; beyond it a bounded-memory quantile sketch is used (rank error about
-    1 / accuracy).
+    Each is the value at position p * (n - 1), rounded half up, in a grid of
+    1,001 quantiles: the exact nearest rank for small tables, and within a
+    thousandth of it for large ones.
     """
-    values = ratios.filter(F.col("exposure_ratio").isNotNull()).select("exposure_ratio")
-    n = values.count()
-    if n <= exact_up_to:
-        ranked = values.withColumn("pos", F.row_number().over(Window.orderBy("exposure_ratio")) - 1)
-        picks = [F.max(F.when(F.col("pos") == int(math.floor(p * (n - 1) + 0.5)), F.col("exposure_ratio")))
-                 .alias(name) for p, name in QUARTILE_NAMES] if n else \
-            [F.lit(None).cast("double").alias(name) for _, name in QUARTILE_NAMES]
-        return ranked.agg(*picks)
-    q = F.percentile_approx(F.col("exposure_ratio"), [p for p, _ in QUARTILE_NAMES], accuracy)
-    agg = values.agg(q.alias("q"))
-    return agg.select(*[F.col("q")[i].alias(name) for i, (_, name) in enumerate(QUARTILE_NAMES)])
+    grid = F.percentile_approx("exposure_ratio", [i / 1000 for i in range(1001)], accuracy)
+    agg = ratios.agg(grid.alias("grid"), F.count("exposure_ratio").alias("n"))
+
+    def quartile(p: float) -> F.Column:
+        rank = F.floor(p * (F.col("n") - 1) + 0.5)
+        return F.get("grid", F.round(1000 * (rank + 0.5) / F.col("n")).cast("int"))
+
+    return agg.select(*[quartile(p).alias(name) for p, name in QUARTILE_NAMES])
 
 
 def _counts_by_month(ff: DataFrame, distinct_fn) -> DataFrame:
@@ -169,25 +163,14 @@ def screen_counts(ff: DataFrame) -> DataFrame:
         "year_month", F.col("sites_selected").cast("bigint"), F.col("total_screens").cast("bigint"))
 
 
-def approx_screen_counts(ff: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct screens per month from HyperLogLog++ sketches (1% standard error).
+def approx_screen_counts(ff: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct screens per month from theta sketches of 2^log_entries entries.
 
-    Months (and the all-rows total) whose estimate is under ``exact_below``
-    are recounted exactly: their distinct (month, code) pairs are few, so the
-    recount shuffles at most a few hundred rows per month.
+    A sketch counts exactly until it is full and within about 1% beyond, so
+    every month takes the same way.
     """
-    est = _counts_by_month(ff, lambda c: F.approx_count_distinct(c, rsd))
-    small = est.filter((F.col("sites_selected") < exact_below) | (F.col("total_screens") < exact_below))
-    small_months = small.filter(F.col("year_month").isNotNull()).select("year_month")
-    exact_months = screen_counts(ff.join(small_months, "year_month", "left_semi")) \
-        .filter(F.col("year_month").isNotNull())
-    # The all-rows estimate is one row; whether to recount it is decided on the driver.
-    total = est.filter(F.col("year_month").isNull()).first()
-    recount_total = total is not None and min(total["sites_selected"], total["total_screens"]) < exact_below
-    exact = exact_months.unionByName(screen_counts(ff).filter(F.col("year_month").isNull())) if recount_total \
-        else exact_months
-    keep = est.join(exact.select("year_month"), est["year_month"].eqNullSafe(exact["year_month"]), "left_anti")
-    return keep.unionByName(exact)
+    return _counts_by_month(ff, lambda c: F.coalesce(
+        F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries)), F.lit(0)))
 
 
 def site_radius(ff: DataFrame, valid: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def selected_footfall(ff: DataFrame, sites: DataFrame, sel: Selection) -> DataFr
 def labelled_affinity(affinity: DataFrame) -> DataFrame:
     """Cleaned affinity rows with the short category label used on charts."""
     return affinity.withColumn("category_short",
-                               C.lookup_or_keep("brand_affinity_category_name", S.BRAND_CATEGORY_SHORT))
+                               F.trim(F.regexp_extract("brand_affinity_category_name", f"^[^{S.BRAND_CATEGORY_BREAK}]*", 0)))
 
 
 def exposure_trend_line(scatter: DataFrame) -> DataFrame:

@@ -130,13 +130,13 @@ def select_class_long(class_long: DataFrame, sites: DataFrame, sel: Selection) -
 
 
 def site_header(sites: DataFrame, sel: Selection) -> DataFrame:
-    """``<name> - MM ID <id>`` when the selection names one site, else ``Multiple sites``."""
+    """``<name> - site id <id>`` when the selection names one site, else ``Multiple sites``."""
     chosen = sites.join(chosen_sites(sites, sel).withColumnRenamed("code", "site_id"), "site_id", "left_semi") \
         if sel.picks_sites else sites
     agg = chosen.agg(F.count_distinct("site_id").alias("n_ids"), F.count_distinct("display_name").alias("n_names"),
                      F.max("site_id").alias("site_id"), F.max("display_name").alias("display_name"))
     one = (F.col("n_ids") == 1) & (F.col("n_names") == 1)
-    return agg.select(F.when(one, F.concat(F.col("display_name"), F.lit(" - MM ID "), F.col("site_id")))
+    return agg.select(F.when(one, F.concat(F.col("display_name"), F.lit(" - site id "), F.col("site_id")))
                       .otherwise(F.lit("Multiple sites")).alias("site_header"))
 
 

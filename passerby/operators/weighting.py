@@ -130,18 +130,11 @@ def top_sites_for_audience(weighted: DataFrame, sites: DataFrame, gender: str =
                            hour: int = 8, n: int = 20) -> DataFrame:
     """Sites ranked by audience of one gender, bracket and hour; ties at the boundary kept.
 
-    The cut-off is the n-th largest audience, found with a distributed top-n
-    (each task keeps its n best, then they are merged).  Only rows at or above
-    it, the n winners and any ties, are then ranked, so no step sorts every
-    site in one partition.
+    Spark keeps only the first ``n`` ranks of each task before it ranks all.
     """
     rows = weighted.filter((F.col("gender") == gender) & (F.col("age_bracket") == bracket) & (F.col("hour") == hour))
-    per_code = rows.groupBy("code").agg(F.sum("audience").alias("audience"))
-    cutoff = per_code.filter(F.col("audience").isNotNull()).orderBy(F.col("audience").desc()).limit(n) \
-        .agg(F.min("audience")).scalar()
-    top = per_code.filter(F.col("audience") >= cutoff)
-    # Rank among the winners and ties only: at most n rows plus the ties at the cut-off.
-    ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.col("audience").desc())))
+    per_code = rows.groupBy("code").agg(F.sum("audience").alias("audience")).filter(F.col("audience").isNotNull())
+    ranked = per_code.withColumn("rank", F.rank().over(Window.orderBy(F.col("audience").desc()))).filter(F.col("rank") <= n)
     names = sites.select(F.col("site_id").alias("code"), "display_name").filter(F.col("code").isNotNull())
     return ranked.join(names, "code", "left").select(
         "code", C.site_label("code", "display_name").alias("site_label"), "audience", F.col("rank").cast("int"))

@@ -348,13 +348,8 @@ stats AS (
 SELECT "check", CAST(value AS BIGINT) AS value FROM (UNPIVOT stats ON COLUMNS(*) INTO NAME "check" VALUE value) u""")
 
 
-def _short_category_sql(col: str) -> str:
-    cases = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in S.BRAND_CATEGORY_SHORT.items())
-    return f"CASE {cases} ELSE {col} END"
-
-
 LABELLED_AFFINITY_SQL = f"""
-SELECT *, {_short_category_sql('brand_affinity_category_name')} AS category_short FROM ({CLEAN_AFFINITY_BODY}) a"""
+SELECT *, trim(regexp_extract(brand_affinity_category_name, '^[^{S.BRAND_CATEGORY_BREAK}]*')) AS category_short FROM ({CLEAN_AFFINITY_BODY}) a"""
 
 EXPOSURE_TREND_LINE_SQL = f"""
 SELECT count(*) AS points, regr_slope(ots, pas) AS slope, regr_intercept(ots, pas) AS intercept,

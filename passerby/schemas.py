@@ -112,52 +112,21 @@ AGE_TOTAL_COLUMNS = [age_column(b, "T") for b in AGE_BANDS] + [
 # Class families: column prefix and breakdown name.
 CLASS_FAMILIES = [("t9_2_", "Social Grade"), ("t13_1_", "Occupation"), ("t14_1_", "Industry")]
 
-# Readable labels of the 29 class columns (social grade, occupation, industry).
-CLASS_SEGMENT_LABELS = {
-    "t9_2_pa_reach": "A - Employers & managers",
-    "t9_2_pb_reach": "B - Higher professional",
-    "t9_2_pc_reach": "C - Lower professional",
-    "t9_2_pd_reach": "D - Non-manual",
-    "t9_2_pe_reach": "E - Manual skilled",
-    "t9_2_pf_reach": "F - Semi-skilled",
-    "t9_2_pg_reach": "G - Unskilled",
-    "t9_2_ph_reach": "H - Own account workers",
-    "t9_2_pi_reach": "I - Farmers",
-    "t9_2_pj_reach": "J - Agricultural workers",
-    "t9_2_pz_reach": "Z - Other / unknown",
-    "t13_1_mdsot_reach": "Managers, directors & senior officials",
-    "t13_1_pot_reach": "Professional occupations",
-    "t13_1_aptot_reach": "Associate professional & technical",
-    "t13_1_asot_reach": "Administrative & secretarial",
-    "t13_1_stot_reach": "Skilled trades",
-    "t13_1_closot_reach": "Caring, leisure & other service",
-    "t13_1_scsot_reach": "Sales & customer service",
-    "t13_1_ppmot_reach": "Process, plant & machine operatives",
-    "t13_1_eot_reach": "Elementary occupations",
-    "t13_1_nst_reach": "Not stated",
-    "t14_1_afft_reach": "Agriculture, forestry & fishing",
-    "t14_1_bct_reach": "Building & construction",
-    "t14_1_mit_reach": "Manufacturing",
-    "t14_1_ctt_reach": "Commerce & trade",
-    "t14_1_tct_reach": "Transport & communications",
-    "t14_1_pat_reach": "Public administration",
-    "t14_1_pst_reach": "Professional services",
-    "t14_1_otht_reach": "Other industries",
+# Codes of the class columns by family, in delivered order.
+CLASS_CODES = {
+    "t9_2_": ["pa", "pb", "pc", "pd", "pe", "pf", "pg", "ph", "pi", "pj", "pz"],
+    "t13_1_": ["mdsot", "pot", "aptot", "asot", "stot", "closot", "scsot", "ppmot", "eot", "nst"],
+    "t14_1_": ["afft", "bct", "mit", "ctt", "tct", "pat", "pst", "otht"],
 }
+# Each class is labelled by its breakdown and code; pass other names to the reshape where a report has them.
+CLASS_SEGMENT_LABELS = {f"{prefix}{code}_reach": f"{name} {code.upper()}"
+                        for prefix, name in CLASS_FAMILIES for code in CLASS_CODES[prefix]}
 CLASS_COLUMNS = list(CLASS_SEGMENT_LABELS)
 
-# Short display names for travel modes and brand categories; others pass through.
+# Short display names for travel modes; others pass through.
 TRAVEL_MODE_SHORT = {"Car_City": "Car (city)", "Car_Highway": "Car (highway)"}
-BRAND_CATEGORY_SHORT = {
-    "Colleges, Universities, Professional Schools, and Junior Colleges": "Colleges & universities",
-    "Museums and Art Galleries": "Museums & galleries",
-    "HEALTHY AUDIENCE": "Healthy audience",
-    "Radio, Television, Consumer Electronics, and Music Stores": "Radio, TV & electronics",
-    "Motor Vehicle Dealers (New and Used)": "Car dealers",
-    "Eating Places/Restaurants": "Restaurants",
-    "Drinks_Out": "Drinks out",
-    "Bank": "Banks",
-}
+# A brand category's short name is its text up to the first of these.
+BRAND_CATEGORY_BREAK = ",(/"
 
 # Site list flag spellings, after trim and lower case.
 FLAG_TRUE = ["true", "1", "1.0", "yes", "y", "active"]

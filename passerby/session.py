@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -57,11 +58,13 @@ def cluster_shuffle_partitions(input_bytes: int, target_bytes: int = 128 << 20,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session) a fresh folder under the
+    On a cluster the setting is required.  When it is absent in a local session a fresh folder under the
     system temporary directory is made and recorded in the session, so later
     calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="passerby-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -31,7 +31,7 @@ def test_site_filters_reach_every_fact(spark, sf001):
                SEL.select_class_long(t.class_long, t.sites, sel)):
         assert {r[0] for r in df.select("code").distinct().collect()} <= {"10006"}
     header = SEL.site_header(t.sites, sel).collect()[0][0]
-    assert header == "Tallowmere Kiln Lane - MM ID 10006"
+    assert header == "Tallowmere Kiln Lane - site id 10006"
     assert SEL.site_header(t.sites, SEL.Selection()).collect()[0][0] == "Multiple sites"
     assert SEL.class_title(SEL.Selection(breakdowns=("Social Grade",))) == "Audience by social grade"
     assert SEL.class_title(SEL.Selection()) == "Audience by class"
