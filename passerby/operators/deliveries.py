@@ -17,7 +17,9 @@ FEED_RULES = {"footfall": "footfall", "demographics": "demograph", "affinity": "
 FEED_WORDS = {"footfall": "Footfall", "demographics": "Demographics", "affinity": "BrandAffinity"}
 MONTH_ABBREVIATIONS = [m[:3] for m in S.MONTH_NAMES]
 CANONICAL_PATTERN = "^[0-9]{4}_[0-9]{2}_[A-Za-z]{3}_"
-# What is left of a file name without its period, feed word, copy number and extension names the network.
+# The network's token in a file name; where there is none, what is left without period, feed word, copy number
+# and extension names the network.
+NETWORK_PATTERN = "(Vista[0-9]+)"
 NOT_NETWORK_PATTERN = ("(?i)^[0-9]{4}_[0-9]{2}_[a-z]{3}_|^[0-9]{2}_[a-z]{3}[0-9]{2}_|^[a-z]{3}[0-9]{2}_"
                        "|[_ ]*(footfall|demographics?|brand[_ ]?affinity)|( *[(][0-9]+[)])?[.]csv$")
 
@@ -58,7 +60,8 @@ def delivery_manifest(raw_by_feed: dict[str, DataFrame]) -> DataFrame:
         ).withColumn("feed", F.lit(feed))
         parts = per if parts is None else parts.unionByName(per)
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    network = F.regexp_replace("source_file", NOT_NETWORK_PATTERN, "")
+    token = F.regexp_extract("source_file", NETWORK_PATTERN, 1)
+    network = F.when(token != "", token).otherwise(F.regexp_replace("source_file", NOT_NETWORK_PATTERN, ""))
     word = F.create_map(*[F.lit(x) for kv in FEED_WORDS.items() for x in kv])[F.col("feed")]
     readable = F.col("year").isNotNull() & F.col("month").between(1, 12)
     canonical = F.when(readable, F.concat(

@@ -89,6 +89,15 @@ def test_manifest_statuses_and_modal_period(spark):
     assert got["tie_Vista01_Footfall.csv"][:2] == (2025, 5)
 
 
+def test_files_of_any_network_stay_current(spark):
+    """A made-up network whose files carry no vendor token: one file a month, two of them named by the standard."""
+    names = [("2025_01_Jan_Harbour_Footfall.csv", 1), ("2025_02_Feb_Harbour_Footfall.csv", 2), ("Mar25_Harbour_Footfall.csv", 3)]
+    raw = spark.createDataFrame([(n, 2025, m) for n, m in names], "source_file string, year int, month int")
+    manifest = D.delivery_manifest({"footfall": raw})
+    assert {r["source_file"] for r in D.current_files(manifest).collect()} == {n for n, _ in names}
+    assert "2025_03_Mar_Harbour_Footfall.csv" in {r["canonical_name"] for r in manifest.collect()}
+
+
 def test_current_files_prefers_canonical_then_most_rows(spark):
     manifest = spark.createDataFrame(
         [("footfall", "a (1).csv", "2025_03_Mar_Vista01_Footfall.csv", "planned", 5),

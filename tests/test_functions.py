@@ -81,3 +81,9 @@ def test_cluster_partition_sizing():
     assert cluster_shuffle_partitions(0) == 200
     assert cluster_shuffle_partitions(100 * (1 << 30)) == 800
     assert cluster_shuffle_partitions(100 * (1 << 40)) == 8192
+
+
+def test_site_keys_are_plain_numbers_only(spark):
+    given = {"50123.0": "50123", " 50123\t": "50123", "50123D": None, "0x1p3": None, "NaN": None, "50123.5": None, "TBC": None, "": None}
+    rows = spark.createDataFrame([(k,) for k in given], "k string").select("k", C.normalise_site_key("k").alias("v")).collect()
+    assert {r["k"]: r["v"] for r in rows} == given
