@@ -58,7 +58,7 @@ def test_class_long_drops_null_cells_and_labels_segments(spark):
     rows = [profile("50001 - A", "ALL", 50, 2, grade=None), profile("50002 - B", "ALL", 50, 3, grade=12.5)]
     long = cleaning.class_long(cleaning.clean_demographics(spark.createDataFrame(rows, demo_schema())))
     a = long.filter(F.col("source_column") == "t9_2_pa_reach").collect()
-    assert [(r["code"], r["segment"], r["breakdown"]) for r in a] == [("50002", "A - Employers & managers",
+    assert [(r["code"], r["segment"], r["breakdown"]) for r in a] == [("50002", "Social Grade PA",
                                                                        "Social Grade")]
     assert long.filter(F.col("reach_pct").isNull()).count() == 0
 
