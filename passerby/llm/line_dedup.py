@@ -2,13 +2,17 @@
 
 Lines within ``max_edits`` edits of each other must share one of
 ``max_edits`` + 1 segments, at nearly the same place.  So the segments of each
-line are looked up among those of lines of nearly its length, and lines that
-share one are verified by their banded edit distance.  Of all lines linked
-this way, the one in the earliest document stays.
+line are looked up among those of lines of nearly its length.  Lines that
+share one are cut into more segments, of which all but ``max_edits`` must
+agree, so that many lines with one common half don't all meet.  What still
+agrees is verified by banded edit distance.  Of all lines linked this way, the
+one in the earliest document stays.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from passerby.llm.linking import link_members
@@ -16,25 +20,41 @@ from passerby.llm.stored import stored
 from passerby.llm.words import bind
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Hashes under which similar lines meet.
+def unchanged_segments(parts: int, max_edits: int, shorter: int) -> list[dict[int, int]]:
+    """Ways in which edits can leave all but ``max_edits`` of a line's ``parts`` segments whole.
 
-    Each is made of a line length, a segment's number and its text: for the
-    line's own length, and for those lengths up to ``max_edits`` shorter that
-    it may have after deletions.
+    Each maps the whole segments to how far they moved, in a line that is
+    ``shorter`` characters longer than the one the segments are taken from.
+    """
+    ways = []
+    for hit in combinations(range(parts), max_edits):
+        for moves in product(range(-max_edits, max_edits + 1), repeat=max_edits):
+            if sum(moves) == shorter and sum(map(abs, moves)) <= max_edits:
+                way = {i: sum(m for h, m in zip(hit, moves) if h < i) for i in range(parts) if i not in hit}
+                if way not in ways:
+                    ways.append(way)
+    return ways
+
+
+def segment_keys(line: Column, max_edits: int, parts: int) -> Column:
+    """Hashes of which lines within ``max_edits`` edits of each other share at least one.
+
+    Each is made of a line length and the text of all but ``max_edits`` of
+    ``parts`` segments: for the line's own length, and for those lengths up to
+    ``max_edits`` shorter that it may have after deletions.
     """
-    parts = max_edits + 1
-
     def keys(n: Column) -> Column:
         found = []
-        for shorter in range(parts):
+        for shorter in range(max_edits + 1):
             length = n - shorter
-            for i in range(parts):
-                start, end = F.floor(length * i / parts), F.floor(length * (i + 1) / parts)
-                # A segment moves by no more than the edits before it, and those after it must suffice for the rest.
-                for shift in range(max(-i, shorter - (parts - 1 - i)), min(i, shorter + parts - 1 - i) + 1):
-                    found.append(F.xxhash64(length, F.lit(i), F.substring(
-                        line, (start + shift + 1).cast("int"), (end - start).cast("int"))))
+            for way in unchanged_segments(parts, max_edits, shorter):
+                stretches = []
+                for i in way:
+                    if i - 1 not in way:  # neighbouring segments move together
+                        last = next(j for j in range(i, parts) if j + 1 not in way)
+                        start, end = F.floor(length * i / parts), F.floor(length * (last + 1) / parts)
+                        stretches.append(F.substring(line, (start + way[i] + 1).cast("int"), (end - start).cast("int")))
+                found.append(F.xxhash64(length, F.lit(",".join(map(str, way))), *stretches))
         return F.array_distinct(F.array(*found))
 
     return bind(F.length(line), keys)
@@ -53,14 +73,16 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 40
     whole = F.xxhash64("text")
     lines = docs.select(order.alias("doc"), whole.alias("whole"), F.explode(F.split("text", "\n")).alias("line")).where(
         F.length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
-    distinct = stored(lines.select("id", "doc", F.length("line").alias("size"), segment_keys(F.col("line"), max_edits).alias("keys"))
+    distinct = stored(lines.select("id", "doc", F.length("line").alias("size"), segment_keys(F.col("line"), max_edits, max_edits + 1).alias("keys"))
                       .groupBy("id", "size", "keys").agg(F.min("doc").alias("doc"), F.count("*").alias("n")), "lines")
 
-    members = distinct.select(F.explode("keys").alias("key"), F.struct("id", "size").alias("item"))
+    members = distinct.select("id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(members.join(shared, "key", "left_semi"), "segments")
-    wanted = members.select("item.id").distinct()
+    wanted = members.join(shared, "key", "left_semi").select("id").distinct()
     texts = stored(lines.join(wanted, "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "line-texts")
+    parts = max(max_edits + 1, 16 // max(1, max_edits) ** 2)
+    members = stored(texts.select(F.explode(segment_keys(F.col("line"), max_edits, parts)).alias("key"),
+                                  F.struct("id", F.length("line").alias("size")).alias("item")), "segments")
 
     def verified(pairs: DataFrame) -> DataFrame:
         left, right = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line")) for x in ("a", "b"))
