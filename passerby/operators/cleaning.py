@@ -178,18 +178,27 @@ def demographics_kept(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_demographics(raw: DataFrame) -> DataFrame:
+def clean_demographics(raw: DataFrame, only: list[str] | None = None) -> DataFrame:
     """One profile per file, code, month, hour and movement.
 
     The vendor repeats a profile at each radius it measured; the copies carry
     no extra information and would double any weighted audience.  The smallest
     radius is kept (ties to the earliest line), which is an aggregation with a
     map-side partial step rather than a sort of whole groups.
+
+    ``only`` names the percentage columns wanted.  Each is then picked by
+    itself, which prunes the scan and lets Spark aggregate by hash.
     """
     kept = demographics_kept(raw)
     pct = [c for c in kept.columns if c not in PROFILE_KEY + ["radius", "source_file", "line_no"]]
     key = ["source_file", *PROFILE_KEY]
-    order = F.struct(F.col("radius").isNull().alias("radius_missing"), F.col("radius"), F.col("line_no"))
+    if only is not None:
+        pct = [c for c in pct if c in only]
+        # Radius (null last), then line, in one number; files have fewer than 2^31 lines.
+        place = F.shiftleft(F.coalesce(F.col("radius").cast("bigint"), F.lit(1 << 31)), 31) + F.col("line_no")
+        best = kept.groupBy(*key).agg(*[F.min_by(c, place).alias(c) for c in ["radius", *pct]])
+        return best.select("code", "year_month", "hour", "radius", "movement_modality", *pct, "source_file")
+    order =F.struct(F.col("radius").isNull().alias("radius_missing"), F.col("radius"), F.col("line_no"))
     payload = F.struct("radius", *pct, "line_no")
     best = kept.groupBy(*key).agg(F.min_by(payload, order).alias("p"))
     return best.select(

@@ -33,7 +33,7 @@ def demographics_class_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each all-movement age row with its hourly population weight and the people it stands for."""
     t = AudienceTables(spark, data_dir)
-    w = W.weighted_age(t.demographics, t.footfall_hours, None)
+    w = W.weighted_age(t.age_profiles, t.footfall_hours, None)
     return w.select("source_file", "code", "year_month", "hour", "age_bracket", "gender", "reach_pct",
                     "weight", "audience")
 
@@ -41,46 +41,46 @@ def weighted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per age bracket and gender at listed sites."""
     t = AudienceTables(spark, data_dir)
-    return W.audience_by_age_gender(W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes))
+    return W.audience_by_age_gender(W.weighted_age(t.age_profiles, t.footfall_hours, t.listed_codes))
 
 
 def age_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions per age bracket and gender, weighted by weighted eye contacts, all sites."""
     t = AudienceTables(spark, data_dir)
-    w = W.weighted_age(t.demographics, t.footfall_hours, None, "extrapolated_number_of_eye_contacts_weighted")
+    w = W.weighted_age(t.age_profiles, t.footfall_hours, None, "extrapolated_number_of_eye_contacts_weighted")
     return W.audience_by_age_gender(w, "impressions")
 
 
 def age_gender_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed site: audience by gender and bracket, and gender shares of hourly population."""
     t = AudienceTables(spark, data_dir)
-    return W.age_gender_matrix(W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes), t.footfall_hours)
+    return W.age_gender_matrix(W.weighted_age(t.age_profiles, t.footfall_hours, t.listed_codes), t.footfall_hours)
 
 
 def hourly_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience by gender and bracket for each hour of the day, listed sites."""
     t = AudienceTables(spark, data_dir)
-    w = W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes)
+    w = W.weighted_age(t.age_profiles, t.footfall_hours, t.listed_codes)
     return W.hourly_age_gender(w, t.footfall_hours, t.listed_codes)
 
 
 def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """People per class segment at listed sites and each segment's share of its breakdown."""
     t = AudienceTables(spark, data_dir)
-    return W.class_profile(W.weighted_class(t.demographics, t.footfall_hours, t.listed_codes))
+    return W.class_profile(W.weighted_class(t.class_profiles, t.footfall_hours, t.listed_codes))
 
 
 def site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site card: name, hourly population, and gender and age shares of each listed site."""
     t = AudienceTables(spark, data_dir)
-    matrix = W.age_gender_matrix(W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes), t.footfall_hours)
+    matrix = W.age_gender_matrix(W.weighted_age(t.age_profiles, t.footfall_hours, t.listed_codes), t.footfall_hours)
     return W.site_profile(matrix, t.site_rows, t.footfall_hours)
 
 
 def top_sites_for_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 listed sites for women aged 45 to 54 at 08:00, ties kept."""
     t = AudienceTables(spark, data_dir)
-    return W.top_sites_for_audience(W.weighted_age(t.demographics, t.footfall_hours, t.listed_codes), t.site_rows)
+    return W.top_sites_for_audience(W.weighted_age(t.age_profiles, t.footfall_hours, t.listed_codes), t.site_rows)
 
 
 # ----------------------------------------------------------------------------- reference SQL

@@ -214,7 +214,7 @@ FROM clean_footfall""")
 
 def segment_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitation and travel mix: hourly population per segment and its share of the axis."""
-    return M.segment_audience(AudienceTables(spark, data_dir).footfall)
+    return M.segment_audience(AudienceTables(spark, data_dir).footfall_hours)
 
 
 SEGMENT_AUDIENCE_SQL = with_footfall("""
@@ -233,7 +233,7 @@ FROM (
 
 def hour_sum_vs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per screen-day: hourly population sum beside the stored whole-day figure."""
-    return M.hour_sum_vs_daily(AudienceTables(spark, data_dir).footfall)
+    return M.hour_sum_vs_daily(AudienceTables(spark, data_dir).footfall_modalities)
 
 
 HOUR_SUM_VS_DAILY_SQL = with_footfall(f"""
@@ -288,7 +288,7 @@ GROUP BY axis""")
 
 def filter_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, population under four naive row filters against the correct daily figure."""
-    return M.filter_scenarios(AudienceTables(spark, data_dir).footfall)
+    return M.filter_scenarios(AudienceTables(spark, data_dir).footfall_dates)
 
 
 FILTER_SCENARIOS_SQL = with_footfall(f"""

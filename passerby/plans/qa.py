@@ -29,13 +29,13 @@ def site_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def inflation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly hourly-to-daily inflation per metric, signal metrics left out."""
     t = AudienceTables(spark, data_dir)
-    return qa.inflation_trend(t.footfall_hours, t.valid_codes, t.footfall)
+    return qa.inflation_trend(t.footfall_hours, t.valid_codes, t.footfall_dates)
 
 
 def inflation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months where a metric's inflation strays over 10% from its own mean level."""
     t = AudienceTables(spark, data_dir)
-    return qa.inflation_stability(t.footfall_hours, t.valid_codes, months_from=t.footfall)
+    return qa.inflation_stability(t.footfall_hours, t.valid_codes, months_from=t.footfall_dates)
 
 
 def _metric_sql(m: qa.Metric, cond: str) -> str:

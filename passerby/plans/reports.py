@@ -50,7 +50,7 @@ def site_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values offered by the report slicers: sites, networks, months and hours."""
     t = AudienceTables(spark, data_dir)
-    return R.filter_options(t.footfall, t.site_rows)
+    return R.filter_options(t.footfall_dates, t.site_rows, t.footfall_hours)
 
 
 def labelled_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +89,13 @@ def network_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report header per network: site count and the period of its valid footfall."""
     t = AudienceTables(spark, data_dir)
-    return R.selection_summary(t.footfall, t.listed_codes, t.site_rows)
+    return R.selection_summary(t.footfall_dates, t.listed_codes, t.site_rows)
 
 
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign overview cards per network: KPIs, average per day and header."""
     t = AudienceTables(spark, data_dir)
-    return R.campaign_summary(t.footfall_hours, t.listed_codes, t.site_rows, t.footfall)
+    return R.campaign_summary(t.footfall_hours, t.listed_codes, t.site_rows, t.footfall_dates)
 
 
 def pre_post_campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def exposure_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, data_dir: str, first: str = "2025-01-01",
                        last: str = "2026-12-31") -> DataFrame:
     """Date dimension covering the reporting years and every footfall date."""
-    ff = AudienceTables(spark, data_dir).footfall
+    ff = AudienceTables(spark, data_dir).footfall_dates
     bounds = ff.agg(F.least(F.min("date"), F.lit(first).cast("date")).alias("lo"),
                     F.greatest(F.max("date"), F.lit(last).cast("date")).alias("hi"))
     bounds = bounds.select(F.coalesce("lo", F.lit(first).cast("date")).alias("lo"),
@@ -147,7 +147,7 @@ def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     mixes = seg.select(F.when(F.col("axis") == "visitation", F.lit("visitation_mix"))
                        .otherwise(F.lit("travel_mix")).alias("chart"),
                        F.col("segment").alias("member"), F.col("population").alias("value"), "share")
-    cls = W.class_profile(W.weighted_class(t.demographics, t.footfall_hours, t.listed_codes))
+    cls = W.class_profile(W.weighted_class(t.class_profiles, t.footfall_hours, t.listed_codes))
     grade = cls.filter(F.col("breakdown") == "Social Grade").select(
         F.lit("social_grade").alias("chart"), F.col("source_column").alias("member"),
         F.col("audience").alias("value"), F.col("class_pct").alias("share"))

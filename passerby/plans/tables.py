@@ -9,7 +9,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from passerby import schemas as S
 from passerby.operators import cleaning, sites
 from passerby.operators.footfall_measures import with_validity
 from passerby.sources import tables as T
@@ -61,11 +63,26 @@ class AudienceTables:
         (whole-day, hourly or a daypart), but the hour predicate reaches the
         scan and only the columns a query uses are read.
         """
-        from pyspark.sql import functions as F
         if self.cleaned_dir:
             return self.footfall.filter(F.col("hour").isNotNull())
         return cleaning.clean_footfall(self.footfall_raw.filter(F.col("hour").isNotNull()), drop_empty=False)
 
+    @cached_property
+    def footfall_dates(self) -> DataFrame:
+        """Cleaned footfall rows that have a date, read without the columns a query doesn't use."""
+        if self.cleaned_dir:
+            return self.footfall.filter(F.col("date").isNotNull())
+        dated = self.footfall_raw.filter(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
+        return cleaning.clean_footfall(dated, drop_empty=False).filter(F.col("date").isNotNull())
+
+    @cached_property
+    def footfall_modalities(self) -> DataFrame:
+        """Cleaned footfall rows that have both modalities, read without the columns a query doesn't use."""
+        both = F.col("movement_modality").isNotNull() & F.col("visitation_modality").isNotNull()
+        if self.cleaned_dir:
+            return self.footfall.filter(both)
+        return cleaning.clean_footfall(self.footfall_raw.filter(both), drop_empty=False)
+
     @cached_property
     def listed_codes(self) -> DataFrame:
         """Normalised site ids with repeats, for semi-joins (no distinct step needed)."""
@@ -81,13 +98,26 @@ class AudienceTables:
         derived = cleaning.clean_demographics(self.demographics_raw)
         return self._cleaned("demographics", derived) if self.cleaned_dir else derived
 
+    def _profiles(self, columns: list[str]) -> DataFrame:
+        return self.demographics if self.cleaned_dir else cleaning.clean_demographics(self.demographics_raw, columns)
+
+    @cached_property
+    def age_profiles(self) -> DataFrame:
+        """Cleaned profiles with their age columns only."""
+        return self._profiles(S.AGE_GENDER_COLUMNS)
+
+    @cached_property
+    def class_profiles(self) -> DataFrame:
+        """Cleaned profiles with their class columns only."""
+        return self._profiles(S.CLASS_COLUMNS)
+
     @cached_property
     def age_long(self) -> DataFrame:
-        return cleaning.age_long(self.demographics)
+        return cleaning.age_long(self.age_profiles)
 
     @cached_property
     def class_long(self) -> DataFrame:
-        return cleaning.class_long(self.demographics)
+        return cleaning.class_long(self.class_profiles)
 
     @cached_property
     def site_lists(self) -> tuple[DataFrame, DataFrame]:

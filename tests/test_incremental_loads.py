@@ -73,6 +73,19 @@ def test_refresh_isolates_a_file_missing_a_column(spark, footfall):
     assert all(v[0] == "loaded" for k, v in ledger.items() if k != files[0])
 
 
+def test_refresh_survives_an_absent_column_and_loads_repaired_files(spark, sf0001, footfall):
+    out = tempfile.mkdtemp(prefix="refresh-absent-")
+    affinity = T.read_affinity(spark, sf0001)
+    first = refresh.refresh_deliveries(spark, {"footfall": footfall.drop("radius"), "affinity": affinity}, out)
+    assert {(r["feed"], r["status"]) for r in first.collect()} == {("footfall", "failed"), ("affinity", "loaded")}
+    # The repaired delivery has an empty metric, which is no reason to fail.
+    repaired = footfall.withColumn("dwell_time", F.lit(None).cast(footfall.schema["dwell_time"].dataType))
+    after = refresh.refresh_deliveries(spark, {"footfall": repaired}, out).collect()
+    assert {r["status"] for r in after} == {"loaded"} and len(after) == len(_files(footfall)) + len(_files(affinity))
+    clean = cleaning.clean_footfall(repaired)
+    assert _rows(refresh.read_clean_table(spark, out, "footfall", clean.schema)) == _rows(clean)
+
+
 def test_streams_clean_each_file_once_across_restarts(spark, sf0001):
     raw = T.read_affinity(spark, sf0001)
     base = tempfile.mkdtemp(prefix="stream-")

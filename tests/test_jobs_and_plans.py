@@ -49,6 +49,14 @@ def test_hour_predicates_reach_the_scan(spark, sf001):
     assert "EqualTo(hour,25)" in plan
 
 
+def test_queries_read_only_the_columns_they_use(spark, sf001):
+    assert "SortAggregate" not in _plan(demographics.age_audience(spark, sf001))
+    for fn in (demographics.age_audience, demographics.top_sites_for_audience):
+        assert "t9_" not in _plan(fn(spark, sf001))
+    for fn in (reports.selection_summary, reports.calendar_dimension, footfall.filter_scenarios, footfall.segment_audience):
+        assert "dwell_time" not in _plan(fn(spark, sf001))
+
+
 def test_no_python_in_query_plans(spark, sf001):
     for fn in (footfall.daily_kpis, demographics.age_audience, qa.metric_validation, reports.campaign_summary):
         plan = _plan(fn(spark, sf001))
