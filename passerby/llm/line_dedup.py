@@ -65,16 +65,18 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 40
 
     Lines are compared whole, up to ``max_edits`` edits, and stay only where
     they first occur, by ``doc_id`` (null last) and place.  Lines shorter than
-    ``min_chars`` always stay: headings and list items repeat for good reason.
-    Rows that agree in id and text are treated alike.  Null and empty texts
-    stay as they are.
+    ``min_chars`` go only when they repeat exactly, as an edit can turn one
+    into another of different meaning.  Blank lines always stay.  Rows that
+    agree in id and text are treated alike.  Null and empty texts stay as they
+    are.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     whole = F.xxhash64("text")
     lines = docs.select(order.alias("doc"), whole.alias("whole"), F.explode(F.split("text", "\n")).alias("line")).where(
-        F.length("line") >= min_chars).withColumn("id", F.xxhash64("line"))
-    distinct = stored(lines.select("id", "doc", F.length("line").alias("size"), segment_keys(F.col("line"), max_edits, max_edits + 1).alias("keys"))
-                      .groupBy("id", "size", "keys").agg(F.min("doc").alias("doc"), F.count("*").alias("n")), "lines")
+        F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
+    keys = F.when(F.length("line") >= min_chars, segment_keys(F.col("line"), max_edits, max_edits + 1))
+    distinct = stored(lines.select("id", "doc", keys.alias("keys")).groupBy("id", "keys").agg(
+        F.min("doc").alias("doc"), F.count("*").alias("n")), "lines")
 
     members = distinct.select("id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")

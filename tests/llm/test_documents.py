@@ -70,11 +70,18 @@ def test_lines_within_edits_are_dropped(spark, edits):
     docs = spark.createDataFrame([(1, f"{line}\nshort\nshort"), (2, f"short\n{near[0]}\n{near[1]}"), (3, near[2]), (4, near[3]),
                                   (5, line + " But it goes on."), (6, None), (7, ""), (None, line)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, max_edits=edits).collect()}
-    assert got[1] == f"{line}\nshort\nshort" and got[2] == "short" and got[3] == "" and got[None] == ""
+    assert got[1] == f"{line}\nshort" and got[2] == "" and got[3] == "" and got[None] == ""
     assert got[4] == (near[3] if edits == 1 else "")
     assert got[5].endswith("on.") and got[6] is None and got[7] == ""
 
 
+def test_short_lines_go_only_when_they_repeat_exactly(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\n \nPage 1\n\n "), (2, "Page 2\nRead more\n\n "), (3, "Read more"), (4, "Read More")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.lines_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: ("Read more\n\n \nPage 1\n\n ", 0), 2: ("Page 2\n\n ", 1), 3: ("", 1), 4: ("Read More", 0)}
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = [r.doc_id for r in ngram_join.one_of_each_group(documents).collect()]
     assert 100 in kept and not {101, 102, 103} & set(kept) and kept.count(0) == 1 and {200, 201, 202} <= set(kept)
