@@ -1,17 +1,19 @@
 """Dropping repeated lines across documents, lines with a few typing differences included.
 
-Lines within ``max_edits`` edits of each other must share one of
-``max_edits`` + 1 segments, at nearly the same place.  So the segments of each
-line are looked up among those of lines of nearly its length.  Lines that
-share one are cut into more segments, of which all but ``max_edits`` must
-agree, so that many lines with one common half don't all meet.  What still
-agrees is verified by banded edit distance.  Of all lines linked this way, the
-one in the earliest document stays.
+The longer a line, the more edits it may have.  When at most ``edits`` changes
+lie between two lines, one of ``edits`` + 1 segments is whole.  Some of these
+are counted from the start of the line and the others from its end, so that
+edits in one half don't move the segments of the other.  Lines of nearly one
+length that share a segment, and have nearly the same letters, are verified by
+banded edit distance.  Of all lines linked this way, the one in the earliest
+document stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -19,52 +21,44 @@ from passerby.llm.linking import link_members
 from passerby.llm.stored import stored
 from passerby.llm.words import bind
 
+# Every edit changes the number of at most two of these by one.
+COUNTED = " eationrshldu"
+# Lines are looked up among those whose lengths are in the same range of so many characters.
+LENGTHS = 10
 
-def unchanged_segments(parts: int, max_edits: int, shorter: int) -> list[dict[int, int]]:
-    """Ways in which edits can leave all but ``max_edits`` of a line's ``parts`` segments whole.
 
-    Each maps the whole segments to how far they moved, in a line that is
-    ``shorter`` characters longer than the one the segments are taken from.
-    """
-    ways = []
-    for hit in combinations(range(parts), max_edits):
-        for moves in product(range(-max_edits, max_edits + 1), repeat=max_edits):
-            if sum(moves) == shorter and sum(map(abs, moves)) <= max_edits:
-                way = {i: sum(m for h, m in zip(hit, moves) if h < i) for i in range(parts) if i not in hit}
-                if way not in ways:
-                    ways.append(way)
-    return ways
-
-
-def segment_keys(line: Column, max_edits: int, parts: int) -> Column:
-    """Hashes of which lines within ``max_edits`` edits of each other share at least one.
-
-    Each is made of a line length and the text of all but ``max_edits`` of
-    ``parts`` segments: for the line's own length, and for those lengths up to
-    ``max_edits`` shorter that it may have after deletions.
+def segment_keys(line: Column, allowed: Callable[[Column], Column], max_edits: int, min_chars: int) -> Column:
+    """Hashes of which a line shares at least one with every line within the edits ``allowed`` for the shorter length.
+
+    A segment with n others before it, counted from its end of the line, need
+    only be looked for up to n characters away: if more edits came before it,
+    a later one is whole.
     """
-    def keys(n: Column) -> Column:
-        found = []
-        for shorter in range(max_edits + 1):
-            length = n - shorter
-            for way in unchanged_segments(parts, max_edits, shorter):
-                stretches = []
-                for i in way:
-                    if i - 1 not in way:  # neighbouring segments move together
-                        last = next(j for j in range(i, parts) if j + 1 not in way)
-                        start, end = F.floor(length * i / parts), F.floor(length * (last + 1) / parts)
-                        stretches.append(F.substring(line, (start + way[i] + 1).cast("int"), (end - start).cast("int")))
-                found.append(F.xxhash64(length, F.lit(",".join(map(str, way))), *stretches))
-        return F.array_distinct(F.array(*found))
-
-    return bind(F.length(line), keys)
-
-
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 40) -> DataFrame:
+    def keys(size: Column, part: Column) -> Column:
+        def of_edits(edits: int) -> Column:
+            width, found = F.floor(part * LENGTHS / (edits + 1)).cast("int"), []
+            for n in range(edits + 1):
+                from_start = n <= edits // 2
+                before = n if from_start else edits - n
+                start = width * n if from_start else size - width * (before + 1)
+                found += [F.xxhash64(part, F.lit(n), F.substring(line, start + moved + 1, width)) for moved in range(-before, before + 1)]
+            return F.array(*found)
+
+        most = allowed(part * LENGTHS + LENGTHS - 1)
+        return reduce(lambda other, edits: F.when(most == edits, of_edits(edits)).otherwise(other), range(1, max_edits + 1), of_edits(0))
+
+    size = F.length(line)
+    parts = F.sequence(F.floor(F.greatest(F.lit(min_chars), size - max_edits) / LENGTHS).cast("int"), F.floor(size / LENGTHS).cast("int"))
+    return F.when(size >= min_chars, F.array_distinct(F.flatten(bind(size, lambda n: F.transform(parts, lambda part: keys(n, part))))))
+
+
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 4, min_chars: int = 40, chars_per_edit: int = 30) -> DataFrame:
     """``docs`` (needs ``doc_id``, ``text``) without repeated lines, and with their number in ``lines_dropped``.
 
-    Lines are compared whole, up to ``max_edits`` edits, and stay only where
-    they first occur, by ``doc_id`` (null last) and place.  Lines shorter than
+    Lines are compared whole and stay only where they first occur, by
+    ``doc_id`` (null last) and place.  They may differ by an edit for every
+    ``chars_per_edit`` characters of the shorter one, by one at least and
+    ``max_edits`` at most.  Lines shorter than
     ``min_chars`` go only when they repeat exactly, as an edit can turn one
     into another of different meaning.  Blank lines always stay.  Rows that
     agree in id and text are treated alike.  Null and empty texts stay as they
@@ -74,24 +68,35 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 40
     whole = F.xxhash64("text")
     lines = docs.select(order.alias("doc"), whole.alias("whole"), F.explode(F.split("text", "\n")).alias("line")).where(
         F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
-    keys = F.when(F.length("line") >= min_chars, segment_keys(F.col("line"), max_edits, max_edits + 1))
+
+    def allowed(size: Column) -> Column:
+        return F.least(F.lit(max_edits), F.greatest(F.lit(1), F.floor(size / chars_per_edit))).cast("int")
+
+    keys = segment_keys(F.col("line"), allowed, max_edits, min_chars)
     distinct = stored(lines.select("id", "doc", keys.alias("keys")).groupBy("id", "keys").agg(
         F.min("doc").alias("doc"), F.count("*").alias("n")), "lines")
 
     members = distinct.select("id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    wanted = members.join(shared, "key", "left_semi").select("id").distinct()
-    texts = stored(lines.join(wanted, "id", "left_semi").select("id", "line").dropDuplicates(["id"]), "line-texts")
-    parts = max(max_edits + 1, 16 // max(1, max_edits) ** 2)
-    members = stored(texts.select(F.explode(segment_keys(F.col("line"), max_edits, parts)).alias("key"),
-                                  F.struct("id", F.length("line").alias("size")).alias("item")), "segments")
+    members = stored(members.join(shared, "key", "left_semi"), "segments")
+    wanted = members.select("id").distinct()
+    letters = [(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n{i}") for i, c in enumerate(COUNTED)]
+    texts = stored(lines.join(wanted, "id", "left_semi").select("id", "line").dropDuplicates(["id"]).select(
+        "id", "line", F.struct("id", F.length("line").alias("size"), *letters).alias("item")), "line-texts")
+    members = members.join(texts.select("id", "item"), "id").select("key", "item")
+
+    def plausible(x: Column, y: Column) -> Column:
+        edits = allowed(F.least(x["size"], y["size"]))
+        changed = reduce(add, [F.abs(x[f"n{i}"] - y[f"n{i}"]) for i in range(len(COUNTED))])
+        return (F.abs(x["size"] - y["size"]) <= edits) & (changed <= 2 * edits)
 
     def verified(pairs: DataFrame) -> DataFrame:
         left, right = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line")) for x in ("a", "b"))
-        near = F.levenshtein("a_line", "b_line", max_edits) >= 0
+        edits = allowed(F.least(F.length("a_line"), F.length("b_line")))
+        near = F.call_function("levenshtein", F.col("a_line"), F.col("b_line"), edits) >= 0
         return stored(pairs.join(right, "b").join(left, "a").where(near).select("a", "b"), "similar-lines")
 
-    linked = link_members(members, lambda x, y: F.abs(x["size"] - y["size"]) <= max_edits, verified)
+    linked = link_members(members, plausible, verified)
     grouped = distinct.join(linked, F.col("id") == F.col("node"), "left").select(
         "id", "doc", "n", F.coalesce("component", "id").alias("of"))
     first = grouped.groupBy("of").agg(F.min(F.struct("doc", "id")).alias("stays"), F.sum("n").alias("n")).where("n > 1")

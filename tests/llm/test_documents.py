@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -82,6 +83,21 @@ def test_short_lines_go_only_when_they_repeat_exactly(spark):
     assert got == {1: ("Read more\n\n \nPage 1\n\n ", 0), 2: ("Page 2\n\n ", 1), 3: ("", 1), 4: ("Read More", 0)}
 
 
+def test_longer_lines_may_have_more_edits(spark):
+    rng = random.Random(5)
+    rows = []
+    for size, edits in [(50, 1), (62, 2), (100, 3), (119, 3), (150, 4), (600, 4)]:
+        for changed in (edits, edits + 1):  # invented lines; digits stand only where a letter was changed or added
+            line = "".join(rng.choice("abcdefghij klmnop") for _ in range(size - 1)) + "."
+            places = sorted(rng.sample(range(size), changed), reverse=True)
+            near = line
+            for n, i in enumerate(places):
+                near = near[:i] + str(n) + near[i + (n != 0):]
+            rows += [(len(rows), line), (len(rows) + 1, near)]
+    got = {r.doc_id: r.lines_dropped for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in got if got[i]] == [i for i in got if i % 4 == 1]
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = [r.doc_id for r in ngram_join.one_of_each_group(documents).collect()]
     assert 100 in kept and not {101, 102, 103} & set(kept) and kept.count(0) == 1 and {200, 201, 202} <= set(kept)
