@@ -33,10 +33,10 @@ POSTING = np.dtype([("gram", "<i8"), ("set", "<i8"), ("size", "<i4"), ("place",
 GROUP_BYTES = 32 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], text_bytes: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few megabytes of text, which bounds the arrays made from them."""
     for batch in batches:
-        ends = np.cumsum(np.array(pa.compute.binary_length(batch.column("text")).fill_null(0).cast(pa.int64())))
+        ends = np.cumsum(np.array(pa.compute.binary_length(batch.column(column)).fill_null(0).cast(pa.int64())))
         start = 0
         while start < len(batch):
             done = ends[start - 1] if start else 0
@@ -110,17 +110,27 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> D
             grams, sizes = shingle_sets(batch.column("text"))
             if not len(grams):
                 continue
+            ids = set_ids(grams, sizes)
+            _, once = np.unique(ids, return_index=True)
+            once = once[sizes[once] > 0]
             text_of = np.repeat(np.arange(len(sizes)), sizes)
-            seen = often.value[cell_of(grams)]
-            order = np.lexsort((grams, seen, text_of))
-            place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            ordered = grams[np.lexsort((grams, often.value[cell_of(grams)], text_of))]
+            starts = np.cumsum(sizes) - sizes
             first = sizes - np.ceil(sizes * similarity - 1e-9).astype(np.int64) + 1
-            order = order[place < first[text_of]]
-            posts = np.zeros(len(order), POSTING)
-            posts["gram"], posts["set"] = grams[order].astype(np.int64), set_ids(grams, sizes)[text_of[order]]
-            posts["size"], posts["place"] = sizes[text_of[order]], place[place < first[text_of]]
-            frequent = seen[order] >= common
-            key = np.where(frequent, mixed(posts["set"].astype(np.uint64)), mixed(grams[order]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[once]), pa.array(sizes[once].astype(np.int32)),
+                 pa.array([ordered[starts[i]:starts[i] + first[i]].tobytes() for i in once], pa.binary())], ["set", "size", "grams"])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, column="grams"):
+            packed = batch.column("grams").to_pylist()
+            grams, lengths = np.frombuffer(b"".join(packed), np.uint64), np.array([len(p) // 8 for p in packed], np.int64)
+            posts = np.zeros(len(grams), POSTING)
+            posts["gram"], posts["place"] = grams.astype(np.int64), np.arange(len(grams)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            for name in ("set", "size"):
+                posts[name] = np.repeat(np.array(batch.column(name)), lengths)
+            frequent = often.value[cell_of(grams)] >= common
+            key = np.where(frequent, mixed(posts["set"].astype(np.uint64)), mixed(grams))
             group = (key % np.uint64(groups)).astype(np.int64) * 2 + frequent
             by_group = np.argsort(group, kind="stable")
             named, starts = np.unique(group[by_group], return_index=True)
@@ -131,16 +141,15 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> D
     def met(table: pa.Table) -> pa.Table:
         frequent = table.column("group")[0].as_py() % 2
         posts = np.frombuffer(b"".join(table.column("posts").to_pylist()), POSTING)
-        posts = posts[np.lexsort((posts["set"], posts["gram"]))]
-        new = np.ones(len(posts), bool)
-        new[1:] = (posts["gram"][1:] != posts["gram"][:-1]) | (posts["set"][1:] != posts["set"][:-1])
-        posts = posts[new]
         if not frequent:
+            posts = posts[np.argsort(posts["gram"], kind="stable")]
             same = posts["gram"][1:] == posts["gram"][:-1]
             posts = posts[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
         return pa.table({name: np.ascontiguousarray(posts[name]) for name in POSTING.names})
 
-    packed = docs.select("text").mapInArrow(prefixes, "group long, posts binary")
+    # Equal sets have equal prefixes.  Each task keeps one of them before any are exchanged, so copies never pile up.
+    sets = docs.select("text").mapInArrow(prefixes, "set long, size int, grams binary").dropDuplicates(["set"])
+    packed = sets.mapInArrow(dealt, "group long, posts binary")
     return stored(packed.groupBy("group").applyInArrow(met, "gram long, set long, size int, place int"), "prefixes")
 
 

@@ -35,6 +35,23 @@ def test_near_duplicates_match_all_pairs(documents):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == expected
 
 
+def test_copies_of_one_text_do_not_pile_up_in_a_group(spark, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(100))
+    docs = spark.range(4000, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    grouped = type(docs.groupBy("text"))
+    apply = grouped.applyInArrow
+
+    def apply_to_small_groups(self, func, schema):
+        def checked(rows):
+            assert rows.nbytes < 50_000
+            return func(rows)
+        return apply(self, checked, schema)
+
+    monkeypatch.setattr(grouped, "applyInArrow", apply_to_small_groups)
+    found = ngram_join.near_duplicates(docs).groupBy("component_id", "n_shingles").count().collect()
+    assert [tuple(r) for r in found] == [(0, 96, 4000)]
+
+
 def test_quality_counts_match_plain_python(documents):
     text = " ".join(f"w{i % 9} x" for i in range(60)) + "\na b\n\na b\n# $ <x>"
     docs = documents.select("doc_id", "text").unionAll(documents.sparkSession.createDataFrame([(900, text)], "doc_id long, text string"))
