@@ -1,16 +1,17 @@
-"""Finding licence notices: compression picks the likeliest notice, its exact wording confirms it.
+"""Finding licence notices: exact wording confirms them, compression decides between equals.
 
-Blocks of text around words such as "licence" or "copyright" are compressed
-with each known notice as a zstandard dictionary.  The notices that shrink a
-block most are compared with it word by word, and one is reported when hardly
-any of its words are missing or strange ones added.
+In blocks of text around words such as "licence" or "copyright", every known
+notice with enough of its words in the block is compared word by word.  Those
+with hardly any words missing or strange ones added are reported, the better
+one where two overlap.  Among equally good ones, that is the one which shrinks
+the block most as a zstandard dictionary.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pandas as pd
 import zstandard
@@ -37,44 +38,73 @@ FOUND = "array<struct<license:string,start:int,end:int,missing:array<string>,add
 class NoticeFinder:
     """Looks for notices in single texts."""
 
-    def __init__(self, notices: dict[str, str], compared: int = 4, max_changed: float = 0.1):
+    def __init__(self, notices: dict[str, str], max_changed: float = 0.1):
         self.words = {name: [w.lower() for w in WORD.findall(text)] for name, text in notices.items()}
         self.reach = 2 * max((len(t) for t in notices.values()), default=0)
-        self.compared, self.max_changed = compared, max_changed
+        self.max_changed = max_changed
         self.packers = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
             text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items() if len(text) >= 8}
 
     def likeliest(self, block: str) -> list[str]:
         """Notices by how small they make the block; ties by name."""
         data = block.lower().encode() + b" " * 13  # the last bytes of a block never match
-        return sorted(self.packers, key=lambda name: (len(self.packers[name].compress(data)), name))[:self.compared]
-
-    def wording(self, name: str, words: list[re.Match]) -> tuple | None:
-        """Where the notice stands among the words, and how its wording differs; None when it isn't there."""
-        known, here = self.words[name], [w[0].lower() for w in words]
-        runs = [m for m in SequenceMatcher(None, here, known, autojunk=False).get_matching_blocks() if m.size]
-        if not runs:
-            return None
-        first, last = runs[0].a, runs[-1].a + runs[-1].size
-        kept = {i for m in runs for i in range(m.b, m.b + m.size)}
-        same = {i for m in runs for i in range(m.a, m.a + m.size)}
-        missing = [w for i, w in enumerate(known) if i not in kept]
-        added = [here[i] for i in range(first, last) if i not in same]
-        if len(missing) + len(added) > self.max_changed * len(known):
-            return None
-        return len(missing) + len(added), words[first].start(), words[last - 1].end(), missing, added
+        return sorted(self.packers, key=lambda name: (len(self.packers[name].compress(data)), name))
 
-    def find(self, text: str | None) -> list[tuple]:
-        found, text = {}, text or ""
+    def could_fit(self, name: str, here: Counter) -> bool:
+        """Whether enough of the notice's words are there, in whatever order."""
+        known = self.words[name]
+        return bool(known) and sum((Counter(known) - here).values()) <= self.max_changed * len(known)
+
+    def places(self, name: str, here: list[str]) -> Iterator[tuple]:
+        """Everywhere the notice ends among the words: changes, first word, word after the last, missing and added words."""
+        known, most = self.words[name], self.max_changed * len(self.words[name])
+        # For each beginning of the notice, the best way to end it at the current word; the latest start among equals.
+        ways = [None] * (len(known) + 1)
+        for at in range(len(here) + 1):
+            new = [(0, -at, (), ())]
+            for i, word in enumerate(known, 1):
+                options = []
+                if at and ways[i - 1] and here[at - 1] == word:
+                    options.append(ways[i - 1])
+                if at and ways[i] and ways[i][0] + 1 <= most:
+                    changes, start, missing, added = ways[i]
+                    options.append((changes + 1, start, missing, (*added, here[at - 1])))
+                if new[i - 1] and new[i - 1][0] + 1 <= most:
+                    changes, start, missing, added = new[i - 1]
+                    options.append((changes + 1, start, (*missing, word), added))
+                new.append(min(options, default=None))
+            ways = new
+            if ways[-1] and -ways[-1][1] < at:
+                changes, start, missing, added = ways[-1]
+                yield changes, -start, at, list(missing), list(added)
+
+    def blocks(self, text: str) -> Iterator[tuple[int, int]]:
+        """The surroundings of all cues; those that overlap are one block."""
+        begin = end = None
         for cue in CUE.finditer(text):
-            begin = max(0, cue.start() - self.reach)
-            block = text[begin:cue.end() + self.reach]
-            words = list(WORD.finditer(block))
-            fits = [(hit, name) for name in self.likeliest(block) if (hit := self.wording(name, words))]
-            if fits:
-                (_, start, end, missing, added), name = min(fits, key=lambda x: (x[0][0], -len(self.words[x[1]]), x[1]))
-                found[begin + start] = (name, begin + start, begin + end, missing, added)
-        return [found[start] for start in sorted(found)]
+            if end is not None and cue.start() - self.reach > end:
+                yield begin, end
+                begin = None
+            begin = max(0, cue.start() - self.reach) if begin is None else begin
+            end = cue.end() + self.reach
+        if end is not None:
+            yield begin, end
+
+    def find(self, text: str | None) -> list[tuple]:
+        found, text = [], text or ""
+        for begin, end in self.blocks(text):
+            words = list(WORD.finditer(text, begin, end))
+            here = [w[0].lower() for w in words]
+            counted = Counter(here)
+            hits = [(hit, name) for name in self.words if self.could_fit(name, counted) for hit in self.places(name, here)]
+            rank = {name: i for i, name in enumerate(self.likeliest(text[begin:end]))} if hits else {}
+            taken = set()
+            for (_, first, after, missing, added), name in sorted(
+                    hits, key=lambda x: (x[0][0], -len(self.words[x[1]]), rank.get(x[1], len(rank)), x[0][1:3])):
+                if taken.isdisjoint(range(first, after)):
+                    taken.update(range(first, after))
+                    found.append((name, words[first].start(), words[after - 1].end(), missing, added))
+        return sorted(found, key=lambda x: x[1])
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, found: str = "licenses") -> DataFrame:
