@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from passerby.llm import (bpe, license_scan, line_dedup, mixing, nearest, ngram_join, quality_rules, quality_votes,
-                          sampling, toxicity, url_filter)
+from passerby.llm import (bpe, decontamination, lexical_search, license_scan, line_dedup, mixing, nearest, ngram_join,
+                          quality_rules, quality_votes, sampling, toxicity, url_filter, vector_codes)
+from passerby.llm.stored import stored
 
 # Hosts and path beginnings with a fixed verdict.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
@@ -93,3 +95,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(texts), "score").select(
         "doc_id", sampling.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words stand in passages of the benchmark, and of how many items."""
+    leaks = decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    n_hit = F.size("leaked_words").cast("long")
+    return leaks.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code, its error, the error of all vectors of its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"), keep=["vec_id", "label"])
+    coded = stored(coded, "codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for x in codebooks.reshape(-1)).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item's words best."""
+    items = table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return lexical_search.search_documents(table(spark, data_dir, "documents"), items).withColumnRenamed("query_id", "item_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -10,8 +12,18 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+# Letters and digits only; all bytes of characters beyond ASCII count as letters.
+ALPHANUMERIC = np.ones(256, dtype=bool)
+ALPHANUMERIC[:128] = [chr(c).isalnum() for c in range(128)]
 _BYTE_CODES = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = pow(int(_BASE), -1, 1 << 64)
+
+
+@lru_cache(maxsize=2)
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, without what exceeds 64 bits."""
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, base, np.uint64)]), dtype=np.uint64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -21,11 +33,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word of the texts, A to Z taken as a to z, and how many words each text has.
 
-    Words are runs of bytes other than space and the control characters 9 to
-    13, which never occur inside a UTF-8 character.  Null texts have none.
+    Words are runs of the bytes that ``in_word`` marks: by default those other
+    than space and the control characters 9 to 13, which never occur inside a
+    UTF-8 character.  Null texts have none.
     """
     texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -33,7 +46,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
     data = _LOWER[np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]]
     offsets = offsets - offsets[0]
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     starting = inside.copy()
     starting[1:] &= ~inside[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -41,13 +54,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(starting)
     if len(starts) == 0:
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
-    nth = np.cumsum(starting) - 1
-    place = np.arange(len(data)) - starts[np.maximum(nth, 0)]
-    place[~inside] = 0
-    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(place.max(), _BASE)]), dtype=np.uint64)
-    codes = np.where(inside, _BYTE_CODES[data] * powers[place], np.uint64(0))
+    # A word's bytes count by their place in it: by their place in the data, taken back by that of the word's start.
+    codes = np.where(in_word, _BYTE_CODES, np.uint64(0))[data]
+    size = (len(data) >> 20) + 1 << 20
+    codes *= powers(int(_BASE), size)[:len(data)]
+    hashes = np.add.reduceat(codes, starts) * powers(_INVERSE, size)[starts]
     counts = np.diff(np.searchsorted(starts, offsets))
-    return mixed(np.add.reduceat(codes, starts)), counts
+    return mixed(hashes), counts
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

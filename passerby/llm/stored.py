@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from passerby.session import scratch_path
 
@@ -16,3 +16,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made by ``scratch_path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class Rewritten:
+    """A table that is written anew again and again; each version goes once the next is complete."""
+
+    def __init__(self, first: DataFrame, purpose: str):
+        self.purpose, self.path = purpose, None
+        self.replace(first)
+
+    def replace(self, df: DataFrame) -> None:
+        spark, old = df.sparkSession, self.path
+        self.path = scratch_path(spark, self.purpose)
+        df.write.parquet(self.path)
+        self.table = spark.read.schema(df.schema).parquet(self.path)
+        if old:
+            remove_folder(spark, old)
