@@ -8,11 +8,14 @@ replaces the months it produced and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passerby import schemas as S
 from passerby.operators import audits, cleaning, sites
 from passerby.plans.tables import AudienceTables
+from passerby.sources import delimited
+from passerby.sources.refresh import FEED_CLEANERS
 
 
 def _write(df, path: str, partition: str | None = "year_month") -> None:
@@ -55,13 +58,69 @@ def run_demographics_cleaning(spark: SparkSession, data_dir: str, out_dir: str)
     return paths
 
 
+def _write_site_build(active: DataFrame, inactive: DataFrame, inventory: DataFrame, campaigns: DataFrame, out_dir: str) -> dict[str, str]:
+    paths = {"table": f"{out_dir}/sites", "mismatches": f"{out_dir}/site_label_mismatches",
+             "audit": f"{out_dir}/site_build_audit"}
+    _write(sites.build_site_master(active, inactive, inventory, campaigns), paths["table"], None)
+    _write(sites.site_label_mismatches(active, inactive, campaigns), paths["mismatches"], "kind")
+    _write(sites.site_build_audit(active, inactive, inventory, campaigns), paths["audit"], None)
+    return paths
+
+
 def run_site_build(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Build the site table; write it with its two mismatch lists and the build checks."""
     t = AudienceTables(spark, data_dir)
-    active, inactive = t.site_lists
-    paths = {"table": f"{out_dir}/sites", "mismatches": f"{out_dir}/site_label_mismatches",
-             "audit": f"{out_dir}/site_build_audit"}
-    _write(t.sites, paths["table"], None)
-    _write(sites.site_label_mismatches(active, inactive, t.campaigns), paths["mismatches"], "kind")
-    _write(sites.site_build_audit(active, inactive, t.inventory, t.campaigns), paths["audit"], None)
+    return _write_site_build(*t.site_lists, t.inventory, t.campaigns, out_dir)
+
+
+def run_site_build_from_files(spark: SparkSession, folders: dict[str, str], out_dir: str) -> dict[str, str]:
+    """Build the site table from exported text files, whatever their separator and column order.
+
+    ``folders`` names the folders of ``sites_active``, ``sites_inactive``,
+    ``screen_inventory`` and ``campaign_counts``.  A record's place in its file
+    decides which of several rows of a site comes first.  Also writes which
+    columns each file lacked or had in addition.
+    """
+    layouts = {S.SITES_ACTIVE: delimited.SITE_LIST_LAYOUT, S.SITES_INACTIVE: delimited.SITE_LIST_LAYOUT,
+               S.SCREEN_INVENTORY: delimited.INVENTORY_LAYOUT, S.CAMPAIGN_COUNTS: delimited.CAMPAIGNS_LAYOUT}
+    tables, paths = [], {}
+    for name, layout in layouts.items():
+        rows, report = delimited.read_delivered_files(spark, folders[name], layout, f"{out_dir}/staged/{name}")
+        paths[f"{name}_files"] = f"{out_dir}/{name}_files"
+        _write(report, paths[f"{name}_files"], None)
+        tables.append(rows.withColumnRenamed("line_no", "row_no"))
+    return paths | _write_site_build(*tables, out_dir)
+
+
+def run_csv_cleaning(spark: SparkSession, folders: dict[str, str], out_dir: str) -> dict[str, str]:
+    """Clean folders of delivered CSV files, by feed; write a clean CSV file for each, of the same name.
+
+    A file that lacks a needed column is left out; the others are cleaned.
+    ``out_dir`` must be new.  ``<feed>_files`` under it tells for every file
+    whether it was loaded and which columns it lacked or had in addition.
+    """
+    paths = {}
+    for feed, folder in folders.items():
+        rows, report = delimited.read_delivered_files(spark, folder, delimited.FEED_LAYOUTS[feed], f"{out_dir}/staged/{feed}")
+        paths |= {feed: f"{out_dir}/{feed}", f"{feed}_files": f"{out_dir}/{feed}_files"}
+        _write(report, paths[f"{feed}_files"], None)
+        clean = FEED_CLEANERS[feed][0](rows)
+        written = delimited.write_delivered_files(clean, paths[feed])
+        loaded = [r["source_file"] for r in report.where("loaded").collect()]  # one row for each file
+        delimited.write_empty_files(spark, paths[feed], sorted({*loaded} - {*written}), [c for c in clean.columns if c != "source_file"])
     return paths
+
+
+CONTROL_COLUMNS = {"footfall": [S.TOTAL_POPULATION], "demographics": S.AGE_GENDER_COLUMNS, "affinity": ["brand_affinity_index"]}
+
+
+def control_totals(cleaned: dict[str, DataFrame]) -> DataFrame:
+    """Rows, screens and one summed figure per feed, file and month, to compare what was written with what was meant."""
+    out = None
+    for feed, rows in cleaned.items():
+        given = [c for c in CONTROL_COLUMNS[feed] if c in rows.columns]
+        total = F.when(F.coalesce(*given).isNotNull(), sum((F.coalesce(c, F.lit(0.0)) for c in given), F.lit(0.0)))
+        part = rows.groupBy(F.lit(feed).alias("feed"), "source_file", "year_month").agg(
+            F.count("*").alias("clean_rows"), F.count_distinct("code").alias("screens"), F.sum(total).alias("control_total"))
+        out = part if out is None else out.unionByName(part)
+    return out
