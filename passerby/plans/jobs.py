@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby import schemas as S
-from passerby.operators import audits, cleaning, sites
+from passerby.operators import audits, cleaning, consolidation, sites
 from passerby.plans.tables import AudienceTables
 from passerby.sources import delimited
 from passerby.sources.refresh import FEED_CLEANERS
@@ -35,6 +35,18 @@ def run_footfall_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> d
     return paths
 
 
+def run_footfall_consolidation(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Merge all footfall deliveries into one row per cell; write it by month, the rows without a cell, and restatements per file."""
+    t = AudienceTables(spark, data_dir)
+    paths = {"table": f"{out_dir}/consolidated_footfall", "quarantined": f"{out_dir}/quarantined_footfall",
+             "restatements": f"{out_dir}/footfall_restatements"}
+    merged = consolidation.consolidated_footfall(t.footfall, consolidation.delivery_order(t.footfall_raw))
+    _write(merged, paths["table"])
+    _write(consolidation.quarantined_footfall(t.footfall), paths["quarantined"], None)
+    _write(consolidation.restatements_by_file(spark.read.schema(merged.schema).parquet(paths["table"])), paths["restatements"], None)
+    return paths
+
+
 def run_affinity_cleaning(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Clean all affinity deliveries; write them by month with invalid codes, metric agreement and lost screens."""
     t = AudienceTables(spark, data_dir)

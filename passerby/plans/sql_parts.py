@@ -65,9 +65,9 @@ DAILY = "is_grand_total = 1 AND hour = 25"
 HOURLY = "is_grand_total = 1 AND hour BETWEEN 0 AND 23"
 
 
-def with_footfall(body: str) -> str:
-    """A statement whose body can read clean_footfall, valid_codes and footfall_valid."""
-    return f"WITH {FOOTFALL_CTES}\n{body}"
+def with_footfall(body: str, *further: str) -> str:
+    """A statement whose body can read clean_footfall, valid_codes, footfall_valid and ``further`` named tables."""
+    return "WITH " + ",\n".join([FOOTFALL_CTES, *further]) + f"\n{body}"
 
 
 def flag_sql(col: str) -> str:
@@ -109,6 +109,6 @@ site_master AS (
   FROM first_sites f LEFT JOIN inventory i ON f.site_id = i.site_id LEFT JOIN campaigns c ON f.site_id = c.site_id)"""
 
 
-def with_sites(body: str) -> str:
-    """A statement reading footfall CTEs and the site dimension (site_master)."""
-    return f"WITH {FOOTFALL_CTES},\n{SITE_CTES}\n{body}"
+def with_sites(body: str, *further: str) -> str:
+    """A statement reading footfall CTEs, the site dimension (site_master) and ``further`` named tables."""
+    return with_footfall(body, SITE_CTES, *further)
