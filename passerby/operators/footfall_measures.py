@@ -112,6 +112,18 @@ def exposure_quartiles(ratios: DataFrame) -> DataFrame:
                       F.col("q")[2].alias("p75_exposure"))
 
 
+def network_site_quartiles(ratios: DataFrame, sites: DataFrame) -> DataFrame:
+    """Exposure quartiles of each network's own sites beside those of all sites; networks without a value are listed too."""
+    networks = sites.where("network is not null").select("network", F.col("site_id").alias("code"))
+    known = ratios.where("exposure_ratio is not null").select("code", "exposure_ratio")
+    q = F.percentile(F.col("exposure_ratio"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    own = networks.join(known, "code", "left").groupBy("network").agg(F.count("exposure_ratio").alias("sites"), q.alias("q"))
+    names = [name for _, name in QUARTILE_NAMES]
+    overall = exposure_quartiles(ratios)
+    return own.select("network", "sites", *[F.get("q", F.lit(i)).alias(name) for i, name in enumerate(names)],
+                      *[overall.select(name).scalar().alias(f"all_{name}") for name in names])
+
+
 QUARTILE_NAMES = [(0.25, "p25_exposure"), (0.5, "median_exposure"), (0.75, "p75_exposure")]
 
 
@@ -188,17 +200,12 @@ def ratio_bands(ff: DataFrame) -> DataFrame:
 
 def segment_audience(ff: DataFrame) -> DataFrame:
     """Hourly population per segment of each axis and its share of the axis's segments."""
-    rows = ff.filter(F.col("hour") != S.HOUR_WHOLE_DAY)
-    vis = (rows.filter((F.col("movement_modality") == "All") & F.col("visitation_modality").isNotNull()
-                       & (F.col("visitation_modality") != "All"))
-           .groupBy(F.col("visitation_modality").alias("segment"))
-           .agg(F.sum(S.TOTAL_POPULATION).alias("population")).withColumn("axis", F.lit("visitation")))
-    mov = (rows.filter((F.col("visitation_modality") == "All") & F.col("movement_modality").isNotNull()
-                       & (F.col("movement_modality") != "All"))
-           .groupBy(F.col("movement_modality").alias("segment"))
-           .agg(F.sum(S.TOTAL_POPULATION).alias("population")).withColumn("axis", F.lit("movement")))
-    both = vis.unionByName(mov)
-    return share_of_total(both, "population", ["axis"]).select(
+    movement, visitation = F.col("movement_modality"), F.col("visitation_modality")
+    segments = (F.when((movement == "All") & (visitation != "All"), F.struct(F.lit("visitation").alias("axis"), visitation.alias("segment")))
+                .when((visitation == "All") & (movement != "All"), F.struct(F.lit("movement").alias("axis"), movement.alias("segment"))))
+    sums = ff.filter((F.col("hour") != S.HOUR_WHOLE_DAY) & segments.isNotNull()).groupBy("movement_modality", "visitation_modality").agg(
+        F.sum(S.TOTAL_POPULATION).alias("population"))
+    return share_of_total(sums.select(segments.alias("s"), "population").select("s.*", "population"), "population", ["axis"]).select(
         "axis", "segment", "population", F.col("population_share").alias("share"))
 
 
@@ -232,13 +239,19 @@ def modality_overlap(ff: DataFrame, axis: str) -> DataFrame:
                       (F.col("segment_users") > F.col("all_users")).alias("overlap"))
 
 
-def overlap_summary(movement: DataFrame, visitation: DataFrame) -> DataFrame:
-    def summ(cells: DataFrame, axis: str) -> DataFrame:
-        s = cells.agg(F.count(F.lit(1)).alias("cells"), F.count_if(F.col("overlap")).alias("cells_with_overlap"))
-        pct = F.coalesce(C.round_half_up(C.ratio(F.col("cells_with_overlap") * 100.0, "cells"), 1), F.lit(0.0))
-        return s.select(F.lit(axis).alias("axis"), F.col("cells").cast("bigint"),
-                        F.col("cells_with_overlap").cast("bigint"), pct.alias("overlap_pct"))
-    return summ(movement, "movement").unionByName(summ(visitation, "visitation"))
+def overlap_summary(ff: DataFrame) -> DataFrame:
+    """Per axis, how many hourly cells there are and in how many the segments exceed the total; one grouping serves both axes."""
+    movement, visitation, users = F.col("movement_modality"), F.col("visitation_modality"), F.col("number_of_users")
+    cells = ff.filter((F.col("hour") != S.HOUR_WHOLE_DAY) & ((movement == "All") | (visitation == "All"))).groupBy("code", "date", "radius", "hour").agg(
+        F.max(F.when((movement == "All") & (visitation == "All"), users)).alias("all"),
+        F.sum(F.when((visitation == "All") & (movement != "All"), users)).alias("movement"),
+        F.sum(F.when((movement == "All") & (visitation != "All"), users)).alias("visitation"))
+    axes = [F.struct(F.lit(a).alias("axis"), F.col(a).alias("segments"), F.col("all").alias("total")) for a in ("movement", "visitation")]
+    counts = cells.select(F.inline(F.array(*axes))).groupBy("axis").agg(
+        F.count_if(F.col("segments").isNotNull() & F.col("total").isNotNull()).alias("cells"),
+        F.count_if(F.col("segments") > F.col("total")).alias("cells_with_overlap"))
+    pct = F.coalesce(C.round_half_up(C.ratio(F.col("cells_with_overlap") * 100.0, "cells"), 1), F.lit(0.0))
+    return counts.select("axis", "cells", "cells_with_overlap", pct.alias("overlap_pct"))
 
 
 def filter_scenarios(ff: DataFrame) -> DataFrame:
@@ -263,15 +276,11 @@ def daypart_exposures(ff: DataFrame, hours: tuple[int, ...] = (7, 8, 9)) -> Data
 
 
 def orphan_codes(ff: DataFrame, valid: DataFrame) -> DataFrame:
-    gt = F.col("is_grand_total") == 1
-    agg = ff.filter(gt).groupBy("code").agg(
-        F.sum(S.TOTAL_POPULATION).alias("population_all_hours"),
-        C.sum_if(S.TOTAL_POPULATION, F.col("hour") == S.HOUR_WHOLE_DAY).alias("population_daily"),
-    )
-    codes = ff.select("code").distinct()
-    orphans = codes.join(valid, "code", "left_anti")
-    return orphans.join(agg, "code", "left").select("code", "population_all_hours", "population_daily") \
-        .orderBy("code")
+    total = F.col("is_grand_total") == 1
+    per_code = ff.groupBy("code").agg(
+        C.sum_if(S.TOTAL_POPULATION, total).alias("population_all_hours"),
+        C.sum_if(S.TOTAL_POPULATION, total & (F.col("hour") == S.HOUR_WHOLE_DAY)).alias("population_daily"))
+    return per_code.join(valid, "code", "left_anti").orderBy("code")
 
 
 def inflation_by_site_quartile(ff: DataFrame, valid: DataFrame) -> DataFrame:

@@ -43,16 +43,17 @@ TREND_METRICS = [1, 4, 5, 6, 7, 9, 10, 11, 12]
 
 
 def metric_aggregates(ff: DataFrame, by: list[str], metrics: list[Metric] = METRICS,
-                      valid: DataFrame | None = None) -> DataFrame:
+                      valid: DataFrame | None = None, all_groups: bool = False) -> DataFrame:
     """Daily and hourly values of every metric per ``by``, in two aggregation levels.
 
     Rows are first reduced per ``by`` and screen code (sums, plus counts for
     averaged metrics); only those small partial rows meet the site list, and
     a second aggregate combines them.  Metrics marked ``valid_only`` count
     listed codes only when ``valid`` (distinct codes) is given.  No fact row
-    is ever joined.
+    is ever joined.  ``all_groups`` also keeps groups without daily and hourly
+    rows, with null values.
     """
-    rows = ff.filter(C.is_daily() | C.is_hourly())
+    rows = ff if all_groups else ff.filter(C.is_daily() | C.is_hourly())
     keys = list(dict.fromkeys([*by, "code"]))
     parts = []
     for m in metrics:
@@ -103,38 +104,26 @@ def qa_measures(ff: DataFrame) -> DataFrame:
     return wide.select(*cols)
 
 
-def site_metric_matrix(ff: DataFrame, valid: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def site_metric_matrix(ff: DataFrame, valid: DataFrame) -> DataFrame:
     """Per code and metric, with an additivity band per cell.
 
-    Every code in ``codes`` (default: those of ``ff``) gets all 12 metrics,
-    even when it has no whole-day or hourly rows.
+    Every code gets all 12 metrics, even when it has no whole-day or hourly rows.
     """
-    codes = (ff if codes is None else codes).select("code").distinct()
-    wide = metric_aggregates(ff, ["code"], valid=valid)
-    wide = codes.join(wide, "code", "left")
-    long = metric_long(wide, ["code"])
+    long = metric_long(metric_aggregates(ff, ["code"], valid=valid, all_groups=True), ["code"])
     return long.select("code", "metric_sort", "qa_daily", "qa_hourly", "qa_inflation",
                        C.inflation_band("qa_inflation").alias("inflation_band"))
 
 
-def _months(ff: DataFrame) -> DataFrame:
-    return ff.filter(F.col("year_month").isNotNull()).select("year_month").distinct()
-
-
-def inflation_trend(ff: DataFrame, valid: DataFrame, months_from: DataFrame | None = None) -> DataFrame:
+def inflation_trend(ff: DataFrame, valid: DataFrame) -> DataFrame:
+    """Inflation of the charted metrics for every month that has footfall."""
     metrics = [m for m in METRICS if m.sort in TREND_METRICS]
-    months = _months(ff if months_from is None else months_from)
-    wide = months.join(metric_aggregates(ff.filter(F.col("year_month").isNotNull()), ["year_month"],
-                                         metrics, valid=valid), "year_month", "left")
+    wide = metric_aggregates(ff.filter(F.col("year_month").isNotNull()), ["year_month"], metrics, valid, all_groups=True)
     return metric_long(wide, ["year_month"], metrics).select("year_month", "metric_sort", "qa_inflation")
 
 
-def inflation_stability(ff: DataFrame, valid: DataFrame, tolerance: float = 0.10,
-                        months_from: DataFrame | None = None) -> DataFrame:
+def inflation_stability(ff: DataFrame, valid: DataFrame, tolerance: float = 0.10) -> DataFrame:
     """Months where a metric's inflation strays from its own mean level by more than ``tolerance``."""
-    months = _months(ff if months_from is None else months_from)
-    wide = months.join(metric_aggregates(ff.filter(F.col("year_month").isNotNull()), ["year_month"],
-                                         valid=valid), "year_month", "left")
+    wide = metric_aggregates(ff.filter(F.col("year_month").isNotNull()), ["year_month"], valid=valid, all_groups=True)
     long = metric_long(wide, ["year_month"]).select("metric_sort", "year_month",
                                                     F.col("qa_inflation").alias("inflation"))
     # One row per metric and month: the window holds at most 12 partitions of months.
@@ -143,3 +132,36 @@ def inflation_stability(ff: DataFrame, valid: DataFrame, tolerance: float = 0.10
     dev = C.ratio("inflation", "mean_inflation") - 1
     out = out.withColumn("deviation", dev)
     return out.withColumn("unstable", F.when(F.col("deviation").isNotNull(), F.abs("deviation") > tolerance))
+
+
+TOTAL_LEVELS = {"site": ["network", "code"], "network": ["network"], "all": []}
+
+
+def metric_totals(ff: DataFrame, sites: DataFrame) -> DataFrame:
+    """All metrics per site, network and the whole estate, by month and overall.
+
+    Every figure is worked out from the rows of its own group: averages from
+    sums and counts, ratios from the group's sums, never from figures of a
+    lower level.  ``sites`` has ``site_id`` and ``network``; codes it doesn't
+    list form a group of their own and don't count for the headline KPIs.
+    """
+    parts, combined = [], []
+    for m in METRICS:
+        for p, cond in (("d", C.is_daily()), ("h", C.is_hourly())):
+            value, place = F.when(cond, F.col(m.column).cast("double")), f"{p}{m.sort}"
+            parts += [F.sum(value).alias(f"s{place}"), F.count(value).alias(f"n{place}")]
+            counted = F.col("listed").isNotNull() if m.valid_only else F.lit(True)
+            total = F.sum(F.when(counted, F.col(f"s{place}")))
+            combined.append((C.ratio(total, F.sum(f"n{place}")) if m.how == "avg" else total).alias(place))
+    per_screen = ff.groupBy("code", "year_month").agg(*parts)
+    listed = sites.where("site_id is not null").select(F.col("site_id").alias("code"), "network", F.lit(True).alias("listed"))
+    rows = per_screen.join(listed, "code", "left")
+    levels = [F.struct(F.lit(level).alias("level"), F.lit(period).alias("period"),
+                       *[(F.col(c) if c in keys else F.lit(None).cast("string")).alias(c) for c in ("network", "code")],
+                       (F.col("year_month") if period == "month" else F.lit(None).cast("string")).alias("year_month"))
+              for level, keys in TOTAL_LEVELS.items() for period in ("month", "total")]
+    group = ["level", "period", "network", "code", "year_month"]
+    # The rows to repeat for each level are one per screen and month.
+    values = [c for c in per_screen.columns if c not in group]
+    wide = rows.select("listed", *values, F.inline(F.array(*levels))).where("period = 'total' or year_month is not null").groupBy(*group).agg(*combined)
+    return metric_long(wide, group).select(*group, "metric_sort", "metric", "qa_daily", "qa_hourly", "qa_inflation")

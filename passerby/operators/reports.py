@@ -185,17 +185,17 @@ def site_map_points(ff: DataFrame, valid: DataFrame, sites: DataFrame) -> DataFr
         F.sum("hourly_population").alias("hourly_population"), F.count_distinct("code").alias("sites"))
 
 
-def filter_options(ff: DataFrame, sites: DataFrame, ff_hours: DataFrame | None = None) -> DataFrame:
-    """Slicer values; hours come from ``ff_hours`` where given, months from ``ff``."""
+def filter_options(ff: DataFrame, sites: DataFrame) -> DataFrame:
+    """Slicer values: sites and networks from the site table, months and hours from the footfall in one pass."""
     site = sites.filter(F.col("site_id").isNotNull()).select(F.lit("site").alias("dimension"),
                                                              F.col("site_id").alias("value"))
     network = sites.filter(F.length(F.trim(F.col("network"))) > 0).select(
         F.lit("network").alias("dimension"), F.col("network").alias("value"))
-    month = ff.filter(F.col("year_month").isNotNull()).select(
-        F.lit("month").alias("dimension"), F.col("year_month").alias("value"))
-    hour = (ff if ff_hours is None else ff_hours).filter(F.col("hour").between(0, 23)).select(
-        F.lit("hour").alias("dimension"), F.format_string("%02d:00", F.col("hour")).alias("value"))
-    return site.unionByName(network).unionByName(month).unionByName(hour).distinct()
+    hour = F.when(F.col("hour").between(0, 23), F.format_string("%02d:00", F.col("hour")))
+    times = ff.select("year_month", "hour").distinct().select(F.inline(F.array(
+        F.struct(F.lit("month").alias("dimension"), F.col("year_month").alias("value")),
+        F.struct(F.lit("hour").alias("dimension"), hour.alias("value"))))).where("value is not null")
+    return site.unionByName(network).unionByName(times).distinct()
 
 
 def exposure_by_site(ratios: DataFrame, quartiles: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def _sites(df: DataFrame, sites: DataFrame, sel: Selection) -> DataFrame:
 
 
 def _by_day(sel: Selection) -> Column:
-    cond = F.lit(True)
+    """Rows of the chosen dates.  Their months are asked for as well, which prunes tables written by month."""
+    cond = _by_month(sel) if sel.date_from or sel.date_to else F.lit(True)
     if sel.date_from is not None:
         cond = cond & (F.col("date") >= F.lit(sel.date_from).cast("date"))
     if sel.date_to is not None:

@@ -138,3 +138,24 @@ def top_sites_for_audience(weighted: DataFrame, sites: DataFrame, gender: str =
     names = sites.select(F.col("site_id").alias("code"), "display_name").filter(F.col("code").isNotNull())
     return ranked.join(names, "code", "left").select(
         "code", C.site_label("code", "display_name").alias("site_label"), "audience", F.col("rank").cast("int"))
+
+
+def audience_reconciliation(wide: DataFrame, ff: DataFrame, valid: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per listed site, month and hour: does the weighted male and female audience equal the population?
+
+    A profile's percentages add up to 100, so the audience is right when one
+    profile applies.  A profile delivered in two files doubles it and fails.
+    The weight is the same for all profiles of a key, so their percentages are
+    added up first and each key is weighted once.
+    """
+    population = only_valid(hourly_weights(ff), valid).where(F.col("hour").between(0, 23)).withColumnRenamed("weight", "population")
+    applying = wide.where((F.col("movement_modality") == "All") & F.col("radius").isNotNull())
+    by_gender = [F.sum(sum((F.coalesce(S.age_column(b, g), F.lit(0.0)) for b in S.AGE_BANDS if S.age_column(b, g) in wide.columns), F.lit(0.0)))
+                 .alias(g) for g in S.GENDERS]
+    shares = applying.groupBy(*WEIGHT_KEY).agg(*by_gender, F.size(F.collect_set("source_file")).cast("bigint").alias("profiles"))
+    people = F.col("population") / 100.0
+    out = population.join(shares, WEIGHT_KEY, "left").select(
+        *WEIGHT_KEY, "population", (F.col("M") * people).alias("male"), (F.col("F") * people).alias("female"),
+        F.coalesce("profiles", F.lit(0)).alias("profiles"))
+    ratio = C.ratio(F.col("male") + F.col("female"), "population")
+    return out.withColumn("audience_ratio", ratio).withColumn("reconciles", F.abs(F.col("audience_ratio") - 1) <= tolerance)

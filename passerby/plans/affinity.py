@@ -7,10 +7,12 @@ cleaning; outliers are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from passerby.plans.sql_parts import title_sql
+from passerby.functions import columns as C
+from passerby.operators.footfall_measures import average_per_day
+from passerby.plans.sql_parts import DAILY, title_sql, with_sites
 from passerby.plans.tables import AudienceTables
 
 
@@ -47,6 +49,26 @@ def affinity_default_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("rows").cast("bigint"), F.col("screens").cast("bigint"))
 
 
+def screens_for_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand category, every listed site ranked by its audience's affinity, beside the people it brings per day."""
+    t = AudienceTables(spark, data_dir)
+    return site_ranking(t.affinity, t.site_rows, average_per_day(t.footfall_hours, t.listed_codes))
+
+
+def site_ranking(affinity: DataFrame, sites: DataFrame, per_day: DataFrame) -> DataFrame:
+    """Listed sites by mean index of their overall audience; equal sites share a rank.
+
+    Ranking orders one row per site within each category.
+    """
+    index, category = F.col("brand_affinity_index"), "brand_affinity_category_name"
+    rows = affinity.where((F.col("is_default") == 1) & F.col(category).isNotNull() & index.isNotNull())
+    labels = sites.where("site_id is not null").select(F.col("site_id").alias("code"), C.site_label("site_id", "display_name").alias("site_label"))
+    ranked = rows.groupBy(category, "code").agg(F.avg(index).alias("avg_index")).join(labels, "code").withColumn(
+        "rank", F.rank().over(Window.partitionBy(category).orderBy(F.col("avg_index").desc())))
+    people = per_day.select("code", F.col("avg_daily_total_population").alias("avg_daily_population"))
+    return ranked.join(people, "code", "left").select(category, "code", "site_label", "avg_index", "rank", "avg_daily_population")
+
+
 CLEAN_AFFINITY_BODY = f"""
 SELECT CAST(code AS VARCHAR) AS code,
   CASE WHEN year IS NOT NULL AND month IS NOT NULL THEN printf('%d-%02d', year, month) END AS year_month,
@@ -67,3 +89,12 @@ SELECT year_month, brand_affinity_category_name, avg(brand_affinity_index) AS av
   count(DISTINCT CASE WHEN brand_affinity_index IS NOT NULL THEN code END) AS screens
 FROM ({CLEAN_AFFINITY_BODY}) a WHERE is_default = 1 AND year_month IS NOT NULL
 GROUP BY year_month, brand_affinity_category_name"""
+SCREENS_FOR_BRAND_SQL = with_sites(f"""
+SELECT brand_affinity_category_name, code, code || ' - ' || coalesce(display_name, '') AS site_label, avg_index,
+  rank() OVER (PARTITION BY brand_affinity_category_name ORDER BY avg_index DESC) AS rank, avg_daily_population
+FROM (SELECT brand_affinity_category_name, code, avg(brand_affinity_index) AS avg_index FROM ({CLEAN_AFFINITY_BODY}) a
+      WHERE is_default = 1 AND brand_affinity_category_name IS NOT NULL AND brand_affinity_index IS NOT NULL GROUP BY ALL) i
+JOIN site_master ON site_id = code
+LEFT JOIN (SELECT code, avg(p) AS avg_daily_population FROM (
+  SELECT code, date, sum(extrapolated_users_2) AS p FROM clean_footfall WHERE {DAILY} AND date IS NOT NULL GROUP BY ALL) d GROUP BY code) p
+USING (code)""")

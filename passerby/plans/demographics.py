@@ -83,6 +83,12 @@ def top_sites_for_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.top_sites_for_audience(W.weighted_age(t.age_profiles, t.footfall_hours, t.listed_codes), t.site_rows)
 
 
+def audience_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the weighted audience of each listed site, month and hour equals its population."""
+    t = AudienceTables(spark, data_dir)
+    return W.audience_reconciliation(t.age_profiles, t.footfall_hours, t.listed_codes)
+
+
 # ----------------------------------------------------------------------------- reference SQL
 
 _PCT = S.AGE_GENDER_COLUMNS + S.CLASS_COLUMNS
@@ -141,8 +147,9 @@ weighted_age AS (SELECT a.*, w.weight, a.reach_pct / 100.0 * w.weight AS audienc
                  WHERE a.movement_modality = 'All' AND w.weight IS NOT NULL)"""
 
 
-def with_demographics(body: str) -> str:
-    return f"WITH {DEMOGRAPHIC_CTES}\n{body}"
+def with_demographics(body: str, *further: str) -> str:
+    """A statement reading the cleaned profiles, weights and ``further`` named tables."""
+    return "WITH " + ",\n".join([DEMOGRAPHIC_CTES, *further]) + f"\n{body}"
 
 
 CLEAN_DEMOGRAPHICS_SQL = with_demographics("SELECT * FROM clean_demographics")
@@ -227,3 +234,12 @@ SELECT z.code, names.display_name, pop.hourly_population,
   CASE WHEN genders <> 0 THEN coalesce(female, 0) / genders END AS female_share,
   {_SHARES}
 FROM z LEFT JOIN names USING (code) LEFT JOIN pop USING (code)""")
+
+AUDIENCE_RECONCILIATION_SQL = with_demographics("""
+SELECT *, abs(audience_ratio - 1) <= 0.01 AS reconciles FROM (
+  SELECT code, year_month, hour, weight AS population, male, female, coalesce(profiles, 0) AS profiles,
+    CASE WHEN weight <> 0 THEN (male + female) / weight END AS audience_ratio
+  FROM weights LEFT JOIN (
+    SELECT code, year_month, hour, sum(audience) FILTER (gender = 'M') AS male, sum(audience) FILTER (gender = 'F') AS female,
+      count(DISTINCT source_file) AS profiles FROM weighted_age GROUP BY ALL) a USING (code, year_month, hour)
+  WHERE code IN (SELECT code FROM valid_codes) AND year_month IS NOT NULL AND hour BETWEEN 0 AND 23 AND weight IS NOT NULL) r""")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.operators import footfall_measures as M
-from passerby.plans.sql_parts import DAILY, HOURLY, with_footfall
+from passerby.plans.sql_parts import DAILY, HOURLY, with_footfall, with_sites
 from passerby.plans.tables import AudienceTables
 
 
@@ -158,6 +158,20 @@ SELECT quantile_cont(exposure_ratio, 0.25) AS p25_exposure, quantile_cont(exposu
 FROM ({_EXPOSURE_BODY}) e WHERE exposure_ratio IS NOT NULL""")
 
 
+def network_site_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per network, the exposure quartiles of its own sites beside those of all sites."""
+    return M.network_site_quartiles(exposure_ratio(spark, data_dir), AudienceTables(spark, data_dir).site_rows)
+
+
+NETWORK_SITE_QUARTILES_SQL = with_sites("""
+SELECT network, count(exposure_ratio) AS sites, quantile_cont(exposure_ratio, 0.25) AS p25_exposure,
+  quantile_cont(exposure_ratio, 0.5) AS median_exposure, quantile_cont(exposure_ratio, 0.75) AS p75_exposure,
+  (SELECT quantile_cont(exposure_ratio, 0.25) FROM ratios) AS all_p25_exposure,
+  (SELECT quantile_cont(exposure_ratio, 0.5) FROM ratios) AS all_median_exposure,
+  (SELECT quantile_cont(exposure_ratio, 0.75) FROM ratios) AS all_p75_exposure
+FROM site_master LEFT JOIN ratios ON site_id = code WHERE network IS NOT NULL GROUP BY network""", f"ratios AS ({_EXPOSURE_BODY})")
+
+
 def approx_exposure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the per-site exposure ratio from a bounded-memory sketch."""
     return M.approx_exposure_quartiles(exposure_ratio(spark, data_dir))
@@ -271,9 +285,7 @@ VISITATION_OVERLAP_SQL = with_footfall(_overlap_sql("visitation_modality", "move
 
 def overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of hourly cells whose segments exceed the all-segment total, per axis."""
-    t = AudienceTables(spark, data_dir)
-    return M.overlap_summary(M.modality_overlap(t.footfall_hours, "movement_modality"),
-                             M.modality_overlap(t.footfall_hours, "visitation_modality"))
+    return M.overlap_summary(AudienceTables(spark, data_dir).footfall_hours)
 
 
 OVERLAP_SUMMARY_SQL = with_footfall(f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.operators import qa
-from passerby.plans.sql_parts import DAILY, HOURLY, with_footfall
+from passerby.plans.sql_parts import DAILY, HOURLY, with_footfall, with_sites
 from passerby.plans.tables import AudienceTables
 
 
@@ -23,19 +23,25 @@ def qa_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_metric_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code and metric: daily, hourly, inflation and an additivity band."""
     t = AudienceTables(spark, data_dir)
-    return qa.site_metric_matrix(t.footfall_hours, t.valid_codes, t.footfall)
+    return qa.site_metric_matrix(t.footfall, t.valid_codes)
 
 
 def inflation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly hourly-to-daily inflation per metric, signal metrics left out."""
     t = AudienceTables(spark, data_dir)
-    return qa.inflation_trend(t.footfall_hours, t.valid_codes, t.footfall_dates)
+    return qa.inflation_trend(t.footfall_dates, t.valid_codes)
 
 
 def inflation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months where a metric's inflation strays over 10% from its own mean level."""
     t = AudienceTables(spark, data_dir)
-    return qa.inflation_stability(t.footfall_hours, t.valid_codes, months_from=t.footfall_dates)
+    return qa.inflation_stability(t.footfall_dates, t.valid_codes)
+
+
+def metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12 metrics per site, network and overall, by month and in total, each worked out anew."""
+    t = AudienceTables(spark, data_dir)
+    return qa.metric_totals(t.footfall, t.site_rows)
 
 
 def _metric_sql(m: qa.Metric, cond: str) -> str:
@@ -90,3 +96,22 @@ for _m in [m for m in qa.METRICS if not m.valid_only]:
     _QA_COLS += [f"{_d} AS {_m.column}_daily", f"{_h} AS {_m.column}_hourly",
                  f"CASE WHEN {_d} <> 0 THEN {_h} / {_d} END AS {_m.column}_ratio"]
 QA_MEASURES_SQL = with_footfall("SELECT " + ",\n  ".join(_QA_COLS) + " FROM clean_footfall")
+
+
+def _totals_sql(level: str, period: str) -> str:
+    """One level and period of the totals; a column that doesn't group is null on every row."""
+    keys = {c: c if c in qa.TOTAL_LEVELS[level] else "CAST(NULL AS VARCHAR)" for c in ("network", "code")}
+    keys["year_month"] = "year_month" if period == "month" else "CAST(NULL AS VARCHAR)"
+    given = ", ".join(f"{v} AS {k}" for k, v in keys.items())
+    metrics = ", ".join(f"{_metric_sql(m, cond)} AS {p}{m.sort}" for m in qa.METRICS for p, cond in (("d", DAILY), ("h", HOURLY)))
+    return (f"SELECT '{level}' AS level, '{period}' AS period, {given}, {metrics} FROM placed "
+            f"WHERE {'year_month IS NOT NULL' if period == 'month' else 'TRUE'} GROUP BY ALL HAVING count(*) > 0")
+
+
+_TOTALS = "\nUNION ALL ".join(_totals_sql(level, period) for level in qa.TOTAL_LEVELS for period in ("month", "total"))
+METRIC_TOTALS_SQL = with_sites(f"""
+SELECT *, CASE WHEN qa_daily <> 0 THEN qa_hourly / qa_daily END AS qa_inflation FROM (
+""" + "\nUNION ALL ".join(
+    f"SELECT level, period, network, code, year_month, {m.sort} AS metric_sort, '{m.column}' AS metric, d{m.sort} AS qa_daily, h{m.sort} AS qa_hourly "
+    "FROM totals" for m in qa.METRICS) + ") m",
+    "placed AS (SELECT f.*, s.network FROM footfall_valid f LEFT JOIN site_master s ON f.code = s.site_id)", f"totals AS ({_TOTALS})")

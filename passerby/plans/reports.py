@@ -50,7 +50,7 @@ def site_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values offered by the report slicers: sites, networks, months and hours."""
     t = AudienceTables(spark, data_dir)
-    return R.filter_options(t.footfall_dates, t.site_rows, t.footfall_hours)
+    return R.filter_options(t.footfall_rows, t.site_rows)
 
 
 def labelled_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ SUMMER_MORNING_PEDESTRIANS = Selection(networks=("Vista Transit",), date_from="2
 def selected_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footfall under one report selection: Vista Transit sites, summer 2025, 7-9h, pedestrians."""
     t = AudienceTables(spark, data_dir)
-    return R.selected_footfall(t.footfall_hours, t.site_rows, SUMMER_MORNING_PEDESTRIANS)
+    return R.selected_footfall(t.footfall_between("2025-06-01", "2025-08-31"), t.site_rows, SUMMER_MORNING_PEDESTRIANS)
 
 
 def labelled_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pre_post_campaign_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's daily audience before, during and after an Oct-Dec 2025 flight."""
     t = AudienceTables(spark, data_dir)
-    return R.pre_post_campaign_comparison(t.footfall_hours, t.listed_codes, t.site_rows)
+    return R.pre_post_campaign_comparison(t.footfall_between("2025-07-01", "2026-03-31"), t.listed_codes, t.site_rows)
 
 
 def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +131,12 @@ def exposure_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_dimension(spark: SparkSession, data_dir: str, first: str = "2025-01-01",
                        last: str = "2026-12-31") -> DataFrame:
     """Date dimension covering the reporting years and every footfall date."""
-    ff = AudienceTables(spark, data_dir).footfall_dates
-    bounds = ff.agg(F.least(F.min("date"), F.lit(first).cast("date")).alias("lo"),
-                    F.greatest(F.max("date"), F.lit(last).cast("date")).alias("hi"))
+    return calendar_of(AudienceTables(spark, data_dir), first, last)
+
+
+def calendar_of(t: AudienceTables, first: str = "2025-01-01", last: str = "2026-12-31") -> DataFrame:
+    bounds = t.footfall_dates.agg(F.least(F.min("date"), F.lit(first).cast("date")).alias("lo"),
+                                  F.greatest(F.max("date"), F.lit(last).cast("date")).alias("hi"))
     bounds = bounds.select(F.coalesce("lo", F.lit(first).cast("date")).alias("lo"),
                            F.coalesce("hi", F.lit(last).cast("date")).alias("hi"))
     dates = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))

@@ -67,6 +67,11 @@ class AudienceTables:
             return self.footfall.filter(F.col("hour").isNotNull())
         return cleaning.clean_footfall(self.footfall_raw.filter(F.col("hour").isNotNull()), drop_empty=False)
 
+    @cached_property
+    def footfall_rows(self) -> DataFrame:
+        """Cleaned footfall, empty rows included, read without the columns a query doesn't use."""
+        return self.footfall if self.cleaned_dir else cleaning.clean_footfall(self.footfall_raw, drop_empty=False)
+
     @cached_property
     def footfall_dates(self) -> DataFrame:
         """Cleaned footfall rows that have a date, read without the columns a query doesn't use."""
@@ -75,6 +80,16 @@ class AudienceTables:
         dated = self.footfall_raw.filter(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
         return cleaning.clean_footfall(dated, drop_empty=False).filter(F.col("date").isNotNull())
 
+    def footfall_between(self, first: str, last: str) -> DataFrame:
+        """Cleaned footfall of the dates ``first`` to ``last`` (``YYYY-MM-DD``, inclusive); other years or months aren't read."""
+        dates = F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+        if self.cleaned_dir:
+            return self.footfall.filter(dates & F.col("year_month").between(first[:7], last[:7]))
+        near = F.col("year").between(int(first[:4]), int(last[:4])) & F.col("day").isNotNull()
+        if first[:4] == last[:4]:
+            near = near & F.col("month").between(int(first[5:7]), int(last[5:7]))
+        return cleaning.clean_footfall(self.footfall_raw.filter(near), drop_empty=False).filter(dates)
+
     @cached_property
     def footfall_modalities(self) -> DataFrame:
         """Cleaned footfall rows that have both modalities, read without the columns a query doesn't use."""
@@ -106,6 +121,11 @@ class AudienceTables:
         """Cleaned profiles with their age columns only."""
         return self._profiles(S.AGE_GENDER_COLUMNS)
 
+    @cached_property
+    def demographic_keys(self) -> DataFrame:
+        """Cleaned profiles without any percentages, for counting."""
+        return self._profiles([])
+
     @cached_property
     def class_profiles(self) -> DataFrame:
         """Cleaned profiles with their class columns only."""
