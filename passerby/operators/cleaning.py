@@ -235,8 +235,11 @@ def age_long(wide: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def class_long(wide: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per profile and non-null social grade, occupation or industry cell."""
+def class_long(wide: DataFrame, carry: tuple[str, ...] = (), labels: dict[str, str] | None = None) -> DataFrame:
+    """One row per profile and non-null social grade, occupation or industry cell.
+
+    ``labels`` gives names to source columns in place of the usual ones.
+    """
     class_cols = [c for c in wide.columns if any(c.startswith(p) for p, _ in S.CLASS_FAMILIES)]
     entries = [F.struct(F.lit(c).alias("source_column"), F.col(c).cast("double").alias("reach_pct"))
                for c in class_cols]
@@ -252,6 +255,6 @@ def class_long(wide: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "hour", "movement_modality", "radius",
         breakdown.alias("breakdown"),
         "source_column",
-        C.lookup_or_keep("source_column", S.CLASS_SEGMENT_LABELS).alias("segment"),
+        C.lookup_or_keep("source_column", S.CLASS_SEGMENT_LABELS | (labels or {})).alias("segment"),
         "reach_pct", "source_file", *carry,
     )

@@ -47,10 +47,17 @@ def selected_footfall(ff: DataFrame, sites: DataFrame, sel: Selection) -> DataFr
                        C.movement_group().alias("movement_group"), "visitation_modality")
 
 
-def labelled_affinity(affinity: DataFrame) -> DataFrame:
-    """Cleaned affinity rows with the short category label used on charts."""
-    return affinity.withColumn("category_short",
-                               F.trim(F.regexp_extract("brand_affinity_category_name", f"^[^{S.BRAND_CATEGORY_BREAK}]*", 0)))
+def labelled_affinity(affinity: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """Cleaned affinity rows with the short category label used on charts.
+
+    ``names`` gives labels by category; others are cut at their first comma,
+    bracket or slash.
+    """
+    category = F.col("brand_affinity_category_name")
+    short = F.trim(F.regexp_extract(category, f"^[^{S.BRAND_CATEGORY_BREAK}]*", 0))
+    for name, label in (names or {}).items():
+        short = F.when(category == name, F.lit(label)).otherwise(short)
+    return affinity.withColumn("category_short", short)
 
 
 def exposure_trend_line(scatter: DataFrame) -> DataFrame:
@@ -255,3 +262,10 @@ def viewshed_polygons(sites: DataFrame, points: int = 64) -> DataFrame:
 
     ring = F.transform(F.sequence(F.lit(0), F.lit(points)), point)
     return rows.select("site_id", ring.alias("ring"))
+
+
+def viewshed_geojson(polygons: DataFrame) -> DataFrame:
+    """Each site's viewshed as the text of a GeoJSON feature, which map tools read."""
+    geometry = F.struct(F.lit("Polygon").alias("type"), F.array("ring").alias("coordinates"))
+    feature = F.struct(F.lit("Feature").alias("type"), F.struct("site_id").alias("properties"), geometry.alias("geometry"))
+    return polygons.select("site_id", F.to_json(feature).alias("geojson"))

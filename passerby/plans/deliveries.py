@@ -69,11 +69,12 @@ _MONTHS = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','D
 MANIFEST_CTE = f"""files AS ({_manifest_feed_sql('footfall', 'footfall_raw', 'Footfall')}
   UNION ALL {_manifest_feed_sql('demographics', 'demographics_raw', 'Demographics')}
   UNION ALL {_manifest_feed_sql('affinity', 'affinity_raw', 'BrandAffinity')}),
+networks AS (SELECT *, CASE WHEN regexp_matches(source_file, 'Vista[0-9]+') THEN regexp_extract(source_file, 'Vista[0-9]+')
+    ELSE regexp_replace(source_file, '{D.NOT_NETWORK_PATTERN}', '', 'g') END AS network FROM files),
 named AS (SELECT *, CASE WHEN year IS NOT NULL AND month BETWEEN 1 AND 12
-                          AND regexp_extract(source_file, 'Vista[0-9]+') <> ''
-    THEN printf('%04d_%02d_%s_%s_%s.csv', year, month, {_MONTHS}[month], regexp_extract(source_file, 'Vista[0-9]+'),
-                word) END AS canonical_name,
-  regexp_matches(source_file, '^[0-9]{{4}}_[0-9]{{2}}_[A-Za-z]{{3}}_') AS standard FROM files),
+    THEN printf('%04d_%02d_%s_', year, month, {_MONTHS}[month]) || CASE WHEN network <> '' THEN network || '_' ELSE '' END
+      || word || '.csv' END AS canonical_name,
+  regexp_matches(source_file, '^[0-9]{{4}}_[0-9]{{2}}_[A-Za-z]{{3}}_') AS standard FROM networks),
 flagged AS (SELECT n.*, EXISTS (SELECT 1 FROM files o WHERE o.feed = n.feed AND o.source_file = n.canonical_name)
               AS taken FROM named n),
 manifest AS (SELECT feed, source_file, year, month, canonical_name,

@@ -80,9 +80,14 @@ def read_clean_table(spark: SparkSession, out_dir: str, feed: str, schema: T.Str
 
 
 def new_files(spark: SparkSession, feed: str, offered: DataFrame, out_dir: str) -> DataFrame:
-    """Offered rows of files not loaded yet."""
+    """Offered rows of files not loaded yet.
+
+    The names are found first, one for each file, and then asked for by value:
+    the scan skips the parts of a table that hold only files loaded before.
+    """
     done = read_ledger(spark, out_dir).filter((F.col("feed") == feed) & (F.col("status") == "loaded")).select("source_file")
-    return offered.join(done, "source_file", "left_anti")
+    names = [r["source_file"] for r in offered.select("source_file").distinct().join(done, "source_file", "left_anti").collect()]
+    return offered.where(F.col("source_file").isin(names))
 
 
 def write_files(feed: str, new: DataFrame, out_dir: str) -> tuple[DataFrame | None, DataFrame]:

@@ -71,16 +71,27 @@ def read_clean_stream_table(spark: SparkSession, table_dir: str, schema: T.Struc
 
 def start_daily_kpi_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, valid_codes: DataFrame,
                            totals_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Running whole-day KPI totals per listed site and month, rewritten after every batch."""
+    """Running whole-day KPI totals per listed site and month, written anew after every batch.
+
+    Each batch has a folder of its own, so readers never meet a half-written
+    table; ``read_daily_kpi_totals`` reads the newest complete one.
+    """
     clean = cleaning.clean_footfall(landing_stream(spark, landing_dir, schema))
     daily = clean.filter(C.is_daily() & F.col("year_month").isNotNull())
     daily = daily.join(valid_codes, "code", "left_semi")
     totals = daily.groupBy("code", "year_month").agg(*kpi_sums())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_dir)
+        batch.write.mode("overwrite").parquet(f"{totals_dir}/batch_{batch_id:012d}")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_daily_kpi_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
+    """The totals as of the last complete batch."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{totals_dir}/batch_*/_SUCCESS")
+    done = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in done))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from passerby import schemas as S
-from passerby.operators import audits, campaigns, footfall_measures, qa, report_model, weighting
-from passerby.operators.reports import selected_footfall, viewshed_polygons
+from passerby.operators import audits, campaigns, cleaning, footfall_measures, qa, report_model, weighting
+from passerby.operators.reports import labelled_affinity, selected_footfall, viewshed_geojson, viewshed_polygons
 from passerby.operators.selection import Selection, select_footfall
 from passerby.plans import affinity, audits as audit_plans, campaigns as campaign_plans, demographics, footfall, jobs, model
 from passerby.plans import qa as qa_plans
@@ -152,3 +154,15 @@ def test_viewsheds_are_closed_rings_of_the_given_radius(spark, sf0001):
     for r in viewshed_polygons(sites).limit(5).collect():
         ring = [tuple(p) for p in next(v for v in r if isinstance(v, list))]
         assert ring[0] == ring[-1] and len(set(ring)) >= 60
+        lon, lat = ring[0][0], (ring[0][1] + ring[32][1]) / 2
+        north = (ring[0][1] - lat) * 111_320
+        assert abs(north - sites.where(F.col("site_id") == r.site_id).first().viewing_radius_vendor) < 0.2
+        assert all(abs(((x - lon) * math.cos(math.radians(lat)) * 111_320) ** 2 + ((y - lat) * 111_320) ** 2 - north ** 2) < north + 1 for x, y in ring)
+    feature = json.loads(viewshed_geojson(viewshed_polygons(sites)).first().geojson)
+    assert feature["type"] == "Feature" and feature["geometry"]["type"] == "Polygon" and len(feature["geometry"]["coordinates"][0]) == 65
+
+
+def test_callers_can_name_categories_and_classes(spark, profiles):
+    rows = spark.createDataFrame([("Radio, Television",), ("Cafes (all)",)], "brand_affinity_category_name string")
+    assert [r.category_short for r in labelled_affinity(rows, {"Radio, Television": "Media"}).collect()] == ["Media", "Cafes"]
+    assert cleaning.class_long(profiles, labels={S.CLASS_COLUMNS[0]: "Directors"}).first().segment == "Directors"

@@ -114,7 +114,7 @@ def test_running_kpis_match_the_batch_result(spark, sf0001, footfall):
     for wave in (files[len(files) // 2:], files[: len(files) // 2]):
         footfall.filter(F.col("source_file").isin(wave)).write.mode("append").parquet(landing)
         stream.start_daily_kpi_stream(spark, landing, footfall.schema, valid, totals, ckpt).awaitTermination()
-    got = spark.read.parquet(totals).select("code", "year_month", "total_population", "pas", "ots")
+    got = stream.read_daily_kpi_totals(spark, totals).select("code", "year_month", "total_population", "pas", "ots")
     want = daily_kpis(cleaning.clean_footfall(footfall), valid)
     g, w = _rows(got), _rows(want)
     assert len(g) == len(w)
