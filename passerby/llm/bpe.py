@@ -14,9 +14,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 # How texts are split before encoding; \s means Unicode white space.
@@ -31,7 +33,7 @@ def read_ranks(lines: list[str]) -> dict[bytes, int]:
 class Vocabulary:
     """Tokens by bytes and by id, and which token may follow which."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 250_000):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
@@ -113,7 +115,7 @@ def _vocabulary(lines: tuple[str, ...]) -> Vocabulary:
 class TextEncoder:
     """Encodes whole texts piece by piece, remembering the pieces seen last."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = 100_000):
         self.vocabulary, self.remembered, self.known = vocabulary, remembered, {}
         self.pieces = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(
             r"\S", r"\P{White_Space}")).findall
@@ -132,40 +134,56 @@ class TextEncoder:
         return out
 
 
-def token_columns(docs: DataFrame, ranks_path: str) -> tuple:
-    """Two functions of a column: ``encode`` (text to ids) and ``decode`` (ids to bytes).
+class TextDecoder:
+    """Turns token ids back into bytes; needs no more than the tokens by id."""
 
-    ``ranks_path`` is read through Spark, so it may lie in any store Spark
-    reads; a vocabulary is a few megabytes.  A null text has no ids, and null
-    or no ids decode to no bytes.
-    """
-    spark = docs.sparkSession
-    lines = spark.sparkContext.broadcast(tuple(r[0] for r in spark.read.text(ranks_path).collect()))
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes_of = {rank: token for token, rank in ranks.items()}
 
-    @pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(_vocabulary(lines.value))
-        for batch in texts:
-            yield pd.Series([encoder.encode(t) for t in batch])
+    def decode(self, ids: np.ndarray | None) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, () if ids is None else ids.tolist()))
+
+
+def shared_ranks(spark: SparkSession, ranks_path: str) -> Broadcast[tuple[str, ...]]:
+    """The lines of a rank file, a few megabytes.  Only the driver needs to have the file."""
+    with open(ranks_path) as lines:
+        return spark.sparkContext.broadcast(tuple(lines))
 
-    @pandas_udf("binary")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bytes_of = _vocabulary(lines.value).bytes_of
-        for batch in ids:
-            yield pd.Series([b"".join(map(bytes_of.__getitem__, () if t is None else t.tolist())) for t in batch])
 
-    return encode, decode
+def encode_texts(docs: DataFrame, ranks_path: str, tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
+    """``docs`` (needs ``text``) with an array column of token ids; it replaces a column of that name.
 
+    ``decoded`` names a further column for the bytes that the ids stand for,
+    decoded by the same task, for checking that nothing is lost.  Null and
+    empty texts have no ids, and these decode to no bytes.
+    """
+    lines = shared_ranks(docs.sparkSession, ranks_path)
+
+    @pandas_udf("ids array<int>, bytes binary" if decoded else "ids array<int>")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = _vocabulary(lines.value)
+        encoder, decoder = TextEncoder(vocabulary), TextDecoder(vocabulary.ranks)
+        for batch in texts:
+            ids = [np.array(encoder.encode(t), np.int32) for t in batch]
+            yield pd.DataFrame({"ids": ids} | ({"bytes": [decoder.decode(i) for i in ids]} if decoded else {}))
 
-def encode_texts(docs: DataFrame, ranks_path: str, tokens: str = "tokens") -> DataFrame:
-    """``docs`` (needs ``text``) with an array column of token ids; it replaces a column of that name."""
-    encode, _ = token_columns(docs, ranks_path)
-    return docs.withColumn(tokens, encode(F.col("text")))
+    coded = encode(F.col("text"))
+    names = {tokens: "ids"} | ({decoded: "bytes"} if decoded else {})
+    others = [c for c in docs.columns if c not in names]
+    return docs.select(*[F.col(f"`{c}`") for c in others], coded.alias("coded")).select(
+        *[F.col(f"`{c}`") for c in others], *[F.col(f"coded.{field}").alias(name) for name, field in names.items()])
 
 
 def decode_texts(encoded: DataFrame, ranks_path: str, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
-    """``encoded`` with a binary column of the bytes that its token ids stand for."""
-    _, decode = token_columns(encoded, ranks_path)
+    """``encoded`` with a binary column of the bytes that its token ids stand for; it replaces a column of that name."""
+    lines = shared_ranks(encoded.sparkSession, ranks_path)
+
+    @pandas_udf("binary")
+    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoder = TextDecoder(read_ranks(list(lines.value)))
+        for batch in ids:
+            yield pd.Series([decoder.decode(i) for i in batch])
+
     return encoded.withColumn(decoded, decode(F.col(tokens)))
 
 

@@ -63,13 +63,30 @@ class QualityVoters:
         return np.clip((weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1), 0, 1)
 
 
-def fit_voters(texts: list[tuple[str, int]], dimensions: int = 48) -> QualityVoters:
+def main_axes(counts: np.ndarray, dimensions: int, rounds: int = 30, spare: int = 16) -> np.ndarray:
+    """The directions in which centred rows differ most, by block power iteration.
+
+    Each round multiplies some random directions by the rows and back, which
+    never needs more memory than the rows themselves.
+    """
+    rng = np.random.default_rng(5)
+    axes = np.linalg.qr(rng.normal(size=(counts.shape[1], dimensions + spare)))[0].astype(np.float32)
+    for _ in range(rounds):
+        axes = np.linalg.qr(counts.T @ (counts @ axes))[0]
+    order = np.linalg.eigh((counts @ axes).T @ (counts @ axes))[1][:, ::-1]
+    return axes @ order[:, :dimensions]
+
+
+def fit_voters(texts: list[tuple[str, int]], dimensions: int = 48, at_once: int = 64) -> QualityVoters:
     """Learn the latent space from labelled texts and keep them as voters."""
-    counts = text_counts(pa.array([t for t, _ in texts], pa.string()))
+    counts = np.zeros((len(texts), BINS + 1), np.float32)
+    for i in range(0, len(texts), at_once):  # a few at a time, as counting needs many times the size of the texts
+        counts[i:i + at_once] = text_counts(pa.array([t for t, _ in texts[i:i + at_once]], pa.string()))
     centre = counts.mean(axis=0) if texts else np.zeros(BINS + 1, np.float32)
-    _, axes = np.linalg.eigh((counts - centre).T @ (counts - centre)) if texts else (0, np.eye(BINS + 1))
-    voters = QualityVoters(centre, axes[:, -dimensions:].astype(np.float32), np.empty((0, dimensions), np.float32),
+    counts -= centre
+    voters = QualityVoters(centre, main_axes(counts, dimensions), np.empty((0, dimensions), np.float32),
                            np.array([label for _, label in texts], float))
+    counts += centre
     voters.vectors = voters.latent(counts)
     return voters
 

@@ -23,7 +23,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def ranks_path() -> str:
     """The rank file of the byte-level vocabulary, in the folder that TOKENIZER_DIR names."""
-    return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +47,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's token count, and digests of its ids and of the bytes they decode to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, ranks_path()).drop("text")
-    decoded = bpe.decode_texts(encoded, ranks_path())
-    return decoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+    return bpe.encode_texts(docs, ranks_path(), decoded="decoded").select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
                           bpe.ids_digest(F.col("tokens")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
