@@ -15,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from passerby.llm.hash_filter import hash_filter, marked
 from passerby.llm.ngram_join import text_slices
 from passerby.llm.shingles import ALPHANUMERIC, mixed, word_hashes
 from passerby.llm.stored import stored
 
 RUN = 5
-FILTER_BITS = 1 << 25
-BUCKET_BITS = 1 << 15  # of Spark's bitmap functions
 BROADCAST_WINDOWS = 1_000_000
 WINDOW_FIELDS = ["start", "length", "fingerprint", "window"]
 WINDOW_TYPE = "array<struct<start: int, length: int, fingerprint: long, window: long>>"
@@ -78,22 +77,6 @@ def benchmark_windows(benchmark: DataFrame, longest: int) -> DataFrame:
         "item_id", "hit.length", "hit.fingerprint", "hit.window").distinct()
 
 
-def hash_filter(hashes: DataFrame) -> np.ndarray:
-    """A fixed number of bits, set at the places of the hashes in column ``hash``; false hits only cost time."""
-    place = F.pmod("hash", F.lit(FILTER_BITS)) + 1  # Spark numbers bits from 1
-    buckets = hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = np.zeros((FILTER_BITS // BUCKET_BITS, BUCKET_BITS // 8), np.uint8)
-    for r in buckets:
-        bits[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
-    return bits.reshape(-1)
-
-
-def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, longest: int = 10) -> DataFrame:
     """Every document's words that stand in a passage of the benchmark.
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
+from passerby.llm.hash_filter import hash_filter, marked
 from passerby.llm.linking import link_members
 from passerby.llm.shingles import mixed, shingle_sets
 from passerby.llm.stored import stored
@@ -29,6 +30,8 @@ from passerby.llm.stored import stored
 # Shingles are counted in this many cells, which is enough to tell frequent ones.
 CELLS = 1 << 18
 CELL_BLOCKS = 16
+# Parts of the hash range in which a set's shingles are counted.
+SPREAD = 64
 POSTING = np.dtype([("gram", "<i8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4")])
 GROUP_BYTES = 32 << 20
 
@@ -63,7 +66,7 @@ def row_number_of() -> Column:
 
 
 def measure_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Each document's id, set size and set number, and how often each cell's shingles occur."""
+    """Each document's id, set size, number and spread, and how often each cell's shingles occur."""
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int32)
         for batch in text_slices(batches):
@@ -72,15 +75,15 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             none = pa.nulls(len(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(set_ids(grams, sizes)),
-                 none.cast(pa.int32()), none.cast(pa.binary())], columns)
+                 pa.array([s.tobytes() for s in spreads(grams, sizes)], pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], columns)
         blocks = np.split(counts, CELL_BLOCKS)
         none = pa.nulls(CELL_BLOCKS, pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(range(CELL_BLOCKS), pa.int32()),
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(CELL_BLOCKS, pa.binary()), pa.array(range(CELL_BLOCKS), pa.int32()),
                                           pa.array([b.tobytes() for b in blocks], pa.binary())], columns)
 
-    columns = ["doc_id", "row", "n_shingles", "set", "block", "counts"]
+    columns = ["doc_id", "row", "n_shingles", "set", "spread", "block", "counts"]
     seen = stored(docs.select(F.col("doc_id").cast("long"), row_number_of().alias("row"), "text").mapInArrow(
-        measured, "doc_id long, row long, n_shingles long, set long, block int, counts binary"), "shingles")
+        measured, "doc_id long, row long, n_shingles long, set long, spread binary, block int, counts binary"), "shingles")
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.int64 if len(c) == 8 * CELLS // CELL_BLOCKS else np.int32).astype(np.int64)
@@ -93,7 +96,7 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
         parts = parts.groupBy(*keys).applyInPandas(summed, "block int, part long, counts binary")
     counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(parts.collect(), key=lambda r: r["block"])]
                             or [np.zeros(CELLS, np.int64)])
-    return seen.where("block is null").select("doc_id", "row", "n_shingles", "set"), counts
+    return seen.where("block is null").select("doc_id", "row", "n_shingles", "set", "spread"), counts
 
 
 def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
@@ -155,53 +158,50 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> D
 
 def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the ``wanted`` sets, packed: ``set``, ``grams``."""
-    spark = docs.sparkSession
-    # A fixed number of cells marks the wanted sets; the join drops the few others that share a cell.
-    marked = np.zeros(1 << 20, bool)
-    marked[[r[0] for r in wanted.select(F.pmod("set", F.lit(1 << 20)).alias("cell")).distinct().collect()]] = True
-    marks = spark.sparkContext.broadcast(marked)
+    marks = docs.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(F.col("set").alias("hash"))))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             grams, sizes = shingle_sets(batch.column("text"))
             ids = set_ids(grams, sizes)
             _, once = np.unique(ids, return_index=True)
-            once = once[(sizes[once] > 0) & marks.value[ids[once] % (1 << 20)]]
+            once = once[(sizes[once] > 0) & marked(marks.value, ids[once].view(np.uint64))]
             ends = np.cumsum(sizes)
-            # Half of each hash is enough within a pair of sets.
-            short = (grams >> np.uint64(14)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[once]), pa.array([np.sort(short[ends[i] - sizes[i]:ends[i]]).tobytes() for i in once], pa.binary())],
-                ["set", "grams"])
+                [pa.array(ids[once]), pa.array([grams[ends[i] - sizes[i]:ends[i]].tobytes() for i in once], pa.binary())], ["set", "grams"])
 
-    found = docs.select("text").mapInArrow(packed, "set long, grams binary")
-    return stored(found.join(wanted, "set", "left_semi").dropDuplicates(["set"]), "sets")
+    # The filter lets a few others through, which the join drops.
+    found = docs.select("text").mapInArrow(packed, "set long, grams binary").dropDuplicates(["set"])
+    return stored(found.join(wanted, "set", "left_semi"), "sets")
 
 
-def similar(similarity: float):
-    """Column function: whether two packed sets are similar enough."""
-    @pandas_udf("boolean")
-    def judged(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
-            a, b = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-            most = (1 - similarity) / (1 + similarity) * (len(a) + len(b)) + 1e-6  # shingles that only one may have
-            # Suffix filter: sets that spread differently over the hash range differ at least by that much.
-            spread = np.abs(np.diff(np.searchsorted(a, _STEPS)) - np.diff(np.searchsorted(b, _STEPS))).sum()
-            out.append(bool(spread <= most) and len(a) + len(b) - 2 * len(np.intersect1d(a, b)) <= most)
-        return pd.Series(out, dtype=bool)
+def spreads(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles of each set lie in each part of the hash range; 255 stands for more as well."""
+    part = (grams >> np.uint64(64 - SPREAD.bit_length() + 1)).astype(np.int64)
+    counts = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * SPREAD + part, minlength=len(sizes) * SPREAD)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, SPREAD)
 
-    return judged
 
+def link_sets(docs: DataFrame, documents: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
+    """The component of every set that is linked with another: ``node``, ``component``."""
+    posts = shared_prefixes(docs, counts, similarity)
+    measured = documents.where("set <> 0").select("set", F.struct("n_shingles", "spread").alias("of")).dropDuplicates(["set"])
+    measured = stored(measured.join(posts.select("set").distinct(), "set", "left_semi"), "spreads")
 
-_STEPS = np.append(np.arange(64, dtype=np.uint64) << np.uint64(26), np.uint64(1 << 32))
+    def only_one_has(x: pd.Series, y: pd.Series) -> np.ndarray:
+        """How many shingles at most only one of two similar sets of these sizes may have."""
+        return (1 - similarity) / (1 + similarity) * (np.asarray(x, float) + np.asarray(y, float)) + 1e-6
 
+    @pandas_udf("boolean")
+    def spread_alike(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
+        # Suffix filter: sets that spread differently over the hash range differ at least by that much.
+        x, y = (np.frombuffer(b"".join(s["spread"]), np.uint8).reshape(-1, SPREAD).astype(np.int16) for s in (left, right))
+        return pd.Series(np.abs(x - y).sum(axis=1) <= only_one_has(left["n_shingles"], right["n_shingles"]))
 
-def link_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
-    """The component of every set that is linked with another: ``node``, ``component``."""
-    posts = shared_prefixes(docs, counts, similarity)
-    sets = whole_sets(docs, posts.select("set").distinct())
-    check = similar(similarity)
+    @pandas_udf("boolean")
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        sets = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(left, right))
+        return pd.Series([len(a) + len(b) - 2 * len(np.intersect1d(a, b, assume_unique=True)) <= only_one_has(len(a), len(b)) for a, b in sets], dtype=bool)
 
     def plausible(x: Column, y: Column) -> Column:
         """Length and positional filter for two postings of one shingle."""
@@ -210,9 +210,15 @@ def link_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFra
         return ((F.least(x["size"], y["size"]) >= F.greatest(x["size"], y["size"]) * similarity - 1e-6)
                 & (at_most >= needed))
 
+    def both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+        left, right = (sets.select(F.col("set").alias(x), F.col(column).alias(f"{x}_set")) for x in ("a", "b"))
+        return pairs.join(right, "b").join(left, "a")
+
     def verified(pairs: DataFrame) -> DataFrame:
-        left, right = (sets.select(F.col("set").alias(x), F.col("grams").alias(f"{x}_grams")) for x in ("a", "b"))
-        return stored(pairs.join(right, "b").join(left, "a").where(check("a_grams", "b_grams")).select("a", "b"), "similar")
+        """Whole sets are fetched only for pairs that the small spreads leave."""
+        near = stored(both(pairs, measured, "of").where(spread_alike("a_set", "b_set")).select("a", "b"), "spread-alike")
+        sets = whole_sets(docs, near.select(F.explode(F.array("a", "b")).alias("set")).distinct())
+        return stored(both(near, sets, "grams").where(similar("a_set", "b_set")).select("a", "b"), "similar")
 
     members = posts.select(F.col("gram").alias("key"), F.struct(F.col("set").alias("id"), "size", "place").alias("item"))
     return link_members(members, plausible, verified)
@@ -229,7 +235,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     texts have none, and are linked with nothing.
     """
     documents, counts = measure_sets(docs)
-    joined = link_sets(docs, counts, similarity)
+    joined = link_sets(docs, documents, counts, similarity)
     by_set = documents.where("set <> 0").groupBy("set").agg(F.min("doc_id").alias("least"))
     named = by_set.join(joined, F.col("set") == F.col("node"), "left").select(
         "set", "least", F.coalesce("component", "set").alias("component"))
