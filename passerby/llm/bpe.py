@@ -24,6 +24,9 @@ from pyspark.sql.pandas.functions import pandas_udf
 # How texts are split before encoding; \s means Unicode white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Stands for the token before the first one.
+FIRST = -1
+
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
     """Token ranks from lines of base64 token and rank."""
@@ -33,7 +36,7 @@ def read_ranks(lines: list[str]) -> dict[bytes, int]:
 class Vocabulary:
     """Tokens by bytes and by id, and which token may follow which."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 600_000):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
@@ -54,12 +57,12 @@ class Vocabulary:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
-    def follows(self, before: int | None, token: int) -> bool:
-        """Whether ``token`` may come after ``before``, or first when that is None."""
+    def follows(self, before: int, token: int) -> bool:
+        """Whether ``token`` may come after ``before``, or at the start when that is ``FIRST``."""
         if len(self.known) >= self.remembered:
             self.known.clear()
-        pair = [token] if before is None else [before, token]
-        fits = self.known[before, token] = self.merged(b"".join(self.bytes_of[t] for t in pair)) == pair
+        pair = [token] if before == FIRST else [before, token]
+        fits = self.known[before << 24 | token] = self.merged(b"".join(self.bytes_of[t] for t in pair)) == pair
         return fits
 
 
@@ -78,8 +81,8 @@ class PrefixEncoder:
         for at, (token, size) in v.endings.iter(self.data[begin:].decode("latin-1")):
             end = begin + at
             if end >= done and last[end] is None:
-                before = last[end - size] if end >= size else None
-                fits = known.get((before, token))
+                before = last[end - size] if end >= size else FIRST
+                fits = known.get(before << 24 | token)
                 if v.follows(before, token) if fits is None else fits:
                     last[end] = token
 

@@ -32,6 +32,8 @@ CELLS = 1 << 18
 CELL_BLOCKS = 16
 # Parts of the hash range in which a set's shingles are counted.
 SPREAD = 64
+# Sets from this size on are compared by whole hashes.
+LARGE_SET = 2_000
 POSTING = np.dtype([("gram", "<i8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4")])
 GROUP_BYTES = 32 << 20
 
@@ -156,6 +158,20 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> D
     return stored(packed.groupBy("group").applyInArrow(met, "gram long, set long, size int, place int"), "prefixes")
 
 
+def packed_set(grams: np.ndarray) -> bytes:
+    """A set's hashes as bytes; half of each is enough where chance matches are all but impossible."""
+    return (grams if len(grams) >= LARGE_SET else (grams >> np.uint64(32)).astype(np.uint32)).tobytes()
+
+
+def shared_shingles(left: bytes, right: bytes) -> tuple[int, int, int]:
+    """The sizes of two packed sets and how many shingles they share."""
+    large = [len(x) >= 8 * LARGE_SET for x in (left, right)]
+    a, b = (np.frombuffer(x, np.uint64 if wide else np.uint32) for x, wide in zip((left, right), large))
+    if large[0] != large[1]:
+        a, b = (x >> np.uint64(32) if wide else x for x, wide in zip((a, b), large))
+    return len(a), len(b), len(np.intersect1d(a, b))
+
+
 def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of the ``wanted`` sets, packed: ``set``, ``grams``."""
     marks = docs.sparkSession.sparkContext.broadcast(hash_filter(wanted.select(F.col("set").alias("hash"))))
@@ -168,7 +184,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             once = once[(sizes[once] > 0) & marked(marks.value, ids[once].view(np.uint64))]
             ends = np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[once]), pa.array([grams[ends[i] - sizes[i]:ends[i]].tobytes() for i in once], pa.binary())], ["set", "grams"])
+                [pa.array(ids[once]), pa.array([packed_set(grams[ends[i] - sizes[i]:ends[i]]) for i in once], pa.binary())], ["set", "grams"])
 
     # The filter lets a few others through, which the join drops.
     found = docs.select("text").mapInArrow(packed, "set long, grams binary").dropDuplicates(["set"])
@@ -200,8 +216,8 @@ def link_sets(docs: DataFrame, documents: DataFrame, counts: np.ndarray, similar
 
     @pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        sets = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(left, right))
-        return pd.Series([len(a) + len(b) - 2 * len(np.intersect1d(a, b, assume_unique=True)) <= only_one_has(len(a), len(b)) for a, b in sets], dtype=bool)
+        compared = (shared_shingles(x, y) for x, y in zip(left, right))
+        return pd.Series([bool(a + b - 2 * both <= only_one_has(a, b)) for a, b, both in compared], dtype=bool)
 
     def plausible(x: Column, y: Column) -> Column:
         """Length and positional filter for two postings of one shingle."""
