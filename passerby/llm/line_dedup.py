@@ -5,8 +5,10 @@ lie between two lines, one of ``edits`` + 1 segments is whole.  Some of these
 are counted from the start of the line and the others from its end, so that
 edits in one half don't move the segments of the other.  Lines of nearly one
 length that share a segment, and have nearly the same letters, are verified by
-banded edit distance.  Of all lines linked this way, the one in the earliest
-document stays.
+banded edit distance.  Lines linked this way are then gone through in the
+order of their documents: each stays unless it is within the allowed edits of
+one that stays already, so no chain of small edits drops a line that is unlike
+all others left.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from passerby.llm.linking import link_members
 from passerby.llm.stored import stored
@@ -52,11 +54,36 @@ def segment_keys(line: Column, allowed: Callable[[Column], Column], max_edits: i
     return F.when(size >= min_chars, F.array_distinct(F.flatten(bind(size, lambda n: F.transform(parts, lambda part: keys(n, part))))))
 
 
+def settle(lines: DataFrame, near: Callable[[Column, Column], Column], at_once: int = 16) -> DataFrame:
+    """For every line the first one that stays and is ``near`` it, which may be the line itself: ``id``, ``stays``.
+
+    ``lines`` has a group ``of`` similar lines, a struct ``first`` that orders
+    them and holds their ``id``, and the text ``line``.  In each pass the first
+    ``at_once`` open lines of every group are compared with each other, and all
+    others with those of them that stay.
+    """
+    settled, open_lines = None, stored(lines, "open-lines")
+    while not open_lines.isEmpty():
+        order = F.row_number().over(Window.partitionBy("of").orderBy("first"))
+        heads = open_lines.withColumn("turn", order).where(F.col("turn") <= at_once).groupBy("of").agg(
+            F.array_sort(F.collect_list(F.struct("first", "line"))).alias("heads"))
+        stay = F.aggregate("heads", F.slice("heads", 1, 0), lambda kept, x: F.when(
+            F.exists(kept, lambda y: near(x["line"], y["line"])), kept).otherwise(F.concat(kept, F.array(x))))
+        staying = heads.select(F.col("of").alias("group"), stay.alias("staying"))
+        judged = stored(open_lines.join(staying, F.col("of") == F.col("group")).select("of", "first", "line", F.get(
+            F.filter("staying", lambda y: near(F.col("line"), y["line"])), F.lit(0))["first"].alias("stays")), "judged-lines")
+        done = judged.where(F.col("stays").isNotNull()).select("first.id", "stays")
+        settled = done if settled is None else settled.unionAll(done)
+        open_lines = judged.where(F.col("stays").isNull()).drop("stays")
+    return lines.select("first.id", F.col("first").alias("stays")) if settled is None else settled
+
+
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 4, min_chars: int = 40, chars_per_edit: int = 30) -> DataFrame:
     """``docs`` (needs ``doc_id``, ``text``) without repeated lines, and with their number in ``lines_dropped``.
 
     Lines are compared whole and stay only where they first occur, by
-    ``doc_id`` (null last) and place.  They may differ by an edit for every
+    ``doc_id`` (null last) and place; documents that share an id, or have none,
+    come in the order of a hash of their text.  They may differ by an edit for every
     ``chars_per_edit`` characters of the shorter one, by one at least and
     ``max_edits`` at most.  Lines shorter than
     ``min_chars`` go only when they repeat exactly, as an edit can turn one
@@ -73,8 +100,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 4, min_chars: int = 40
         return F.least(F.lit(max_edits), F.greatest(F.lit(1), F.floor(size / chars_per_edit))).cast("int")
 
     keys = segment_keys(F.col("line"), allowed, max_edits, min_chars)
-    distinct = stored(lines.select("id", "doc", keys.alias("keys")).groupBy("id", "keys").agg(
-        F.min("doc").alias("doc"), F.count("*").alias("n")), "lines")
+    distinct = stored(lines.select("id", "doc", "whole", keys.alias("keys")).groupBy("id", "keys").agg(
+        F.min(F.struct("doc", "whole", "id")).alias("first"), F.count("*").alias("n")), "lines")
 
     members = distinct.select("id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -90,21 +117,22 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 4, min_chars: int = 40
         changed = reduce(add, [F.abs(x[f"n{i}"] - y[f"n{i}"]) for i in range(len(COUNTED))])
         return (F.abs(x["size"] - y["size"]) <= edits) & (changed <= 2 * edits)
 
+    def near(x: Column, y: Column) -> Column:
+        return F.call_function("levenshtein", x, y, allowed(F.least(F.length(x), F.length(y)))) >= 0
+
     def verified(pairs: DataFrame) -> DataFrame:
         left, right = (texts.select(F.col("id").alias(x), F.col("line").alias(f"{x}_line")) for x in ("a", "b"))
-        edits = allowed(F.least(F.length("a_line"), F.length("b_line")))
-        near = F.call_function("levenshtein", F.col("a_line"), F.col("b_line"), edits) >= 0
-        return stored(pairs.join(right, "b").join(left, "a").where(near).select("a", "b"), "similar-lines")
+        return stored(pairs.join(right, "b").join(left, "a").where(near(F.col("a_line"), F.col("b_line"))).select("a", "b"), "similar-lines")
 
-    linked = link_members(members, plausible, verified)
-    grouped = distinct.join(linked, F.col("id") == F.col("node"), "left").select(
-        "id", "doc", "n", F.coalesce("component", "id").alias("of"))
-    first = grouped.groupBy("of").agg(F.min(F.struct("doc", "id")).alias("stays"), F.sum("n").alias("n")).where("n > 1")
-    repeated = grouped.join(first.select("of", "stays"), "of").select("id", "stays")
+    linked = link_members(members, plausible, verified).select("node", F.col("component").alias("of"))
+    similar = distinct.select("id", "first").join(linked, F.col("id") == F.col("node")).join(texts.select("id", "line"), "id")
+    settled = settle(similar.select("of", "first", "line"), near)
+    alone = distinct.where("n > 1").join(linked, F.col("id") == F.col("node"), "left_anti").select("id", F.col("first").alias("stays"))
+    repeated = settled.unionAll(alone)
 
+    here = (F.col("stays.doc") == F.col("doc")) & (F.col("stays.whole") == F.col("whole")) & (F.col("stays.id") == F.col("id"))
     marked = lines.select("doc", "whole", "id").join(repeated, "id").groupBy("doc", "whole").agg(
-        F.collect_set(F.when((F.col("stays.doc") != F.col("doc")) | (F.col("stays.id") != F.col("id")), F.col("id"))).alias("gone"),
-        F.collect_set(F.when((F.col("stays.doc") == F.col("doc")) & (F.col("stays.id") == F.col("id")), F.col("id"))).alias("once"))
+        F.collect_set(F.when(~here, F.col("id"))).alias("gone"), F.collect_set(F.when(here, F.col("id"))).alias("once"))
     keep = [c for c in docs.columns if c.lower() not in ("text", "lines_dropped")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "text", order.alias("of_doc"), whole.alias("of_text"))
     rows = rows.join(marked, (F.col("of_doc") == F.col("doc")) & (F.col("of_text") == F.col("whole")), "left")

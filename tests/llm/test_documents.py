@@ -115,6 +115,39 @@ def test_longer_lines_may_have_more_edits(spark):
     assert [i for i in got if got[i]] == [i for i in got if i % 4 == 1]
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_stay_unless_a_staying_line_is_near(spark):
+    """Invented chains of lines, each a letter further from the first; more of them stay than one pass settles."""
+    rng, rows = random.Random(8), []
+    for _ in range(3):
+        line = "".join(rng.choice("abcdefghij klmnop") for _ in range(65)) + "."
+        for i in range(60):
+            rows.append((len(rows), line))
+            line = line[:i] + "#" + line[i + 1:]
+    stay = []
+    for i, line in rows:
+        if all(edit_distance(line, rows[j][1]) > 2 for j in stay):
+            stay.append(i)
+    assert len(stay) == 60
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_dropped = 0").collect()
+    assert sorted(r.doc_id for r in got) == stay
+
+
+def test_documents_without_an_own_id_lose_shared_lines(spark):
+    shared = "An invented line that several documents have."
+    docs = spark.createDataFrame([(i, f"{shared}\n{n}") for n, i in enumerate([None, None, None, 5, 5])], "doc_id long, text string")
+    got = [r.text for r in line_dedup.drop_repeated_lines(docs).collect()]
+    assert sum(shared in text for text in got) == 1 and {text[-1] for text in got} == set("01234")
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = [r.doc_id for r in ngram_join.one_of_each_group(documents).collect()]
     assert 100 in kept and not {101, 102, 103} & set(kept) and kept.count(0) == 1 and {200, 201, 202} <= set(kept)
