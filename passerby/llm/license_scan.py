@@ -1,10 +1,11 @@
-"""Finding licence notices: exact wording confirms them, compression decides between equals.
-
-In blocks of text around words such as "licence" or "copyright", every known
-notice with enough of its words in the block is compared word by word.  Those
-with hardly any words missing or strange ones added are reported, the better
-one where two overlap.  Among equally good ones, that is the one which shrinks
-the block most as a zstandard dictionary.
+"""Finding licence notices: compression ranks the likely licences, exact wording confirms them.
+
+The words next to each "licence", "copyright" and the like are compressed by
+themselves and with every licence's wordings as a zstandard dictionary.
+Licences that make them smaller are likely there, the more the likelier.  Their
+wordings are then compared with a wider block of text word by word, and
+reported where hardly any words are missing or added.  Where two overlap, the
+one with more words in place is right, or else the likelier.
 """
 
 from __future__ import annotations
@@ -18,66 +19,92 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
-# Short notices by licence identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0.",
-}
-CUE = re.compile(r"licen[cs]|copyright|permission|creative commons", re.IGNORECASE)
+from passerby.llm.license_texts import known_licenses
+
+# Every notice has one of these.
+CUE = re.compile(r"licen[cs]|copyright|permission|redistribut|free software|creative commons|\bcc0|\bcc[ -]by", re.IGNORECASE)
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+# Words that tell licences apart, as numbers do: a notice can't do without its own, nor have another's.
+TELLING = frozenset("mit isc bsd apache mozilla gnu general lesser affero cc cc0 by by-sa by-nd by-nc by-nc-sa by-nc-nd zero attribution "
+                    "attribution-sharealike attribution-noderivatives attribution-noncommercial "
+                    "attribution-noncommercial-sharealike attribution-noncommercial-noderivatives".split())
+NEXT_TO = 60  # characters on each side of such a word
+PADDING = b" " * 13  # zstandard never matches the last bytes of a block
 FOUND = "array<struct<license:string,start:int,end:int,missing:array<string>,added:array<string>>>"
 
 
-class NoticeFinder:
-    """Looks for notices in single texts."""
-
-    def __init__(self, notices: dict[str, str], max_changed: float = 0.1):
-        self.words = {name: [w.lower() for w in WORD.findall(text)] for name, text in notices.items()}
-        self.reach = 2 * max((len(t) for t in notices.values()), default=0)
-        self.max_changed = max_changed
-        self.packers = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items() if len(text) >= 8}
-
-    def likeliest(self, block: str) -> list[str]:
-        """Notices by how small they make the block; ties by name."""
-        data = block.lower().encode() + b" " * 13  # the last bytes of a block never match
-        return sorted(self.packers, key=lambda name: (len(self.packers[name].compress(data)), name))
-
-    def could_fit(self, name: str, here: Counter) -> bool:
-        """Whether enough of the notice's words are there, in whatever order."""
-        known = self.words[name]
-        return bool(known) and sum((Counter(known) - here).values()) <= self.max_changed * len(known)
-
-    def places(self, name: str, here: list[str]) -> Iterator[tuple]:
-        """Everywhere the notice ends among the words: changes, first word, word after the last, missing and added words."""
-        known, most = self.words[name], self.max_changed * len(self.words[name])
-        # For each beginning of the notice, the best way to end it at the current word; the latest start among equals.
-        ways = [None] * (len(known) + 1)
+def plain(word: str) -> str:
+    """A word in lower case and American spelling."""
+    return word.lower().replace("licence", "license")
+
+
+class Wording:
+    """One way to word a notice, compared with texts word by word."""
+
+    def __init__(self, text: str, max_changed: float):
+        self.words = [plain(w) for w in WORD.findall(text)]
+        self.counted = Counter(self.words)
+        tag = self.words[0].startswith("spdx")
+        self.telling = {w for w in self.words if tag or w in TELLING or w[0].isdigit()}
+        # One word in three of short wordings may differ, but no more than two; a fixed share of long ones.
+        self.most = max(min(2, len(self.words) // 3), int(max_changed * len(self.words)))
+
+    def could_fit(self, here: Counter) -> bool:
+        """Whether enough of the words are there, in whatever order."""
+        return all(w in here for w in self.telling) and sum(max(0, n - here[w]) for w, n in self.counted.items()) <= self.most
+
+    def places(self, here: list[str]) -> Iterator[tuple]:
+        """Everywhere the wording ends among the words: changes, first word, word after the last, missing and added words."""
+        # By how many words of the wording are behind: changes, latest start (negative), missing and added words.
+        ways: dict[int, tuple] = {}
         for at in range(len(here) + 1):
-            new = [(0, -at, (), ())]
-            for i, word in enumerate(known, 1):
-                options = []
-                if at and ways[i - 1] and here[at - 1] == word:
-                    options.append(ways[i - 1])
-                if at and ways[i] and ways[i][0] + 1 <= most:
-                    changes, start, missing, added = ways[i]
-                    options.append((changes + 1, start, missing, (*added, here[at - 1])))
-                if new[i - 1] and new[i - 1][0] + 1 <= most:
-                    changes, start, missing, added = new[i - 1]
-                    options.append((changes + 1, start, (*missing, word), added))
-                new.append(min(options, default=None))
+            word, new = here[at - 1] if at else None, {0: (0, -at, (), ())}
+
+            def offer(i: int, way: tuple) -> None:
+                if way[0] <= self.most and (i not in new or way < new[i]):
+                    new[i] = way
+
+            for i, (changes, start, missing, added) in ways.items():
+                if i < len(self.words) and self.words[i] == word:
+                    offer(i + 1, (changes, start, missing, added))
+                if 0 < i < len(self.words) and word not in TELLING:
+                    offer(i, (changes + 1, start, missing, (*added, word)))
+            for i, known in enumerate(self.words):
+                if i in new and known not in self.telling:
+                    changes, start, missing, added = new[i]
+                    offer(i + 1, (changes + 1, start, (*missing, known), added))
             ways = new
-            if ways[-1] and -ways[-1][1] < at:
-                changes, start, missing, added = ways[-1]
+            if len(self.words) in ways and word == self.words[-1]:
+                changes, start, missing, added = ways[len(self.words)]
                 yield changes, -start, at, list(missing), list(added)
 
+
+class NoticeFinder:
+    """Looks for notices in single texts.  ``licenses`` has the wordings of each licence."""
+
+    def __init__(self, licenses: dict[str, list[str]], max_changed: float = 0.1, least_saved: int = 4):
+        self.wordings = {name: [Wording(t, max_changed) for t in texts] for name, texts in licenses.items()}
+        self.reach = max((len(t) for texts in licenses.values() for t in texts), default=0)
+        self.least_saved = least_saved
+        self.alone, self.packers = zstandard.ZstdCompressor(level=3), {}
+        for name, texts in licenses.items():
+            content = zstandard.ZstdCompressionDict(self.packed("\n".join(texts)), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            content.precompute_compress(level=3)
+            self.packers[name] = zstandard.ZstdCompressor(level=3, dict_data=content)
+
+    @staticmethod
+    def packed(text: str) -> bytes:
+        return " ".join(plain(w) for w in WORD.findall(text)).encode() + PADDING
+
+    def likely(self, block: str) -> list[str]:
+        """Licences whose wordings make the text next to a cue smaller, those that save most first; ties by name."""
+        saved = Counter()
+        for data in {self.packed(block[max(0, cue.start() - NEXT_TO):cue.end() + NEXT_TO]) for cue in CUE.finditer(block)}:
+            size = len(self.alone.compress(data))
+            for name, packer in self.packers.items():
+                saved[name] = max(saved[name], size - len(packer.compress(data)))
+        return sorted((name for name in saved if saved[name] >= self.least_saved), key=lambda name: (-saved[name], name))
+
     def blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The surroundings of all cues; those that overlap are one block."""
         begin = end = None
@@ -91,31 +118,37 @@ class NoticeFinder:
             yield begin, end
 
     def find(self, text: str | None) -> list[tuple]:
+        """Licence, first character, character after the last, missing and added words of every notice, in order."""
         found, text = [], text or ""
         for begin, end in self.blocks(text):
             words = list(WORD.finditer(text, begin, end))
-            here = [w[0].lower() for w in words]
-            counted = Counter(here)
-            hits = [(hit, name) for name in self.words if self.could_fit(name, counted) for hit in self.places(name, here)]
-            rank = {name: i for i, name in enumerate(self.likeliest(text[begin:end]))} if hits else {}
+            here = [plain(w[0]) for w in words]
+            counted, hits = Counter(here), []
+            for rank, name in enumerate(self.likely(text[begin:end])):
+                for wording in self.wordings[name]:
+                    if wording.could_fit(counted):
+                        hits += [(len(hit[4]) + len(hit[3]) - len(wording.words), rank, hit, name) for hit in wording.places(here)]
             taken = set()
-            for (_, first, after, missing, added), name in sorted(
-                    hits, key=lambda x: (x[0][0], -len(self.words[x[1]]), rank.get(x[1], len(rank)), x[0][1:3])):
+            for _, _, (_, first, after, missing, added), name in sorted(hits):
                 if taken.isdisjoint(range(first, after)):
                     taken.update(range(first, after))
                     found.append((name, words[first].start(), words[after - 1].end(), missing, added))
         return sorted(found, key=lambda x: x[1])
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, found: str = "licenses") -> DataFrame:
+def find_licenses(docs: DataFrame, licenses: dict[str, list[str]] | None = None, found: str = "licenses") -> DataFrame:
     """``docs`` (needs ``text``) with an array of the notices found in each whole text.
 
     Each names the licence, the characters it spans, and the words it lacks or
-    adds.  Null and empty texts have none.
+    adds.  Null and empty texts have none.  ``licenses`` has a list of wordings
+    for each licence; by default, those of common ones.  A column called
+    ``found`` is replaced.
     """
+    known = known_licenses() if licenses is None else licenses
+
     @pandas_udf(FOUND)
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = NoticeFinder(notices)
+        finder = NoticeFinder(known)
         for batch in texts:
             yield pd.Series([[dict(zip(("license", "start", "end", "missing", "added"), hit)) for hit in finder.find(t)]
                              for t in batch], dtype=object)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
-from passerby.llm import bpe, license_scan, nearest, quality_votes, toxicity, url_filter
+from passerby.llm import bpe, nearest, quality_votes, toxicity, url_filter
 from passerby.llm.queries import ranks_path
 
 
@@ -69,13 +69,6 @@ def test_url_rules_and_parts(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
-def test_licence_notices_are_told_apart():
-    finder = license_scan.NoticeFinder(license_scan.NOTICES)
-    for name, text in license_scan.NOTICES.items():
-        assert [hit[0] for hit in finder.find(f"Some words before. {text} And some after it.")] == [name]
-    assert finder.find("A licence to drive is not a notice.") == [] and finder.find(None) == []
-
-
 def test_classifiers_learn_from_small_samples():
     """The texts are made up; invented insults mark the toxic ones, and symbols the poor ones."""
     rng = random.Random(2)
