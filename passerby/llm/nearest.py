@@ -1,7 +1,10 @@
 """Approximate nearest neighbours by inner product, with an adaptive scan of dimensions.
 
-Vectors are dealt to lists around centres.  A query looks through the lists
-whose centres are nearest.  There, all vectors are turned by one random
+Vectors are dealt to lists around centres.  One more component first gives all
+of them the length of the longest, and queries a zero there: this leaves inner
+products as they are, and makes the largest one the nearest vector.  A query
+looks through the lists whose centres are then nearest; how many it takes is
+measured on a sample.  There, all vectors are turned by one random
 rotation and compared a block of dimensions at a time: since rotated
 dimensions are alike, the distance over the first few predicts the whole one,
 and a candidate is given up as soon as a test finds it too far to matter.  The
@@ -26,11 +29,23 @@ class ListIndex:
 
     centres: np.ndarray
     rotation: np.ndarray
+    longest: float
+    probes: int
 
-    def nearest_lists(self, vectors: np.ndarray, n: int) -> np.ndarray:
-        far = (self.centres ** 2).sum(axis=1) - 2 * vectors @ self.centres.T
-        n = min(n, len(self.centres))
-        return np.argsort(far, axis=1, kind="stable")[:, :n].astype(np.int64)
+    def of_one_length(self, vectors: np.ndarray) -> np.ndarray:
+        rest = np.sqrt(np.maximum(0, self.longest ** 2 - (vectors ** 2).sum(axis=1)))
+        return np.column_stack([vectors, rest])
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        """The lists of every point that has the further component, nearest first."""
+        far = (self.centres ** 2).sum(axis=1) - 2 * points @ self.centres.T
+        return np.argsort(far, axis=1, kind="stable").astype(np.int64)
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        return self.nearest(self.of_one_length(vectors))[:, 0]
+
+    def lists_to_search(self, queries: np.ndarray) -> np.ndarray:
+        return self.nearest(np.column_stack([queries, np.zeros(len(queries))]))[:, :self.probes]
 
 
 def usable(vector: Column) -> Column:
@@ -39,23 +54,40 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def fit_lists(vectors: DataFrame, lists: int = 64, sample: int = 20_000, rounds: int = 8, seed: int = 7) -> ListIndex:
-    """Find list centres by k-means on about ``sample`` vectors, the only ones that reach the driver."""
-    total = vectors.count()
-    share = min(1.0, sample / max(1, total))
+def fit_lists(vectors: DataFrame, k: int, lists: int | None = None, probes: int | None = None, reach: float = 0.95,
+              list_rows: int = 1_000, sample: int = 20_000, rounds: int = 8, seed: int = 7) -> ListIndex:
+    """Find list centres by k-means on about ``sample`` vectors, the only ones that reach the driver.
+
+    By default there is a list for every ``list_rows`` vectors, though none for
+    fewer than 20 of the sample, and as many are searched as hold the share
+    ``reach`` of the ``k`` nearest in the sample.
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    size = vectors.agg(F.count("*").alias("rows"), F.max(length).alias("longest")).first()
+    share = min(1.0, sample / max(1, size["rows"]))
     rows = vectors.where(F.pmod(F.xxhash64(F.lit(seed), "vector"), F.lit(1 << 30)) < share * (1 << 30)).select("vector").distinct().collect()
     rng = np.random.default_rng(seed)
     x = np.array(sorted(r["vector"] for r in rows), dtype=np.float64)
     if len(x) == 0:
-        return ListIndex(np.zeros((1, 1)), np.eye(1))
-    centres = x[rng.choice(len(x), min(lists, len(x)), replace=False)]
+        return ListIndex(np.zeros((1, 2)), np.eye(1), 0.0, 1)
+    lists = lists or max(1, min(size["rows"] // list_rows, sample // 20))
+    index = ListIndex(np.zeros((1, 1)), np.linalg.qr(rng.normal(size=(x.shape[1],) * 2))[0], size["longest"], probes or 1)
+    points = index.of_one_length(x)
+    index.centres = points[rng.choice(len(x), min(lists, len(x)), replace=False)]
     for _ in range(rounds):
-        own = ListIndex(centres, np.eye(1)).nearest_lists(x, 1)[:, 0]
-        sums = np.zeros_like(centres)
-        np.add.at(sums, own, x)
-        n = np.bincount(own, minlength=len(centres))[:, None]
-        centres = np.where(n > 0, sums / np.maximum(n, 1), centres)
-    return ListIndex(centres, np.linalg.qr(rng.normal(size=(x.shape[1],) * 2))[0])
+        own = index.home(x)
+        sums = np.zeros_like(index.centres)
+        np.add.at(sums, own, points)
+        n = np.bincount(own, minlength=len(index.centres))[:, None]
+        index.centres = np.where(n > 0, sums / np.maximum(n, 1), index.centres)
+    if probes is None and len(x) > 1:
+        asking = rng.choice(len(x), min(len(x), 500), replace=False)
+        scores = x[asking] @ x.T
+        scores[np.arange(len(asking)), asking] = -np.inf
+        near = np.argsort(-scores, axis=1, kind="stable")[:, :min(k, len(x) - 1)]
+        turn = np.argsort(index.nearest(np.column_stack([x[asking], np.zeros(len(asking))])), axis=1)
+        index.probes = int(np.quantile(np.take_along_axis(turn, index.home(x)[near], axis=1), reach, method="higher")) + 1
+    return index
 
 
 def scan_list(ids: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, query_id: int, query: np.ndarray,
@@ -92,36 +124,42 @@ def scan_list(ids: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, query_i
     return ids[chosen][best], scores[best]
 
 
-def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int = 64, probes: int = 40,
-                    shard_rows: int = 4_000, seed: int = 7) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int | None = None,
+                    probes: int | None = None, shard_rows: int = 4_000, seed: int = 7) -> DataFrame:
     """The ``k`` nearest found for every row of ``vectors`` where ``queries`` holds.
 
     ``vectors`` needs ``vec_id`` (whole numbers) and ``embedding`` (arrays of
     one length).  Vectors without a direction, and rows without an id, take no
     part.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     inner product.  Rows that repeat an id never answer a query of that id.
+    An empty table has no answers.  ``fit_lists`` says how many ``lists`` there
+    are and how many of them, ``probes``, are searched.
     Lists of any size are split into shards of about ``shard_rows`` rows, and
     so are their queries.
     """
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
-    index = vectors.sparkSession.sparkContext.broadcast(fit_lists(rows, lists, seed=seed))
+    index = vectors.sparkSession.sparkContext.broadcast(fit_lists(rows, k, lists, probes, seed=seed))
+
+    @pandas_udf("bigint")
+    def home_of(batch: pd.Series) -> pd.Series:
+        return pd.Series(index.value.home(np.stack(batch))) if len(batch) else batch
 
     @pandas_udf("array<bigint>")
-    def lists_of(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(index.value.nearest_lists(np.stack(batch), probes))) if len(batch) else batch
+    def searched_by(batch: pd.Series) -> pd.Series:
+        return pd.Series(list(index.value.lists_to_search(np.stack(batch)))) if len(batch) else batch
 
-    placed = rows.withColumn("lists", lists_of("vector"))
-    stored_in, asked = F.col("lists")[0], F.explode(F.when(F.col("asks"), F.col("lists")))
+    placed, asking_rows = rows.withColumn("home", home_of("vector")), rows.where("asks").withColumn("lists", searched_by("vector"))
+    stored_in, asked = F.col("home"), F.explode("lists")
     counted = placed.select(stored_in.alias("list"), F.lit(1).alias("held"), F.lit(0).alias("asked")).unionAll(
-        placed.select(asked.alias("list"), F.lit(0), F.lit(1)))
+        asking_rows.select(asked.alias("list"), F.lit(0), F.lit(1)))
     sizes = F.broadcast(counted.groupBy("list").agg(  # one row for each list
         F.greatest(F.lit(1), F.ceil(F.sum("held") / shard_rows)).alias("shards"),
         F.greatest(F.lit(1), F.ceil(F.sum("asked") / shard_rows)).alias("turns")))
     salt = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(1 << 40))
     held = placed.select("vec_id", "vector", stored_in.alias("list")).join(sizes, "list").select(
         "vec_id", "vector", "list", F.pmod(salt, "shards").alias("shard"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
-    asking = placed.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), asked.alias("list"),
+    asking = asking_rows.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), asked.alias("list"),
                            salt.alias("salt")).join(sizes, "list").select(
         "query_id", "query", "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"), F.pmod("salt", "turns").alias("turn"))
 

@@ -55,6 +55,20 @@ def test_nearest_vectors_find_most_true_neighbours(spark):
     assert hits >= 0.9 * 20 * len(got)
 
 
+def test_nearest_of_vectors_that_differ_in_length(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(6_000, 16)) * np.exp(rng.normal(size=(6_000, 1)) / 2)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.nearest_vectors(table, F.col("vec_id") % 20 == 0, lists=64).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = x[::20] @ x.T
+    scores[np.arange(300), np.arange(0, 6_000, 20)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(got[20 * q] & set(near)) for q, near in enumerate(true)) >= 0.9 * 20 * 300
+    assert nearest.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
 def test_url_rules_and_parts(spark):
     rules = {"org/": "allow", "example.org/en/1": "block"}
     urls = {"http://A.Example.org/en/12?x=1": ("a.example.org", "/en/12", "example.org/en/1", "block"),
