@@ -2,9 +2,10 @@
 
 The words next to each "licence", "copyright" and the like are compressed by
 themselves and with every licence's wordings as a zstandard dictionary.
-Licences that make them smaller are likely there, the more the likelier.  Their
-wordings are then compared with a wider block of text word by word, and
-reported where hardly any words are missing or added.  Where two overlap, the
+The smaller a licence makes them, the likelier it is there.  In that order,
+wordings are compared with a wider block of text word by word, and reported
+where hardly any words are missing or added; even the least likely is compared,
+as a short notice may save no byte.  Where two overlap, the
 one with more words in place is right, or else the likelier.
 """
 
@@ -82,10 +83,9 @@ class Wording:
 class NoticeFinder:
     """Looks for notices in single texts.  ``licenses`` has the wordings of each licence."""
 
-    def __init__(self, licenses: dict[str, list[str]], max_changed: float = 0.1, least_saved: int = 4):
+    def __init__(self, licenses: dict[str, list[str]], max_changed: float = 0.1):
         self.wordings = {name: [Wording(t, max_changed) for t in texts] for name, texts in licenses.items()}
         self.reach = max((len(t) for texts in licenses.values() for t in texts), default=0)
-        self.least_saved = least_saved
         self.alone, self.packers = zstandard.ZstdCompressor(level=3), {}
         for name, texts in licenses.items():
             content = zstandard.ZstdCompressionDict(self.packed("\n".join(texts)), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -97,13 +97,13 @@ class NoticeFinder:
         return " ".join(plain(w) for w in WORD.findall(text)).encode() + PADDING
 
     def likely(self, block: str) -> list[str]:
-        """Licences whose wordings make the text next to a cue smaller, those that save most first; ties by name."""
+        """All licences by how much smaller their wordings make the text next to a cue; ties by name."""
         saved = Counter()
         for data in {self.packed(block[max(0, cue.start() - NEXT_TO):cue.end() + NEXT_TO]) for cue in CUE.finditer(block)}:
             size = len(self.alone.compress(data))
             for name, packer in self.packers.items():
                 saved[name] = max(saved[name], size - len(packer.compress(data)))
-        return sorted((name for name in saved if saved[name] >= self.least_saved), key=lambda name: (-saved[name], name))
+        return sorted(saved, key=lambda name: (-saved[name], name))
 
     def blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The surroundings of all cues; those that overlap are one block."""
