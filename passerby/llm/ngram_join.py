@@ -3,8 +3,8 @@
 Two documents are linked when their sets have a Jaccard similarity of at least
 ``similarity``.  Such sets must share one of their first few shingles when all
 are sorted alike, rarest first, so only those prefixes are joined.  Length and
-position rule out most pairs, the spread of the rest of the sets rules out
-more, and the others are verified once on the whole sets.
+position rule out most pairs, small sketches of the whole sets rule out nearly
+all others that are not similar, and the rest is verified on the whole sets.
 
 Documents with equal sets count as one.  Sets that share a shingle are first
 compared with one of them; only those that this leaves unconnected are then
@@ -30,8 +30,8 @@ from passerby.llm.stored import stored
 # Shingles are counted in this many cells, which is enough to tell frequent ones.
 CELLS = 1 << 18
 CELL_BLOCKS = 16
-# Parts of the hash range in which a set's shingles are counted.
-SPREAD = 64
+# A set's sketch has a bit for every shingle or more, within these limits; both are powers of two.
+SKETCH_BITS = (64, 1 << 13)
 # Sets from this size on are compared by whole hashes.
 LARGE_SET = 2_000
 POSTING = np.dtype([("gram", "<i8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4")])
@@ -68,7 +68,7 @@ def row_number_of() -> Column:
 
 
 def measure_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Each document's id, set size, number and spread, and how often each cell's shingles occur."""
+    """Each document's id, set size, number and sketch, and how often each cell's shingles occur."""
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int32)
         for batch in text_slices(batches):
@@ -77,15 +77,15 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             none = pa.nulls(len(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(set_ids(grams, sizes)),
-                 pa.array([s.tobytes() for s in spreads(grams, sizes)], pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], columns)
+                 pa.array(sketches(grams, sizes), pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], columns)
         blocks = np.split(counts, CELL_BLOCKS)
         none = pa.nulls(CELL_BLOCKS, pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(CELL_BLOCKS, pa.binary()), pa.array(range(CELL_BLOCKS), pa.int32()),
                                           pa.array([b.tobytes() for b in blocks], pa.binary())], columns)
 
-    columns = ["doc_id", "row", "n_shingles", "set", "spread", "block", "counts"]
+    columns = ["doc_id", "row", "n_shingles", "set", "sketch", "block", "counts"]
     seen = stored(docs.select(F.col("doc_id").cast("long"), row_number_of().alias("row"), "text").mapInArrow(
-        measured, "doc_id long, row long, n_shingles long, set long, spread binary, block int, counts binary"), "shingles")
+        measured, "doc_id long, row long, n_shingles long, set long, sketch binary, block int, counts binary"), "shingles")
 
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.int64 if len(c) == 8 * CELLS // CELL_BLOCKS else np.int32).astype(np.int64)
@@ -98,7 +98,7 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
         parts = parts.groupBy(*keys).applyInPandas(summed, "block int, part long, counts binary")
     counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(parts.collect(), key=lambda r: r["block"])]
                             or [np.zeros(CELLS, np.int64)])
-    return seen.where("block is null").select("doc_id", "row", "n_shingles", "set", "spread"), counts
+    return seen.where("block is null").select("doc_id", "row", "n_shingles", "set", "sketch"), counts
 
 
 def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
@@ -191,28 +191,44 @@ def whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored(found.join(wanted, "set", "left_semi"), "sets")
 
 
-def spreads(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles of each set lie in each part of the hash range; 255 stands for more as well."""
-    part = (grams >> np.uint64(64 - SPREAD.bit_length() + 1)).astype(np.int64)
-    counts = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * SPREAD + part, minlength=len(sizes) * SPREAD)
-    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, SPREAD)
+def sketches(grams: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set, a bit for every part of the hashes: whether an odd number of its shingles lies there.
+
+    A shingle that only one of two sets has changes one bit, so two sketches
+    never differ in more bits than their sets in shingles.
+    """
+    bits = np.clip(1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), *SKETCH_BITS)
+    ends = np.cumsum(bits)
+    place = np.repeat(ends - bits, sizes) + (grams & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(place, minlength=bits.sum()) & 1).astype(np.uint8)).tobytes()
+    return [packed[(end - n) // 8:end // 8] for end, n in zip(ends.tolist(), bits.tolist())]
+
+
+def differing_bits(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """In how many bits two sketches differ, pair by pair; the longer one is folded to the other's length."""
+    found = np.zeros(len(left), np.int64)
+    lengths = pd.DataFrame({"x": left.map(len).to_numpy(), "y": right.map(len).to_numpy()})
+    for (x_length, y_length), rows in lengths.groupby(["x", "y"]).indices.items():
+        shared = min(x_length, y_length)
+        x, y = (np.bitwise_xor.reduce(np.frombuffer(b"".join(s.iloc[rows]), np.uint64).reshape(len(rows), -1, shared // 8), axis=1)
+                for s in (left, right))
+        found[rows] = np.bitwise_count(x ^ y).sum(axis=1)
+    return found
 
 
 def link_sets(docs: DataFrame, documents: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
     """The component of every set that is linked with another: ``node``, ``component``."""
     posts = shared_prefixes(docs, counts, similarity)
-    measured = documents.where("set <> 0").select("set", F.struct("n_shingles", "spread").alias("of")).dropDuplicates(["set"])
-    measured = stored(measured.join(posts.select("set").distinct(), "set", "left_semi"), "spreads")
+    measured = documents.where("set <> 0").select("set", F.struct("n_shingles", "sketch").alias("of")).dropDuplicates(["set"])
+    measured = stored(measured.join(posts.select("set").distinct(), "set", "left_semi"), "sketches")
 
     def only_one_has(x: pd.Series, y: pd.Series) -> np.ndarray:
         """How many shingles at most only one of two similar sets of these sizes may have."""
         return (1 - similarity) / (1 + similarity) * (np.asarray(x, float) + np.asarray(y, float)) + 1e-6
 
     @pandas_udf("boolean")
-    def spread_alike(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
-        # Suffix filter: sets that spread differently over the hash range differ at least by that much.
-        x, y = (np.frombuffer(b"".join(s["spread"]), np.uint8).reshape(-1, SPREAD).astype(np.int16) for s in (left, right))
-        return pd.Series(np.abs(x - y).sum(axis=1) <= only_one_has(left["n_shingles"], right["n_shingles"]))
+    def sketched_alike(left: pd.DataFrame, right: pd.DataFrame) -> pd.Series:
+        return pd.Series(differing_bits(left["sketch"], right["sketch"]) <= only_one_has(left["n_shingles"], right["n_shingles"]))
 
     @pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -231,8 +247,8 @@ def link_sets(docs: DataFrame, documents: DataFrame, counts: np.ndarray, similar
         return pairs.join(right, "b").join(left, "a")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """Whole sets are fetched only for pairs that the small spreads leave."""
-        near = stored(both(pairs, measured, "of").where(spread_alike("a_set", "b_set")).select("a", "b"), "spread-alike")
+        """Whole sets are fetched only for pairs that the sketches leave."""
+        near = stored(both(pairs, measured, "of").where(sketched_alike("a_set", "b_set")).select("a", "b"), "sketched-alike")
         sets = whole_sets(docs, near.select(F.explode(F.array("a", "b")).alias("set")).distinct())
         return stored(both(near, sets, "grams").where(similar("a_set", "b_set")).select("a", "b"), "similar")
 

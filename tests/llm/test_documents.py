@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,20 @@ def test_copies_of_one_text_do_not_pile_up_in_a_group(spark, monkeypatch):
     assert [tuple(r) for r in found] == [(0, 96, 4000)]
 
 
+def test_sketches_tell_large_sets_apart_without_losing_similar_ones():
+    rng = np.random.default_rng(4)
+    for size in (1, 70, 3000, 9000):
+        grams = rng.integers(0, 1 << 63, 2 * size, np.uint64)
+        for shared in (0, size // 2, size - size // 7, size):
+            sets = [grams[:size], grams[size - shared:2 * size - shared - size // 9]]
+            x, y = ngram_join.sketches(np.concatenate(sets), np.array([len(s) for s in sets]))
+            differing = len(np.setxor1d(*sets))
+            bits = ngram_join.differing_bits(pd.Series([x, y]), pd.Series([y, x]))
+            assert bits[0] == bits[1] <= differing
+            if shared <= size // 2 and size >= 3000:
+                assert bits[0] > (len(sets[0]) + len(sets[1])) / 7  # more than sets of 0.75 similarity may differ by
+
+
 def test_quality_counts_match_plain_python(documents):
     text = " ".join(f"w{i % 9} x" for i in range(60)) + "\na b\n\na b\n# $ <x>"
     docs = documents.select("doc_id", "text").unionAll(documents.sparkSession.createDataFrame([(900, text)], "doc_id long, text string"))
