@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from passerby.llm.bpe import encode_texts
 from passerby.llm.line_dedup import drop_repeated_lines
 from passerby.llm.mixing import mix_sources
-from passerby.llm.ngram_join import one_of_each_group
+from passerby.llm.ngram_join import one_of_each_group, row_number_of
 from passerby.llm.quality_rules import judge_quality
 from passerby.llm.queries import ranks_path, table
 from passerby.llm.stored import stored
@@ -35,9 +35,16 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, rounded to whole documents."""
+    """Each document as often as the mix of sources takes it, rounded to whole documents.
+
+    The mix is worked out without carrying the texts along.  No two documents
+    that come here agree in both id and text, so a hash of these finds them again.
+    """
+    mixed = mix_sources(docs.withColumn("mixed_row", row_number_of()), keep=["mixed_row"])
     copies = F.round(F.col("mix.taken") / F.greatest(F.col("mix.size"), F.lit(1))).cast("int")
-    return mix_sources(docs).where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
+    taken = mixed.select("mixed_row", copies.alias("copies")).where("copies > 0")
+    return docs.withColumn("mixed_row", row_number_of()).join(taken, "mixed_row").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from passerby.llm import line_dedup, mixing, ngram_join, quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,6 +98,24 @@ def test_mix_meets_its_targets(documents):
     assert Counter(rows) == Counter(again)
 
 
+def test_documents_are_mixed_without_moving_their_texts(spark, documents, monkeypatch):
+    docs = documents.dropDuplicates(["doc_id", "text"])
+    expected = Counter()
+    for r in mixing.mix_sources(docs).collect():
+        expected[r.doc_id, r.text] += int(r.mix.taken / max(r.mix.size, 1) + 0.5)
+    carried = []
+
+    def watched(*args, **kwargs):
+        mixed = mixing.mix_sources(*args, **kwargs)
+        carried.extend(mixed.columns)
+        return mixed
+
+    monkeypatch.setattr(corpus_pipeline, "mix_sources", watched)
+    got = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert got.columns == docs.columns and Counter((r.doc_id, r.text) for r in got.collect()) == +expected
+    assert carried and "text" not in carried
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_lines_within_edits_are_dropped(spark, edits):
     line = "A made-up line that is long enough to be compared with others."
