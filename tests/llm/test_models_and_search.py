@@ -24,6 +24,29 @@ def test_tokens_equal_a_plain_encoder_and_decode_back(documents):
         assert r.tokens == plain.encode_ordinary(r.text or "") and bytes(r.decoded) == (r.text or "").encode()
 
 
+def test_a_large_batch_of_texts_is_encoded_a_few_at_a_time():
+    with open(ranks_path()) as f:
+        words = bpe.Vocabulary(bpe.read_ranks(f.readlines()))
+    texts = [None, "", *[f"text {i} of many" for i in range(2_000)]]
+    encoder = bpe.TextEncoder(words, remembered=100)
+    parts = bpe.coded_parts(pa.array(texts), encoder, bpe.TextDecoder(words.ranks))
+    first = next(parts)
+    assert len(first) <= 256 and " 1999" not in encoder.known
+    rows = [*first.to_pylist(), *(r for part in parts for r in part.to_pylist())]
+    assert [r["bytes"].decode() for r in rows] == [t or "" for t in texts]
+    assert len(encoder.known) + len(encoder.known.older) <= 100
+
+
+def test_tokens_follow_each_other_where_merging_leaves_them_apart():
+    with open(ranks_path()) as f:
+        words = bpe.Vocabulary(bpe.read_ranks(f.readlines()))
+    rng = random.Random(8)
+    some = [t for t in rng.sample(sorted(words.bytes_of), 400) if len(words.bytes_of[t]) < 5] + list(range(97, 110))
+    pairs = [(a, b) for a in some for b in some]
+    assert {words.follows(*p) for p in pairs} == {True, False}
+    assert all(words.follows(a, b) == (words.merged(words.bytes_of[a] + words.bytes_of[b]) == [a, b]) for a, b in pairs)
+
+
 def test_edits_keep_the_encoding_right():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as f:
         words = bpe.Vocabulary(bpe.read_ranks(f.readlines()))
