@@ -149,11 +149,11 @@ def run_csv_cleaning(spark: SparkSession, folders: dict[str, str], out_dir: str)
     """
     paths = {}
     for feed, folder in folders.items():
-        rows, report = delimited.read_delivered_files(spark, folder, delimited.FEED_LAYOUTS[feed], f"{out_dir}/staged/{feed}")
+        rows, report = delimited.read_delivered_files(spark, folder, delimited.FEED_LAYOUTS[feed])
         paths |= {feed: f"{out_dir}/{feed}", f"{feed}_files": f"{out_dir}/{feed}_files"}
         _write(report, paths[f"{feed}_files"], None)
         clean = FEED_CLEANERS[feed][0](rows)
-        written = delimited.write_delivered_files(clean, paths[feed])
+        written = delimited.write_delivered_files(clean, paths[feed], as_read=feed != "demographics")  # profiles are grouped
         loaded = [r["source_file"] for r in report.where("loaded").collect()]  # one row for each file
         delimited.write_empty_files(spark, paths[feed], sorted({*loaded} - {*written}), [c for c in clean.columns if c != "source_file"])
     return paths

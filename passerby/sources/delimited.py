@@ -5,8 +5,9 @@ another separator, stray spaces or a byte-order mark.  Only the headers are
 read up front.  Files with the same header are then scanned together, and a
 file that lacks a needed column is left out and reported.
 
-The rows are first written as Parquet.  That gives every row its place in its
-file, and later steps read only the columns they use.
+A file is read by one task, which counts its rows, so each knows its place in
+its file.  Rows that stay where they were read are written back without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,13 +119,30 @@ def parsed(text: Column, kind: str) -> Column:
     return F.coalesce(text.try_cast(kind), F.when(number == F.floor(number), number.try_cast(kind)))
 
 
-def read_delivered_files(spark: SparkSession, folder: str, layout: Layout, staging: str) -> tuple[DataFrame, DataFrame]:
+def places_in_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The place of every row in its file, from 0, given the file names of all rows that a task reads."""
+    current, seen = None, 0
+    for names in batches:
+        if len(names):
+            codes = names.dictionary_encode().indices.to_numpy()
+            starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            places = np.arange(len(codes)) - np.repeat(starts, np.diff(np.append(starts, len(codes))))
+            if names[0].as_py() == current:
+                places[:starts[1] if len(starts) > 1 else None] += seen
+            current, seen = names[-1].as_py(), int(places[-1]) + 1
+            yield pa.array(places, pa.int64())
+        else:
+            yield pa.array([], pa.int64())
+
+
+def read_delivered_files(spark: SparkSession, folder: str, layout: Layout, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows of all text files in ``folder``, and a report with a row for each file.
 
     The rows have every column of the layout, others that files hold, and
     ``source_file`` and ``line_no``: the file's name and the record's place in
     it, the header being 1.  Columns are bound by name.  Empty fields are null.
-    ``staging`` is a new folder for the rows as text.
+    ``staging`` is a new folder for the rows as text, which saves reading the
+    files again when the rows are used more than once.
 
     The report tells which files were loaded, which columns they lack or have
     beyond the layout, and why a file was not loaded.  A file is read by one
@@ -139,36 +159,40 @@ def read_delivered_files(spark: SparkSession, folder: str, layout: Layout, stagi
         if problem is None:
             layouts[separator, tuple(names)].append(re.sub(r"([][{}*?\\])", r"\\\1", path.toString()))  # no patterns
     columns = dict(layout.types)
-    text = spark.createDataFrame([], "source_file string, at bigint")
+    text = spark.createDataFrame([], "source_file string, place bigint")
+    # Not deterministic, as it depends on the rows before: no filter may be moved ahead of it.
+    place = F.arrow_udf(places_in_files, "bigint").asNondeterministic()
     for (separator, names), same in sorted(layouts.items()):
         columns |= {c: layout.other for c in names if c not in columns}
         schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
         rows = spark.read.options(**TEXT_FORMAT, sep=separator).schema(schema).csv(same)
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        text = text.unionByName(rows.select("*", name.alias("source_file"), F.monotonically_increasing_id().alias("at")), allowMissingColumns=True)
-    text.write.parquet(staging)
-    text = spark.read.schema(text.schema).parquet(staging)
-    first = text.groupBy("source_file").agg(F.min("at").alias("first"))  # one row for each file
+        text = text.unionByName(rows.select("*", name.alias("source_file")).withColumn("place", place("source_file")), allowMissingColumns=True)
+    if staging:
+        text.write.parquet(staging)
+        text = spark.read.schema(text.schema).parquet(staging)
     present = set(text.columns)
-    rows = text.join(first, "source_file").select(
+    rows = text.select(
         *[parsed(F.nullif(F.col(c), F.lit("")), t).alias(c) if c in present else F.lit(None).cast(t).alias(c) for c, t in columns.items()],
-        "source_file", (F.col("at") - F.col("first") + 2).alias("line_no"))
+        "source_file", (F.col("place") + 2).alias("line_no"))
     return rows, spark.createDataFrame(report, FILE_REPORT)
 
 
-def write_delivered_files(df: DataFrame, folder: str, columns: list[str] | None = None) -> list[str]:
+def write_delivered_files(df: DataFrame, folder: str, columns: list[str] | None = None, as_read: bool = False) -> list[str]:
     """Write a CSV file for every ``source_file``, named like it, and return the names.
 
     A file holds ``columns`` (all but its name, if not given) in the order of
     ``line_no``, where there is one.  A file that exists already is never
-    replaced but raises an error.
+    replaced but raises an error.  ``as_read`` tells that the rows are still in
+    the tasks that read them from delivered files, each file in one, so they
+    need no shuffle.
     """
     spark = df.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     parts = path(folder, "_parts")
     order = [c for c in ("source_file", "line_no") if c in df.columns]
     columns = columns or [c for c in df.columns if c != "source_file"]
-    rows = df.repartition("source_file").sortWithinPartitions(*order).select("source_file", *columns)
+    rows = (df if as_read else df.repartition("source_file")).sortWithinPartitions(*order).select("source_file", *columns)
     rows.write.options(**TEXT_FORMAT).partitionBy("source_file").csv(parts.toString())
     fs, groups = _files_in(spark, parts.toString())
     names = []

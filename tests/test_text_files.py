@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,27 @@ def test_headers_separators_and_quoted_text(spark, tmp_path):
     assert "unnamed_3" in rows.columns and report.where("loaded").count() == 2
 
 
+def test_rows_are_counted_file_by_file_across_batches():
+    batches = [["a", "a"], ["a", "b", "b", "c"], [], ["c"], ["c", "d"], ["e"]]
+    places = delimited.places_in_files(pa.array(b, pa.string()) for b in batches)
+    assert [p.to_pylist() for p in places] == [[0, 1], [2, 0, 1, 0], [], [1], [2, 0], [0]]
+
+
+def test_cleaning_keeps_rows_where_they_were_read_and_their_places(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    columns = S.FOOTFALL_DELIVERED
+    for n in range(5):  # every other row is empty, and cleaning drops it
+        full = dict(hour=8, day=1, month=3, year=2025, movement_modality="ALL", visitation_modality="ALL", number_of_users=3)
+        lines = [footfall_line(columns, code=n, **(full if i % 2 else {})) for i in range(30)]
+        (tmp_path / "in" / f"{n}.csv").write_text("\n".join([",".join(columns), *lines]) + "\n")
+    rows, _ = delimited.read_delivered_files(spark, str(tmp_path / "in"), delimited.FEED_LAYOUTS["footfall"])
+    clean = jobs.FEED_CLEANERS["footfall"][0](rows)
+    assert "Exchange" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert delimited.write_delivered_files(clean, f"{tmp_path}/out", as_read=True) == [f"{n}.csv" for n in range(5)]
+    written = delimited.read_written_files(spark, f"{tmp_path}/out", clean)
+    assert sorted((r.source_file, r.line_no) for r in written.collect()) == [(f"{n}.csv", i) for n in range(5) for i in range(3, 32, 2)]
+
+
 def test_values_that_cannot_be_read_are_null(spark):
     texts = spark.createDataFrame([("183.0",), ("7",), ("7.5",), ("x",), (" 9 ",), ("9007199254740993",)], "t string")
     assert [r[0] for r in texts.select(delimited.parsed(F.col("t"), "bigint")).collect()] == [183, 7, None, None, 9, 9007199254740993]
