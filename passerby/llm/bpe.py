@@ -119,13 +119,13 @@ class PrefixEncoder:
         v, last, done = self.vocabulary, self.last, len(self.data)
         self.data += more
         last.extend([None] * len(more))
-        known, begin = v.known, max(0, done + 1 - v.longest)
+        known, follows, begin = v.known.get, v.follows, max(0, done + 1 - v.longest)
         for at, (token, size) in v.endings.iter(self.data[begin:].decode("latin-1")):
             end = begin + at
-            if end >= done and last[end] is None:
+            if last[end] is None:
                 before = last[end - size] if end >= size else FIRST
-                fits = known.get(before << 24 | token)
-                if v.follows(before, token) if fits is None else fits:
+                fits = known(before << 24 | token)
+                if fits or fits is None and follows(before, token):
                     last[end] = token
 
     def replace(self, start: int, end: int, new: bytes) -> None:
@@ -145,10 +145,11 @@ class PrefixEncoder:
                 break
 
     def tokens(self) -> list[int]:
-        out, end = [], len(self.data)
+        out, end, last, bytes_of = [], len(self.data), self.last, self.vocabulary.bytes_of
         while end:
-            out.append(self.last[end - 1])
-            end -= len(self.vocabulary.bytes_of[out[-1]])
+            token = last[end - 1]
+            out.append(token)
+            end -= len(bytes_of[token])
         return out[::-1]
 
 
@@ -174,7 +175,7 @@ class KnownPieces(dict):
 class TextEncoder:
     """Encodes whole texts piece by piece, remembering the pieces seen last."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = 500_000):
         self.vocabulary, self.known = vocabulary, KnownPieces(vocabulary, remembered)
         self.ascii_pieces = re.compile(ASCII_SPLIT_PATTERN, re.ASCII).findall
         self.pieces = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(
