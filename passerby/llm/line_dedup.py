@@ -104,12 +104,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 4, min_chars: int = 40
         F.min(F.struct("doc", "whole", "id")).alias("first"), F.count("*").alias("n")), "lines")
 
     members = distinct.select("id", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = stored(members.join(shared, "key", "left_semi"), "segments")
-    wanted = members.select("id").distinct()
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "key"), "segments")
+    wanted = members.groupBy("id").agg(F.sum("n").alias("met"))
     letters = [(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n{i}") for i, c in enumerate(COUNTED)]
-    texts = stored(lines.join(wanted, "id", "left_semi").select("id", "line").dropDuplicates(["id"]).select(
-        "id", "line", F.struct("id", F.length("line").alias("size"), *letters).alias("item")), "line-texts")
+    texts = stored(lines.join(wanted, "id").select("id", "line", "met").dropDuplicates(["id"]).select(
+        "id", "line", F.struct("id", "met", F.length("line").alias("size"), *letters).alias("item")), "line-texts")
     members = members.join(texts.select("id", "item"), "id").select("key", "item")
 
     def plausible(x: Column, y: Column) -> Column:

@@ -40,17 +40,20 @@ def link_members(members: DataFrame, plausible: Callable[[Column, Column], Colum
     """Components of items that are similar and share a group: ``node``, ``component`` of all linked items.
 
     ``members`` has a row per group and item: ``key`` and a struct ``item``
-    with a whole number ``id``.  ``plausible`` compares two such structs and
+    with a whole number ``id`` and ``met``, which is higher the larger the
+    item's groups are.  ``plausible`` compares two such structs and
     ``verified`` keeps the similar ones of distinct pairs ``a``, ``b``.
 
     Every item is first compared with one of its group, so that a large group
-    of copies never meets in all its pairs.  Only what is then still apart is
-    compared with all others of the group.
+    of copies never meets in all its pairs.  This is the one with the highest
+    ``met``: a text that many others vary has the most in common with them.
+    Only what is then still apart is compared with all others of the group,
+    each pair once.
     """
-    first = members.groupBy("key").agg(F.min("item").alias("x"))
     item, x = F.col("item"), F.col("x")
+    first = members.groupBy("key").agg(F.max_by("item", F.struct(item["met"], item["id"])).alias("x"))
     links = verified(members.join(first, "key").where((item["id"] != x["id"]) & plausible(x, item)).select(
-        x["id"].alias("a"), item["id"].alias("b")).distinct())
+        F.least(x["id"], item["id"]).alias("a"), F.greatest(x["id"], item["id"]).alias("b")).distinct())
     joined = components(links)
 
     labelled = members.join(joined, item["id"] == F.col("node"), "left").select(
@@ -59,6 +62,7 @@ def link_members(members: DataFrame, plausible: Callable[[Column, Column], Colum
         F.max(F.struct("n", "of")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
     apart = stored(labelled.join(largest.select("key", F.col("most.of").alias("main")), "key"), "apart")
     outside = apart.where("of <> main").select("key", item.alias("x"), F.col("of").alias("x_of"))
-    rest = verified(apart.join(outside, "key").where((F.col("of") != F.col("x_of")) & plausible(x, item)).select(
+    once = (F.col("of") == F.col("main")) | (F.col("of") < F.col("x_of"))
+    rest = verified(apart.join(outside, "key").where((F.col("of") != F.col("x_of")) & once & plausible(x, item)).select(
         F.least(x["id"], item["id"]).alias("a"), F.greatest(x["id"], item["id"]).alias("b")).distinct())
     return joined if rest.isEmpty() else components(links.unionAll(rest))

@@ -34,7 +34,7 @@ CELL_BLOCKS = 16
 SKETCH_BITS = (64, 1 << 13)
 # Sets from this size on are compared by whole hashes.
 LARGE_SET = 2_000
-POSTING = np.dtype([("gram", "<i8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4")])
+POSTING = np.dtype([("gram", "<i8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4"), ("met", "<f4")])
 GROUP_BYTES = 32 << 20
 
 
@@ -102,7 +102,10 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
-    """Prefix shingles that at least two different sets may share: ``gram``, ``set``, ``size``, ``place``."""
+    """Prefix shingles that at least two different sets may share: ``gram``, ``set``, ``size``, ``place``, ``met``.
+
+    ``met`` says how often the shingles of the set's prefix occur on average.
+    """
     spark = docs.sparkSession
     often = spark.sparkContext.broadcast(counts)
     expected = counts.mean()
@@ -134,7 +137,9 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> D
             posts["gram"], posts["place"] = grams.astype(np.int64), np.arange(len(grams)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             for name in ("set", "size"):
                 posts[name] = np.repeat(np.array(batch.column(name)), lengths)
-            frequent = often.value[cell_of(grams)] >= common
+            occurring = often.value[cell_of(grams)]
+            posts["met"] = np.repeat(np.add.reduceat(occurring, np.cumsum(lengths) - lengths) / lengths, lengths)
+            frequent = occurring >= common
             key = np.where(frequent, mixed(posts["set"].astype(np.uint64)), mixed(grams))
             group = (key % np.uint64(groups)).astype(np.int64) * 2 + frequent
             by_group = np.argsort(group, kind="stable")
@@ -155,7 +160,7 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray, similarity: float) -> D
     # Equal sets have equal prefixes.  Each task keeps one of them before any are exchanged, so copies never pile up.
     sets = docs.select("text").mapInArrow(prefixes, "set long, size int, grams binary").dropDuplicates(["set"])
     packed = sets.mapInArrow(dealt, "group long, posts binary")
-    return stored(packed.groupBy("group").applyInArrow(met, "gram long, set long, size int, place int"), "prefixes")
+    return stored(packed.groupBy("group").applyInArrow(met, "gram long, set long, size int, place int, met float"), "prefixes")
 
 
 def packed_set(grams: np.ndarray) -> bytes:
@@ -236,11 +241,10 @@ def link_sets(docs: DataFrame, documents: DataFrame, counts: np.ndarray, similar
         return pd.Series([bool(a + b - 2 * both <= only_one_has(a, b)) for a, b, both in compared], dtype=bool)
 
     def plausible(x: Column, y: Column) -> Column:
-        """Length and positional filter for two postings of one shingle."""
+        """Length and positional filter for the first shingle that two sets share: all others come after it in both."""
         needed = F.ceil((x["size"] + y["size"]) * (similarity / (1 + similarity)) - 1e-6)
-        at_most = F.least(x["place"], y["place"]) + F.least(x["size"] - x["place"], y["size"] - y["place"])
         return ((F.least(x["size"], y["size"]) >= F.greatest(x["size"], y["size"]) * similarity - 1e-6)
-                & (at_most >= needed))
+                & (F.least(x["size"] - x["place"], y["size"] - y["place"]) >= needed))
 
     def both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
         left, right = (sets.select(F.col("set").alias(x), F.col(column).alias(f"{x}_set")) for x in ("a", "b"))
@@ -252,7 +256,7 @@ def link_sets(docs: DataFrame, documents: DataFrame, counts: np.ndarray, similar
         sets = whole_sets(docs, near.select(F.explode(F.array("a", "b")).alias("set")).distinct())
         return stored(both(near, sets, "grams").where(similar("a_set", "b_set")).select("a", "b"), "similar")
 
-    members = posts.select(F.col("gram").alias("key"), F.struct(F.col("set").alias("id"), "size", "place").alias("item"))
+    members = posts.select(F.col("gram").alias("key"), F.struct(F.col("set").alias("id"), "met", "size", "place").alias("item"))
     return link_members(members, plausible, verified)
 
 

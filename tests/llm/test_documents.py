@@ -55,6 +55,31 @@ def test_copies_of_one_text_do_not_pile_up_in_a_group(spark, monkeypatch):
     assert [tuple(r) for r in found] == [(0, 96, 4000)]
 
 
+def test_variants_of_one_text_do_not_meet_in_all_pairs(spark, monkeypatch):
+    """Invented texts, each the same one with other words changed: most are near it, but not near each other."""
+    rng = random.Random(6)
+    words = [f"word{i}" for i in range(200)]
+    rows = [(0, " ".join(words))]
+    for doc in range(1, 301):
+        changed = set(rng.sample(range(200), 5))
+        rows.append((doc, " ".join(f"{w}x{doc}" if i in changed else w for i, w in enumerate(words))))
+    compared = []
+
+    def watched(members, plausible, verified):
+        def counted(pairs):
+            compared.append(pairs.count())
+            return verified(pairs)
+        return link_members(members, plausible, counted)
+
+    link_members = ngram_join.link_members
+    monkeypatch.setattr(ngram_join, "link_members", watched)
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sets = [shingles(text) for _, text in rows]
+    alike = [100 * len(sets[0] & s) >= 75 * len(sets[0] | s) for s in sets]
+    assert sum(alike) > 250 and all(r.component_id == 0 for r in found if alike[r.doc_id])
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_sketches_tell_large_sets_apart_without_losing_similar_ones():
     rng = np.random.default_rng(4)
     for size in (1, 70, 3000, 9000):
