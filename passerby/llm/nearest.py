@@ -4,10 +4,11 @@ Vectors are dealt to lists around centres.  One more component first gives all
 of them the length of the longest, and queries a zero there: this leaves inner
 products as they are, and makes the largest one the nearest vector.  A query
 looks through the lists whose centres are then nearest; how many it takes is
-measured on a sample.  There, all vectors are turned by one random
+measured on a sample.  The sample also tells how near a vector of these lists
+must be at least to count.  There, all vectors are turned by one random
 rotation and compared a block of dimensions at a time: since rotated
 dimensions are alike, the distance over the first few predicts the whole one,
-and a candidate is given up as soon as a test finds it too far to matter.  The
+and candidates are given up when a test finds them too far to matter.  The
 survivors are scored exactly on the original vectors.
 """
 
@@ -21,16 +22,20 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 BLOCK = 16
+# So many queries are compared at once, which bounds the memory for their distances.
+AT_ONCE = 128
 
 
 @dataclass
 class ListIndex:
-    """The centres of the lists and the rotation; its size is set by the parameters, not by the data."""
+    """The centres of the lists, the rotation and the sample; its size is set by the parameters, not by the data."""
 
     centres: np.ndarray
     rotation: np.ndarray
     longest: float
     probes: int
+    sample_ids: np.ndarray
+    sample: np.ndarray
 
     def of_one_length(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(0, self.longest ** 2 - (vectors ** 2).sum(axis=1)))
@@ -47,6 +52,18 @@ class ListIndex:
     def lists_to_search(self, queries: np.ndarray) -> np.ndarray:
         return self.nearest(np.column_stack([queries, np.zeros(len(queries))]))[:, :self.probes]
 
+    def bars(self, query_ids: np.ndarray, queries: np.ndarray, lists: np.ndarray, k: int) -> np.ndarray:
+        """An inner product that at least ``k`` vectors in the ``lists`` of each query reach; none if the sample has fewer."""
+        found, homes = np.full(len(queries), -np.inf), self.home(self.sample)
+        for start in range(0, len(queries) if len(self.sample) >= k else 0, AT_ONCE):
+            part = slice(start, start + AT_ONCE)
+            searched = np.zeros((len(queries[part]), len(self.centres)), dtype=bool)
+            np.put_along_axis(searched, lists[part], True, axis=1)
+            counts = searched[:, homes] & (self.sample_ids != query_ids[part, None])
+            scores = np.where(counts, queries[part] @ self.sample.T, -np.inf)
+            found[part] = np.partition(scores, len(self.sample) - k, axis=1)[:, len(self.sample) - k]
+        return found
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: not null or zero, and every component a finite number."""
@@ -65,13 +82,15 @@ def fit_lists(vectors: DataFrame, k: int, lists: int | None = None, probes: int
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     size = vectors.agg(F.count("*").alias("rows"), F.max(length).alias("longest")).first()
     share = min(1.0, sample / max(1, size["rows"]))
-    rows = vectors.where(F.pmod(F.xxhash64(F.lit(seed), "vector"), F.lit(1 << 30)) < share * (1 << 30)).select("vector").distinct().collect()
+    rows = vectors.where(F.pmod(F.xxhash64(F.lit(seed), "vector"), F.lit(1 << 30)) < share * (1 << 30)).groupBy("vector").agg(
+        F.min("vec_id").alias("vec_id")).collect()
     rng = np.random.default_rng(seed)
-    x = np.array(sorted(r["vector"] for r in rows), dtype=np.float64)
+    rows = sorted((r["vector"], r["vec_id"]) for r in rows)
+    x, ids = np.array([vector for vector, _ in rows], dtype=np.float64), np.array([i for _, i in rows], dtype=np.int64)
     if len(x) == 0:
-        return ListIndex(np.zeros((1, 2)), np.eye(1), 0.0, 1)
+        return ListIndex(np.zeros((1, 2)), np.eye(1), 0.0, 1, ids, np.zeros((0, 1)))
     lists = lists or max(1, min(size["rows"] // list_rows, sample // 20))
-    index = ListIndex(np.zeros((1, 1)), np.linalg.qr(rng.normal(size=(x.shape[1],) * 2))[0], size["longest"], probes or 1)
+    index = ListIndex(np.zeros((1, 1)), np.linalg.qr(rng.normal(size=(x.shape[1],) * 2))[0], size["longest"], probes or 1, ids, x)
     points = index.of_one_length(x)
     index.centres = points[rng.choice(len(x), min(lists, len(x)), replace=False)]
     for _ in range(rounds):
@@ -90,38 +109,42 @@ def fit_lists(vectors: DataFrame, k: int, lists: int | None = None, probes: int
     return index
 
 
-def scan_list(ids: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, query_id: int, query: np.ndarray,
-              turned: np.ndarray, k: int, caution: float = 2.1) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and exact scores of the ``k`` best vectors of a list for one query, ties to the smaller id.
+def scan_list(ids: np.ndarray, vectors: np.ndarray, rotated: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+              turned: np.ndarray, bars: np.ndarray, k: int, caution: float = 2.1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best vectors of a list for each query, ties to the smaller id: query ids, vector ids and exact scores.
 
     A candidate is given up when its partial distance, scaled to all
-    dimensions, is beyond what the k-th best inner product so far allows, by a
-    margin that shrinks as more dimensions are seen.
+    dimensions, is beyond what the query's bar allows, by a margin that shrinks
+    as more dimensions are seen.  While many are left, they are compared all
+    together, as this is faster than picking them out.
     """
-    def exact(which: np.ndarray) -> np.ndarray:
-        score = np.zeros(len(which))
-        for d in range(len(query)):  # one dimension after the other, so that equal vectors score exactly alike
-            score += vectors[which, d] * query[d]
-        return score
-
-    others = np.flatnonzero(ids != query_id)
-    first, rest = others[:4 * k], others[4 * k:]
-    scores = exact(first)
-    if len(first) >= k and len(rest):
-        bar = np.partition(scores, len(scores) - k)[len(scores) - k]
-        dims = rotated.shape[1]
-        allowed = np.maximum(0, (vectors[rest] ** 2).sum(axis=1) + query @ query - 2 * bar)
-        partial = np.zeros(len(rest))
-        for start in range(0, dims, BLOCK):
-            seen = min(dims, start + BLOCK)
-            partial += ((rotated[rest, start:seen] - turned[start:seen]) ** 2).sum(axis=1)
-            margin = (1 + caution / np.sqrt(seen)) ** 2 if seen < dims else 1 + 1e-9
-            stay = partial * dims / seen <= allowed * margin + 1e-12
-            rest, partial, allowed = rest[stay], partial[stay], allowed[stay]
-    chosen = np.concatenate([first, rest])
-    scores = np.concatenate([scores, exact(rest)])
-    best = np.lexsort((ids[chosen], -scores))[:k]
-    return ids[chosen][best], scores[best]
+    dims = rotated.shape[1]
+    lengths = (queries ** 2).sum(axis=1)[:, None] + (vectors ** 2).sum(axis=1)
+    allowed = np.maximum(0, lengths - 2 * bars[:, None]) + 1e-9 * lengths  # more than rounding can change
+    partial, picked = np.zeros(allowed.shape), None
+    for start in range(0, dims, BLOCK):
+        seen = min(dims, start + BLOCK)
+        x, q = rotated[:, start:seen], turned[:, start:seen]
+        if picked is None:
+            partial += (q ** 2).sum(axis=1)[:, None] + (x ** 2).sum(axis=1) - 2 * (q @ x.T)
+        else:
+            partial += ((x[picked[1]] - q[picked[0]]) ** 2).sum(axis=1)
+        margin = (1 + caution / np.sqrt(seen)) ** 2 if seen < dims else 1
+        stay = partial <= allowed * (margin * seen / dims)
+        if picked is not None:
+            picked, partial, allowed = (picked[0][stay], picked[1][stay]), partial[stay], allowed[stay]
+        elif seen == dims or np.count_nonzero(stay) * 16 < stay.size:
+            picked, partial, allowed = np.nonzero(stay), partial[stay], allowed[stay]
+    asks, which = picked
+    others = ids[which] != query_ids[asks]
+    asks, which = asks[others], which[others]
+    scores = np.zeros(len(which))
+    for d in range(dims):  # one dimension after the other, so that equal vectors score exactly alike
+        scores += vectors[which, d] * queries[asks, d]
+    order = np.lexsort((ids[which], -scores, asks))
+    asks, which, scores = asks[order], which[order], scores[order]
+    best = np.arange(len(asks)) - np.searchsorted(asks, asks) < k
+    return query_ids[asks[best]], ids[which[best]], scores[best]
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int | None = None,
@@ -145,11 +168,16 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int
     def home_of(batch: pd.Series) -> pd.Series:
         return pd.Series(index.value.home(np.stack(batch))) if len(batch) else batch
 
-    @pandas_udf("array<bigint>")
-    def searched_by(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(index.value.lists_to_search(np.stack(batch)))) if len(batch) else batch
+    @pandas_udf("lists array<bigint>, bar double")
+    def searched_by(query_ids: pd.Series, batch: pd.Series) -> pd.DataFrame:
+        if not len(batch):
+            return pd.DataFrame({"lists": [], "bar": []})
+        queries = np.stack(batch)
+        lists = index.value.lists_to_search(queries)
+        return pd.DataFrame({"lists": list(lists), "bar": index.value.bars(query_ids.to_numpy(), queries, lists, k)})
 
-    placed, asking_rows = rows.withColumn("home", home_of("vector")), rows.where("asks").withColumn("lists", searched_by("vector"))
+    placed = rows.withColumn("home", home_of("vector"))
+    asking_rows = rows.where("asks").withColumn("search", searched_by("vec_id", "vector")).select("vec_id", "vector", "search.*")
     stored_in, asked = F.col("home"), F.explode("lists")
     counted = placed.select(stored_in.alias("list"), F.lit(1).alias("held"), F.lit(0).alias("asked")).unionAll(
         asking_rows.select(asked.alias("list"), F.lit(0), F.lit(1)))
@@ -159,19 +187,21 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int
     salt = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(1 << 40))
     held = placed.select("vec_id", "vector", stored_in.alias("list")).join(sizes, "list").select(
         "vec_id", "vector", "list", F.pmod(salt, "shards").alias("shard"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
-    asking = asking_rows.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), asked.alias("list"),
-                           salt.alias("salt")).join(sizes, "list").select(
-        "query_id", "query", "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"), F.pmod("salt", "turns").alias("turn"))
+    asking = asking_rows.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "bar",
+                                asked.alias("list"), salt.alias("salt")).join(sizes, "list").select(
+        "query_id", "query", "bar", "list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"), F.pmod("salt", "turns").alias("turn"))
 
     def search(candidates: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(candidates) and len(questions):
             ids, all_vectors = candidates["vec_id"].to_numpy(), np.stack(candidates["vector"])
             rotated = all_vectors @ index.value.rotation
-            for query_id, query in zip(questions["query_id"], questions["query"]):
-                near, scores = scan_list(ids, all_vectors, rotated, query_id, query, query @ index.value.rotation, k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": near, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            for start in range(0, len(questions), AT_ONCE):
+                part = questions.iloc[start:start + AT_ONCE]
+                queries = np.stack(part["query"])
+                found.append(scan_list(ids, all_vectors, rotated, part["query_id"].to_numpy(), queries,
+                                       queries @ index.value.rotation, part["bar"].to_numpy(), k))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     keys = ["list", "shard", "turn"]
     found = held.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from passerby.llm import bpe, nearest, quality_votes, toxicity, url_filter
 from passerby.llm.queries import ranks_path
@@ -92,6 +93,21 @@ def test_nearest_of_vectors_that_differ_in_length(spark):
     assert nearest.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_lists_return_only_vectors_that_can_be_among_the_nearest(spark, monkeypatch):
+    x = np.random.default_rng(5).normal(size=(6_000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    apply, returned = PandasCogroupedOps.applyInPandas, []
+
+    def counted(self, func, schema):
+        found = apply(self, func, schema)
+        returned.append(found.count())
+        return found
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", counted)
+    assert nearest.nearest_vectors(table, F.col("vec_id") % 20 == 0, lists=64, probes=40).count() == 20 * 300
+    assert 20 * 300 <= returned[0] < 2 * 20 * 300
+
+
 def test_url_rules_and_parts(spark):
     rules = {"org/": "allow", "example.org/en/1": "block"}
     urls = {"http://A.Example.org/en/12?x=1": ("a.example.org", "/en/12", "example.org/en/1", "block"),
